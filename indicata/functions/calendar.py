@@ -35,14 +35,14 @@ def year_month(d) -> tuple[Column, Column]:
 
 def parse_iso_date(c) -> Column:
     """``yyyy-MM-dd`` text as a date; anything unreadable is NULL."""
-    return F.try_to_date(as_col(c), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(as_col(c), "yyyy-MM-dd")
 
 
 def parse_month_label(c, fmt: str = "MMMyy") -> Column:
     """A month label such as ``Jan16`` (``MMMyy``) or ``Jan-16`` (``MMM-yy``) as the
     first day of that month.  Two-digit years always mean 20yy.  Unreadable labels
     give NULL."""
-    return F.try_to_date(as_col(c), F.lit(fmt))
+    return F.try_to_date(as_col(c), fmt)
 
 
 def month_label(d, fmt: str = "MMMyy") -> Column:
