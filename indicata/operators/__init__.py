@@ -15,6 +15,7 @@ from indicata.operators.joins import (
 )
 from indicata.operators.reshape import (
     explode_map_series, explode_records, extract_metadata, unpivot_periods,
+    with_columns_once,
 )
 from indicata.operators.series import (
     pad_weeks_before, prepend_history, sort_by_time, zero_week_spine,
@@ -29,5 +30,5 @@ __all__ = [
     "latest_per_key", "max_date_by_key", "monthly_from_weekly", "pad_weeks_before",
     "prepend_history", "project_fields", "slice_by_key", "sort_by_time",
     "split_total_rows", "total_across_keys", "unpivot_periods", "weekly_avg_by_key",
-    "weekly_sum_by_key", "zero_week_spine",
+    "weekly_sum_by_key", "with_columns_once", "zero_week_spine",
 ]

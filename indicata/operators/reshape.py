@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -42,3 +42,17 @@ def unpivot_periods(df: DataFrame, ids: Sequence[str], period_cols: Sequence[str
                     label_name: str = "period", value_name: str = "value") -> DataFrame:
     """Wide period columns to ``(ids..., label, value)`` rows; NULL cells are kept."""
     return df.unpivot(list(ids), list(period_cols), label_name, value_name)
+
+
+def with_columns_once(df: DataFrame, cols: Mapping[str, Column]) -> DataFrame:
+    """Add columns computed exactly once per row.
+
+    Meant for expensive expressions such as parsing a JSON body or splitting a CSV
+    line.  With a plain ``withColumns`` the optimizer moves later filters below
+    the projection and substitutes the expression into the filter, so a 200 KB
+    body would be parsed once per predicate and once more for the output.  The
+    columns are produced by a generator over a one-element array instead, which
+    later filters cannot be moved below.
+    """
+    packed = F.struct(*[c.alias(name) for name, c in cols.items()])
+    return df.select("*", F.inline(F.array(packed)))

@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicata.functions import csv_fields
+from indicata.operators.reshape import with_columns_once
 
 
 def report_records(lines: DataFrame, n_fields: int, line: str = "line",
                    strip_cr: bool = False, out: str = "fields") -> DataFrame:
     """Add ``out`` (the line's fields) and keep the lines with exactly ``n_fields``."""
-    return (lines.withColumn(out, csv_fields(line, strip_cr=strip_cr))
-                 .where(F.size(out) == n_fields))
+    # The split runs once per line even though several filters inspect its fields.
+    split = with_columns_once(lines, {out: csv_fields(line, strip_cr=strip_cr)})
+    return split.where(F.size(out) == n_fields)
 
 
 def read_report_csv(spark: SparkSession, path: str, n_fields: int,
