@@ -105,10 +105,12 @@ def train_outcome_model(spark: SparkSession, tables: str) -> DataFrame:
 
 def tune_outcome_model(spark: SparkSession, tables: str) -> DataFrame:
     """Mean cross-validated RMSE for every grid point; ``chosen`` marks the lowest
-    (ties: smaller depth, then fewer iterations)."""
-    rows = with_folds(split_rows(spark, tables)).where(F.col("split") == "train").persist()
-    model = fit_pipeline(rows, FEATURES, LABEL, GRID, folds=FOLDS, seed=SEED, fold_col="fold")
-    cv = model.stages[-1]
+    (ties: smaller depth, then fewer iterations).
+
+    The search is the one ``train_outcome_model`` runs; its saved model keeps the
+    per-setting averages, so they are read from there (training first when no
+    model is saved for these tables)."""
+    cv = load_or_train(spark, tables).stages[-1]
     est = cv.getEstimator()
     points = [(int(pm[est.getParam("maxDepth")]), int(pm[est.getParam("maxIter")]), float(m))
               for pm, m in zip(cv.getEstimatorParamMaps(), cv.avgMetrics)]
