@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from indicata.functions import month_start, normalize_code, share_pct, week_start
 from indicata.operators import (
-    attach_grand_total, explode_records, keep_latest, latest_per_key,
+    explode_records, keep_latest, latest_per_key,
     monthly_from_weekly, pad_weeks_before, weekly_sum_by_key,
 )
 from indicata.sources import read_table
@@ -62,11 +62,21 @@ def report_elements(docs: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> D
                     .where(F.col("obs_date").isNotNull()))
 
 
-def current_records(docs: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+def current_records(docs: DataFrame, fields: Sequence[str] = RECORD_FIELDS,
+                    cluster_by_unit: bool = False) -> DataFrame:
     """One row per (unit_id, obs_date): the current version of that day, with
     ``code`` (the winning document's province, trimmed and upper-cased, NULL when
-    blank), ``report_id``, ``last_updated`` and the requested record fields."""
-    latest = keep_latest(report_elements(docs, fields), ["unit_id", "obs_date"],
+    blank), ``report_id``, ``last_updated`` and the requested record fields.
+
+    ``cluster_by_unit`` shuffles the elements by unit instead of by unit and day,
+    for callers that go on with per-unit work (a window over a unit's days, a
+    per-unit latest row): the same shuffle then serves both steps.  A unit holds
+    at most one element per day and document, so its rows are bounded by the
+    calendar span times the number of revisions."""
+    elements = report_elements(docs, fields)
+    if cluster_by_unit:
+        elements = elements.repartition("unit_id")
+    latest = keep_latest(elements, ["unit_id", "obs_date"],
                          [F.col("last_updated").desc_nulls_last(), F.col("report_id").desc()])
     return latest.withColumn("code", normalize_code("province")).drop("province")
 
@@ -99,8 +109,8 @@ def padded_national_weekly(records: DataFrame, measure: str) -> DataFrame:
                             {col: F.lit(0).cast("bigint")})
 
 
-def _records(spark, tables, fields):
-    return current_records(reports(spark, tables), fields)
+def _records(spark, tables, fields, cluster_by_unit=False):
+    return current_records(reports(spark, tables), fields, cluster_by_unit)
 
 
 # ------------------------------------------------------------------ query jobs
@@ -183,17 +193,30 @@ SHARE_LEVELS = ("total_cases", "total_tests", "total_vaccinations", "total_recov
 
 def latest_share(records: DataFrame, names: DataFrame, measure: str) -> DataFrame:
     """Each code's records on its latest date (ties kept), the region name, and the
-    record's share of the sum of ``total_<measure>`` over all those rows."""
-    latest = latest_per_key(with_code(records), "code", "obs_date")
+    record's share of the sum of ``total_<measure>`` over all those rows.
+
+    One small aggregate per code finds its latest date and the sum of the level on
+    that date (first per code and day, partially aggregated in every task, so a
+    busy code never gathers its records in one task).  The grand total is summed
+    over those per-code rows and travels with them into the join that picks the
+    latest records, so no second pass over the records is needed for it.
+    """
+    level = f"total_{measure}"
+    recs = with_code(records)
+    per_day = recs.groupBy("code", "obs_date").agg(F.sum(level).alias("day_sum"))
+    per_code = per_day.groupBy("code").agg(F.max("obs_date").alias("obs_date"),
+                                           F.max_by("day_sum", "obs_date").alias("code_sum"))
+    # One row per code meets in this window.
+    latest_days = per_code.select("code", "obs_date",
+                                  F.sum("code_sum").over(Window.partitionBy()).alias("grand_total"))
+    latest = recs.join(latest_days, on=["code", "obs_date"], how="inner")
     # region_names is a fixed lookup of a few rows, so it is broadcast.
     lookup = F.broadcast(names.select(F.col("code"), F.col("region_name")))
     named = (latest.join(lookup, on="code", how="left")
                    .withColumn("region_name",
                                F.coalesce(F.col("region_name"), F.lit(DEFAULT_REGION_NAME))))
-    level = f"total_{measure}"
-    out = attach_grand_total(named, level)
-    return out.select("code", "region_name", "unit_id", "obs_date", *SHARE_LEVELS,
-                      "grand_total", share_pct(level, "grand_total").alias("share_pct"))
+    return named.select("code", "region_name", "unit_id", "obs_date", *SHARE_LEVELS,
+                        "grand_total", share_pct(level, "grand_total").alias("share_pct"))
 
 
 def province_latest_share(spark: SparkSession, tables: str) -> DataFrame:
@@ -252,8 +275,9 @@ def totals_consistency_check(spark: SparkSession, tables: str) -> DataFrame:
     the day's change.
 
     The window is partitioned by unit: the current panel holds at most one row per
-    unit and day, so a partition is bounded by the calendar span."""
-    recs = _records(spark, tables, ["change_cases", "total_cases"])
+    unit and day, so a partition is bounded by the calendar span.  The elements
+    are shuffled by unit once, for the version resolution and the window."""
+    recs = _records(spark, tables, ["change_cases", "total_cases"], cluster_by_unit=True)
     w = Window.partitionBy("unit_id").orderBy("obs_date")
     out = recs.select("unit_id", "obs_date", F.lag("total_cases").over(w).alias("prev_total"),
                       "change_cases", "total_cases")
@@ -298,7 +322,7 @@ NATIONAL_LEVELS = ("total_cases", "total_fatalities", "total_tests", "total_vacc
 
 def national_latest_totals(spark: SparkSession, tables: str) -> DataFrame:
     """One row: the sum over units of each unit's latest levels, and the unit count."""
-    recs = _records(spark, tables, NATIONAL_LEVELS)
+    recs = _records(spark, tables, NATIONAL_LEVELS, cluster_by_unit=True)
     per_unit = recs.groupBy("unit_id").agg(
         F.max_by(F.struct(*NATIONAL_LEVELS), F.col("obs_date")).alias("last"))
     return per_unit.agg(*[F.sum(f"last.{c}").alias(c) for c in NATIONAL_LEVELS],
@@ -307,13 +331,16 @@ def national_latest_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 def province_weekly_share(spark: SparkSession, tables: str) -> DataFrame:
     """Each province's share of national weekly new cases (observed weeks only).
-    The national series has one row per week, so it is broadcast."""
+
+    One weekly aggregate per code, blank codes included, feeds both sides: the
+    national figure is its sum over the codes of the week (a window over at most
+    one row per code), and blank codes are dropped afterwards."""
     recs = _records(spark, tables, ["change_cases"])
-    prov = weekly_by_province(recs, ["cases"])
-    nat = national_weekly(recs, ["cases"]).withColumnRenamed("cases_per_week", "national_cases")
-    return (prov.join(F.broadcast(nat), on="week_start", how="inner")
-                .select("code", "week_start", "cases_per_week", "national_cases",
-                        share_pct("cases_per_week", "national_cases").alias("share_pct")))
+    by_code = weekly_sum_by_key(recs, "code", "obs_date", _per_week(["cases"]))
+    national = F.sum("cases_per_week").over(Window.partitionBy("week_start"))
+    out = by_code.withColumn("national_cases", national).where(F.col("code").isNotNull())
+    return out.select("code", "week_start", "cases_per_week", "national_cases",
+                      share_pct("cases_per_week", "national_cases").alias("share_pct"))
 
 
 TOP_WEEKS = 10
@@ -335,8 +362,10 @@ def report_revisions(spark: SparkSession, tables: str) -> DataFrame:
     (NULL counts as a value of its own).
 
     Versions are first reduced to one row per (unit, day, document), so copies of a
-    document count once, then compared per (unit, day)."""
-    elems = report_elements(reports(spark, tables), ["change_cases"])
+    document count once, then compared per (unit, day).  One shuffle by (unit, day)
+    serves both steps."""
+    elems = report_elements(reports(spark, tables), ["change_cases"]).repartition(
+        "unit_id", "obs_date")
     per_doc = elems.groupBy("unit_id", "obs_date", "report_id").agg(
         F.max("last_updated").alias("last_updated"),
         F.min("change_cases").alias("lo"), F.max("change_cases").alias("hi"),
