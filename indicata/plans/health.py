@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from indicata.functions import month_start, normalize_code, share_pct, week_start
 from indicata.operators import (
-    explode_records, keep_latest, latest_per_key,
+    explode_records, keep_latest,
     monthly_from_weekly, pad_weeks_before, weekly_sum_by_key,
 )
 from indicata.sources import read_table
@@ -308,13 +308,16 @@ def region_name_lookup(spark: SparkSession, tables: str) -> DataFrame:
 def latest_report_date_by_province(spark: SparkSession, tables: str) -> DataFrame:
     """Per code: its latest record date and the number of units reporting that day.
 
-    Records are first counted per (code, day); the latest day is then picked on
-    that small table.  The panel has one row per unit and day, so the row count of
-    a (code, day) is its number of distinct units."""
+    Records are first counted per (code, day), partially in every task; the
+    latest day is then picked on that small table with a window per code, which
+    holds at most one row per day.  The panel has one row per unit and day, so the
+    row count of a (code, day) is its number of distinct units."""
     recs = with_code(_records(spark, tables, []))
     daily = recs.groupBy("code", "obs_date").agg(F.count(F.lit(1)).alias("n_units"))
-    latest = latest_per_key(daily, "code", "obs_date")
-    return latest.select("code", F.col("obs_date").alias("latest_date"), "n_units")
+    latest = F.max("obs_date").over(Window.partitionBy("code"))
+    return (daily.withColumn("latest_date", latest)
+                 .where(F.col("obs_date") == F.col("latest_date"))
+                 .select("code", "latest_date", "n_units"))
 
 
 NATIONAL_LEVELS = ("total_cases", "total_fatalities", "total_tests", "total_vaccinations")

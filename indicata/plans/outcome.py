@@ -69,12 +69,15 @@ def scale_features_rows(spark: SparkSession, tables: str) -> DataFrame:
     """The five features divided by their sample standard deviations over all
     training rows, without centring; a constant feature scales to 0.0.
 
-    The deviations are one aggregation returned as a scalar subquery, so no row is
-    collected and no join is needed."""
+    The deviations are one aggregation, bound once per row as a scalar subquery (a
+    fit pass and a transform pass, as any scaler needs); nothing is collected and
+    no join is needed."""
     rows = training_rows(spark, tables)
     sd = rows.agg(F.struct(*[F.stddev_samp(c).alias(c) for c in FEATURES])).scalar()
-    return rows.select(*KEYS, *[F.when(sd[c] == 0, F.lit(0.0)).otherwise(F.col(c) / sd[c])
-                                .alias(f"scaled_{c}") for c in FEATURES])
+    with_sd = rows.withColumn("__sd", sd)
+    return with_sd.select(*KEYS, *[
+        F.when(F.col("__sd")[c] == 0, F.lit(0.0)).otherwise(F.col(c) / F.col("__sd")[c])
+         .alias(f"scaled_{c}") for c in FEATURES])
 
 
 def fit_outcome_gbt(spark: SparkSession, tables: str) -> DataFrame:
