@@ -1,8 +1,10 @@
 """Streams fed in several batches, with a stop and restart in between, end with
 the same tables as the batch jobs on the whole input."""
 
+import glob
 import shutil
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from indicata.plans import health, prices
@@ -17,7 +19,8 @@ def same(a, b):
 def split_table(spark, tables, name, order, dest, n):
     """Copy a table as ``n`` files in table order, and return the file folders."""
     df = spark.read.parquet(f"{tables}/{name}.parquet")
-    w = df.withColumn("_part", F.ntile(n).over(__import__("pyspark.sql").sql.Window.orderBy(*order)))
+    # Small test tables: one ordered window is fine here.
+    w = df.withColumn("_part", F.ntile(n).over(Window.orderBy(*order)))
     out = []
     for i in range(1, n + 1):
         p = f"{dest}/part{i}"
@@ -28,7 +31,7 @@ def split_table(spark, tables, name, order, dest, n):
 
 def feed(pieces, landing, k):
     for p in pieces[:k]:
-        for f in __import__("glob").glob(f"{p}/part-*.parquet"):
+        for f in glob.glob(f"{p}/part-*.parquet"):
             shutil.copy(f, f"{landing}/{p.rsplit('/', 1)[1]}.parquet")
 
 
