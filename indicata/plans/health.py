@@ -109,6 +109,30 @@ def padded_national_weekly(records: DataFrame, measure: str) -> DataFrame:
                             {col: F.lit(0).cast("bigint")})
 
 
+def weekly_indicators(docs: DataFrame, measures: Sequence[str] = ("cases", "vaccinations"),
+                      pad_start: str = PAD_START,
+                      pad_last_day: str = PAD_LAST_DAY) -> tuple[DataFrame, DataFrame]:
+    """Weekly flows per province code and nationally from report documents.
+
+    Returns ``(per_code, national)``: the per-code weekly sums of each measure, and
+    the national weekly sums preceded by zero weeks from ``pad_start`` to the week
+    of ``pad_last_day`` (``is_padding`` marks them)."""
+    records = current_records(docs, [f"change_{m}" for m in measures])
+    per_code = weekly_by_province(records, measures)
+    national = pad_weeks_before(national_weekly(records, measures), pad_start,
+                                week_start(F.lit(pad_last_day).cast("date")),
+                                {f"{m}_per_week": F.lit(0).cast("bigint") for m in measures})
+    return per_code, national
+
+
+def training_table(docs: DataFrame, levels: dict[str, str] | None = None) -> DataFrame:
+    """Date and cumulative levels per unit and day (as doubles), from documents."""
+    levels = levels or TRAINING_LEVELS
+    recs = current_records(docs, list(levels.values()))
+    return recs.select("unit_id", "obs_date",
+                       *[F.col(src).cast("double").alias(name) for name, src in levels.items()])
+
+
 def _records(spark, tables, fields, cluster_by_unit=False):
     return current_records(reports(spark, tables), fields, cluster_by_unit)
 
@@ -242,10 +266,7 @@ TRAINING_LEVELS = {"cases": "total_cases", "tests": "total_tests",
 
 def outcome_training_table(spark: SparkSession, tables: str) -> DataFrame:
     """Daily cumulative levels per unit, as doubles, for the outcome model."""
-    recs = _records(spark, tables, list(TRAINING_LEVELS.values()))
-    return recs.select("unit_id", "obs_date",
-                       *[F.col(src).cast("double").alias(name)
-                         for name, src in TRAINING_LEVELS.items()])
+    return training_table(reports(spark, tables))
 
 
 # ------------------------------------------------------------------ checks

@@ -100,6 +100,20 @@ def train_model(spark: SparkSession, tables: str, path: str | None = None) -> tu
     return save_load_model(model, path or model_path(spark, tables)), rows
 
 
+def outcome_model(table: DataFrame, path: str, features=FEATURES, label: str = LABEL,
+                  grid=None) -> tuple[PipelineModel, DataFrame]:
+    """Clean, split, tune, evaluate, save and reload a model on any training table
+    keyed by ``unit_id, obs_date``.  Returns the reloaded model and the per-split
+    metrics."""
+    rows = drop_incomplete(table, list(dict.fromkeys([*features, label])))
+    rows = with_folds(split_train_validation(rows, TRAIN_FRACTION, SEED, KEYS)).persist()
+    train = rows.where(F.col("split") == "train")
+    model = fit_pipeline(train, features, label, grid or GRID, folds=FOLDS, seed=SEED,
+                         fold_col="fold")
+    model = save_load_model(model, path)
+    return model, regression_metrics(score(model, rows), label)
+
+
 def train_outcome_model(spark: SparkSession, tables: str) -> DataFrame:
     """Train and save the model; per split: row count, RMSE and R²."""
     model, rows = train_model(spark, tables)

@@ -110,6 +110,16 @@ def output_vs_rate(sector: DataFrame, rates: DataFrame) -> DataFrame:
                          "total_output", "jobless_rate"))
 
 
+def sector_average(lines: DataFrame, total: str = TOTAL_LABEL, start: str = AVERAGE_START,
+                   end: str = AVERAGE_END) -> DataFrame:
+    """Mean monthly output per sector label between ``start`` and ``end`` (inclusive
+    months), leaving out the line labelled exactly ``total``."""
+    _, rest = split_total_rows(sector_cells(lines), "first_field", total)
+    window = filter_date_range(rest.drop("label").withColumnRenamed("first_field", "label"),
+                               "month_start", start, end)
+    return avg_by_group(window, "label", "value", out="avg_output", count_out="n_values")
+
+
 # ------------------------------------------------------------------ query jobs
 
 def sector_report_cells(spark: SparkSession, tables: str) -> DataFrame:
@@ -121,12 +131,7 @@ def sector_report_cells(spark: SparkSession, tables: str) -> DataFrame:
 def sector_average_output(spark: SparkSession, tables: str) -> DataFrame:
     """Mean monthly output per sector label, January 2019 to August 2021, with the
     grand-total line left out; lines with the same label are pooled."""
-    _, rest = split_total_rows(sector_cells(sector_lines_table(spark, tables)),
-                               "first_field", TOTAL_LABEL)
-    window = filter_date_range(rest.withColumnRenamed("label", "clean_label")
-                                   .withColumnRenamed("first_field", "label"),
-                               "month_start", AVERAGE_START, AVERAGE_END)
-    return avg_by_group(window, "label", "value", out="avg_output", count_out="n_values")
+    return sector_average(sector_lines_table(spark, tables))
 
 
 def sector_average_by_year(spark: SparkSession, tables: str) -> DataFrame:
