@@ -4,7 +4,7 @@ import importlib
 
 import pytest
 
-MODULES = ("health", "prices", "reports", "alignment")
+MODULES = ("health", "prices", "reports", "alignment", "trends")
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF")
 

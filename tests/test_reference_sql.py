@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import differences, duck, sql_rows
 
-MODULES = ("health", "prices", "reports", "alignment", "outcome")
+MODULES = ("health", "prices", "reports", "alignment", "trends", "outcome")
 
 
 def _pairs():
