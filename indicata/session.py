@@ -32,22 +32,22 @@ def build_session(master: str | None = None, app_name: str = "indicata",
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream state and intermediate tables.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only a local-mode session with
-    no such setting gets a fresh temporary folder, which is then recorded in the
-    session so later calls agree.
+    It is the cluster's ``spark.checkpoint.dir``, else the checkpoint folder set on
+    the SparkContext.  Only a local-mode session with neither gets a fresh
+    temporary folder, set as its checkpoint folder so later calls agree.
     """
-    for getter in (lambda: spark.conf.get("spark.checkpoint.dir", None),
-                   lambda: spark.sparkContext.getConf().get("spark.checkpoint.dir", None)):
-        try:
-            value = getter()
-        except Exception:
-            value = None
-        if value:
-            return value.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        path = tempfile.mkdtemp(prefix="indicata-work-")
-        spark.conf.set("spark.checkpoint.dir", path)
-        return path
+    try:
+        value = spark.conf.get("spark.checkpoint.dir", None)
+    except Exception:
+        value = None
+    if value:
+        return value.rstrip("/")
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="indicata-work-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
 
 
