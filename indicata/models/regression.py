@@ -18,6 +18,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HASH_BUCKETS = 1_000_000
+# Rows per partition of persisted training data: tree learning runs several small
+# jobs per tree, so fewer, fuller partitions cut scheduling overhead while large
+# tables still get many partitions.
+ROWS_PER_PARTITION = 200_000
+
+
+def persist_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Persist training data with a partition count sized to its row count."""
+    cached = df.persist()
+    n = cached.count()
+    wanted = max(1, -(-n // rows_per_partition))
+    if wanted >= cached.rdd.getNumPartitions():
+        return cached
+    resized = cached.coalesce(wanted).persist()
+    resized.count()
+    cached.unpersist()
+    return resized
 
 
 def hash_fraction(keys: Sequence[str], seed: int) -> Column:
@@ -91,10 +108,15 @@ def tune_grid(df: DataFrame, estimator: GBTRegressor, grid: Mapping[str, Sequenc
 
 def fit_pipeline(train: DataFrame, features: Sequence[str], label: str,
                  grid: Mapping[str, Sequence], folds: int = 3, seed: int = 42,
-                 fold_col: str | None = None, parallelism: int = 4) -> PipelineModel:
+                 fold_col: str | None = None, parallelism: int | None = None) -> PipelineModel:
     """Assembler -> scaler -> cross-validated trees, fitted as one unit on ``train``.
-    The scaler is fitted on all of ``train`` before the folds are drawn."""
+    The scaler is fitted on all of ``train`` before the folds are drawn.
+
+    Tree learning is a chain of small jobs per tree, so by default every grid
+    point of a fold is fitted at the same time (``parallelism``)."""
     est = _gbt("scaled", label, seed)
+    if parallelism is None:
+        parallelism = max(1, len(_grid(est, grid)))
     cv = CrossValidator(estimator=est, estimatorParamMaps=_grid(est, grid),
                         evaluator=RegressionEvaluator(labelCol=label, metricName="rmse"),
                         numFolds=folds, seed=seed, parallelism=parallelism)

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicata.models import (
-    assemble_features, fit_gbt, fit_pipeline, fit_scaler, hash_fraction, regression_metrics,
-    save_load_model, score, split_train_validation,
+    assemble_features, fit_gbt, fit_pipeline, fit_scaler, hash_fraction, persist_sized,
+    regression_metrics, save_load_model, score, split_train_validation,
 )
 from indicata.operators import drop_incomplete
 from indicata.plans.health import outcome_training_table
@@ -82,7 +82,7 @@ def scale_features_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def fit_outcome_gbt(spark: SparkSession, tables: str) -> DataFrame:
     """One fit with fixed settings on the train rows, scoring every training row."""
-    rows = split_rows(spark, tables).persist()
+    rows = persist_sized(split_rows(spark, tables))
     train = rows.where(F.col("split") == "train")
     assembled = assemble_features(train, FEATURES)
     scaler = fit_scaler(assembled)
@@ -94,7 +94,7 @@ def fit_outcome_gbt(spark: SparkSession, tables: str) -> DataFrame:
 def train_model(spark: SparkSession, tables: str, path: str | None = None) -> tuple[PipelineModel, DataFrame]:
     """Clean, split, tune by cross-validation, refit on train, save (replacing an
     earlier model) and reload.  Returns the reloaded model and the split rows."""
-    rows = with_folds(split_rows(spark, tables)).persist()
+    rows = persist_sized(with_folds(split_rows(spark, tables)))
     train = rows.where(F.col("split") == "train")
     model = fit_pipeline(train, FEATURES, LABEL, GRID, folds=FOLDS, seed=SEED, fold_col="fold")
     return save_load_model(model, path or model_path(spark, tables)), rows
@@ -106,7 +106,7 @@ def outcome_model(table: DataFrame, path: str, features=FEATURES, label: str = L
     keyed by ``unit_id, obs_date``.  Returns the reloaded model and the per-split
     metrics."""
     rows = drop_incomplete(table, list(dict.fromkeys([*features, label])))
-    rows = with_folds(split_train_validation(rows, TRAIN_FRACTION, SEED, KEYS)).persist()
+    rows = persist_sized(with_folds(split_train_validation(rows, TRAIN_FRACTION, SEED, KEYS)))
     train = rows.where(F.col("split") == "train")
     model = fit_pipeline(train, features, label, grid or GRID, folds=FOLDS, seed=SEED,
                          fold_col="fold")
