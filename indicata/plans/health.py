@@ -18,13 +18,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType, DateType, LongType, StringType, StructField, StructType, TimestampNTZType,
+)
 
 from indicata.functions import month_start, normalize_code, share_pct, week_start
 from indicata.operators import (
     explode_records, keep_latest,
     monthly_from_weekly, pad_weeks_before, weekly_sum_by_key,
 )
-from indicata.sources import read_table
+from indicata.sources import read_json, read_table
 
 # The ten measures of a daily record, in report order.
 MEASURES = ("cases", "fatalities", "tests", "hospitalizations", "criticals",
@@ -42,11 +45,26 @@ PAD_LAST_DAY = "2020-01-23"
 
 DEFAULT_REGION_NAME = "Common"
 
+# The fixed nested schema of a report document.  JSON documents are read with it
+# (absent fields are NULL) instead of inferring one.
+RECORD_SCHEMA = StructType([StructField("date", DateType())]
+                           + [StructField(f, LongType()) for f in RECORD_FIELDS])
+REPORT_SCHEMA = StructType([
+    StructField("report_id", LongType()), StructField("unit_id", LongType()),
+    StructField("province", StringType()), StructField("last_updated", TimestampNTZType()),
+    StructField("data", ArrayType(RECORD_SCHEMA)),
+])
+
 
 def reports(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "health_reports")
 
 
+def read_report_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Report documents as JSON Lines, read with the fixed nested schema."""
+    return read_json(spark, path, REPORT_SCHEMA)
+
+
 def region_names(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "region_names")
 
