@@ -18,8 +18,11 @@ def explode_records(df: DataFrame, array: str, fields: Sequence[str] | None = No
     read just those nested fields instead of every field of every element.
     """
     keep_cols = [F.col(c) for c in keep]
-    if fields is None:
-        return df.select(*keep_cols, F.inline(F.col(array)))
+    all_fields = df.schema[array].dataType.elementType.fieldNames()
+    if fields is None or set(fields) >= set(all_fields):
+        # Every field is wanted: explode the records as they are.
+        out = df.select(*keep_cols, F.inline(F.col(array)))
+        return out if fields is None else out.select(*keep, *fields)
     parts = [F.col(f"{array}.{f}").alias(f) for f in fields]
     return df.select(*keep_cols, F.inline(F.arrays_zip(*parts)))
 
