@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from indicata.functions._util import as_col
 
-# A comma splits only when an even number of quotes follows it to the end of the
-# line, i.e. when it stands outside any quoted field.
-_OUTSIDE_QUOTES_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# With a comma put in front of the line, every field is a comma followed by either
+# a quoted field (doubled quotes inside) or an unquoted one.  One left-to-right
+# pass; possessive quantifiers never backtrack.
+_COMMA_AND_FIELD = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 
 
 def unquote_field(f: Column) -> Column:
@@ -32,4 +33,5 @@ def csv_fields(line, strip_cr: bool = False) -> Column:
     text = as_col(line)
     if strip_cr:
         text = F.regexp_replace(text, r"\r$", "")
-    return F.transform(F.split(text, _OUTSIDE_QUOTES_COMMA, -1), unquote_field)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_COMMA_AND_FIELD), 1)
+    return F.transform(fields, unquote_field)
