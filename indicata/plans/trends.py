@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from indicata.functions import share_pct
 from indicata.operators import join_on_week
-from indicata.plans import health, prices
+from indicata.plans import health, prices, reports
 
 ROLLING_WEEKS = 4
 
@@ -59,3 +59,27 @@ def close_return_vs_cases(spark: SparkSession, tables: str) -> DataFrame:
     return join_on_week(with_prev, nat).select(
         "week_start", "ticker", "avg_close", "prev_avg_close", ret.alias("return_pct"),
         "cases_per_week")
+
+
+def weekly_test_positivity_by_province(spark: SparkSession, tables: str) -> DataFrame:
+    """Per province code and Friday week: new cases, tests, and cases per hundred
+    tests (NULL when tests are 0 or missing)."""
+    records = health.current_records(health.reports(spark, tables), ["change_cases", "change_tests"])
+    weekly = health.weekly_by_province(records, ["cases", "tests"])
+    return weekly.select("code", "week_start", "cases_per_week", "tests_per_week",
+                         share_pct("cases_per_week", "tests_per_week").alias("positivity_pct"))
+
+
+def sector_output_growth(spark: SparkSession, tables: str) -> DataFrame:
+    """Per sector label and month: the mean output of the label's lines, the previous
+    month's (the label's nearest earlier month with a value) and the growth in
+    percent.  The window runs over one row per label and month."""
+    cells = reports.sector_cells(reports.sector_lines_table(spark, tables))
+    monthly = (cells.groupBy(F.col("first_field").alias("label"), "month_start")
+                    .agg(F.avg("value").alias("output"))
+                    .where(F.col("output").isNotNull()))
+    w = Window.partitionBy("label").orderBy("month_start")
+    prev = F.lag("output").over(w)
+    out = monthly.withColumn("prev_output", prev)
+    growth = (F.try_divide(F.col("output"), F.col("prev_output")) - F.lit(1.0)) * F.lit(100)
+    return out.select("label", "month_start", "output", "prev_output", growth.alias("growth_pct"))

@@ -2,6 +2,7 @@
 
 from indicata.plans import health_sql as H
 from indicata.plans import prices_sql as P
+from indicata.plans import reports_sql as R
 
 WEEKLY_CASE_GROWTH = f"""WITH n AS ({H.NATIONAL_WEEKLY_ALL_MEASURES}),
 g AS (SELECT week_start, cases_per_week, lag(cases_per_week) OVER (ORDER BY week_start) AS prev_cases FROM n)
@@ -24,3 +25,18 @@ SELECT week_start, ticker, avg_close, prev_avg_close,
          AS return_pct,
        cases_per_week
 FROM r JOIN n USING (week_start)"""
+
+WEEKLY_TEST_POSITIVITY_BY_PROVINCE = f"""WITH p AS ({H.WEEKLY_MEASURES_BY_PROVINCE})
+SELECT code, week_start, cases_per_week, tests_per_week,
+       CASE WHEN tests_per_week = 0 THEN NULL ELSE cases_per_week / tests_per_week * 100 END
+         AS positivity_pct
+FROM p"""
+
+SECTOR_OUTPUT_GROWTH = f"""WITH {R.SECTOR_CELLS_CTE},
+m AS (SELECT first_field AS label, month_start, avg(value) AS output FROM c GROUP BY 1, 2
+      HAVING avg(value) IS NOT NULL),
+g AS (SELECT label, month_start, output,
+             lag(output) OVER (PARTITION BY label ORDER BY month_start) AS prev_output FROM m)
+SELECT label, month_start, output, prev_output,
+       CASE WHEN prev_output = 0 THEN NULL ELSE (output / prev_output - 1.0) * 100 END AS growth_pct
+FROM g"""
