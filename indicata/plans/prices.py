@@ -76,7 +76,12 @@ def daily_bars(resp: DataFrame, start: str = BARS_START) -> DataFrame:
     (then the largest ``response_id``) wins for a ticker and day.  Versions are
     resolved on the full (ticker, day) key, so a ticker with a long history
     spreads over many tasks."""
-    ok = with_payload(resp).where(F.col("valid"))
+    return bars_from_parsed(with_payload(resp), start)
+
+
+def bars_from_parsed(parsed: DataFrame, start: str = BARS_START) -> DataFrame:
+    """``daily_bars`` over responses already parsed by ``with_payload``."""
+    ok = parsed.where(F.col("valid"))
     days = explode_map_series(ok.withColumn("ticker", ticker_of()), "series",
                               keep=["ticker", "response_id", "fetched_at"],
                               key_name="day", value_name="fields")
@@ -107,7 +112,13 @@ def invalid_price_responses(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quarantined_responses(resp: DataFrame) -> DataFrame:
-    return (with_payload(resp).where(~F.col("valid"))
+    """Unusable responses with the reason."""
+    return quarantine_from_parsed(with_payload(resp))
+
+
+def quarantine_from_parsed(parsed: DataFrame) -> DataFrame:
+    """``quarantined_responses`` over responses already parsed by ``with_payload``."""
+    return (parsed.where(~F.col("valid"))
             .select("response_id", "symbol", "fetched_at", "http_status",
                     invalid_reason().alias("reason")))
 
