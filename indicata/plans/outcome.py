@@ -101,11 +101,11 @@ def train_model(spark: SparkSession, tables: str, path: str | None = None) -> tu
 
 
 def outcome_model(table: DataFrame, path: str, features=FEATURES, label: str = LABEL,
-                  grid=None) -> tuple[PipelineModel, DataFrame]:
-    """Clean, split, tune, evaluate, save and reload a model on any training table
-    keyed by ``unit_id, obs_date``.  Returns the reloaded model and the per-split
-    metrics."""
-    rows = drop_incomplete(table, list(dict.fromkeys([*features, label])))
+                  grid=None, required=REQUIRED) -> tuple[PipelineModel, DataFrame]:
+    """Clean (rows with every ``required`` column present), split, tune, evaluate,
+    save and reload a model on any training table keyed by ``unit_id, obs_date``.
+    Returns the reloaded model and the per-split metrics."""
+    rows = drop_incomplete(table, list(dict.fromkeys([*required, *features, label])))
     rows = persist_sized(with_folds(split_train_validation(rows, TRAIN_FRACTION, SEED, KEYS)))
     train = rows.where(F.col("split") == "train")
     model = fit_pipeline(train, features, label, grid or GRID, folds=FOLDS, seed=SEED,
