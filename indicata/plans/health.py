@@ -24,8 +24,7 @@ from pyspark.sql.types import (
 
 from indicata.functions import month_start, normalize_code, share_pct, week_start
 from indicata.operators import (
-    explode_records, keep_latest,
-    monthly_from_weekly, pad_weeks_before, weekly_sum_by_key,
+    explode_records, keep_latest, monthly_from_weekly, pad_weeks_before, weekly_sum_by_key,
 )
 from indicata.sources import read_json, read_table
 
