@@ -2,6 +2,7 @@
 the same tables as the batch jobs on the whole input."""
 
 import glob
+import os
 import shutil
 
 from pyspark.sql import Window
@@ -93,3 +94,36 @@ def test_watermarked_weeks_are_closed_weeks(spark, tiny):
     rows = out.collect()
     assert rows and all(r.week_start in exact for r in rows)
     assert len(rows) < len(exact)
+
+
+def test_watermark_drops_documents_for_closed_weeks(spark, tmp_path):
+    import datetime as dt
+
+    from indicata.plans.health import RECORD_FIELDS, REPORT_SCHEMA
+
+    def doc(report_id, day, cases):
+        # Made-up report document: one unit, one day.
+        rec = (day,) + tuple(cases if f == "change_cases" else None for f in RECORD_FIELDS)
+        return (report_id, report_id, "aa", dt.datetime(2024, 6, 1), [rec])
+
+    landing = tmp_path / "landing"
+    batches = [
+        [doc(1, dt.date(2024, 1, 5), 10), doc(2, dt.date(2024, 3, 1), 20)],
+        [doc(3, dt.date(2024, 3, 2), 7)],                # closes January
+        [doc(4, dt.date(2024, 1, 6), 5), doc(5, dt.date(2024, 3, 7), 1)],  # January is late
+        [doc(6, dt.date(2024, 4, 5), 1)],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1).write.parquet(str(landing / f"b{i}"))
+        os.utime(str(landing / f"b{i}"))
+        for f in glob.glob(str(landing / f"b{i}" / "*.parquet")):
+            os.utime(f, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+    src = spark.readStream.schema(REPORT_SCHEMA).option("maxFilesPerTrigger", 1) \
+        .parquet(str(landing / "*"))
+    root = str(tmp_path / "out")
+    S.run_watermarked_weekly_stream(spark, src, f"{root}/w", f"{root}/ck", lateness="14 days",
+                                    available_now=True).awaitTermination()
+    got = {r.week_start: r.cases_per_week for r in spark.read.parquet(f"{root}/w").collect()}
+    assert got[dt.date(2024, 1, 5)] == 10          # the late January record was dropped
+    assert got[dt.date(2024, 3, 1)] == 28          # March was open: 20 + 7 + 1
+    assert dt.date(2024, 4, 5) not in got          # the last week is still open
