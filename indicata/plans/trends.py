@@ -83,3 +83,30 @@ def sector_output_growth(spark: SparkSession, tables: str) -> DataFrame:
     out = monthly.withColumn("prev_output", prev)
     growth = (F.try_divide(F.col("output"), F.col("prev_output")) - F.lit(1.0)) * F.lit(100)
     return out.select("label", "month_start", "output", "prev_output", growth.alias("growth_pct"))
+
+
+def sector_share_of_total(spark: SparkSession, tables: str) -> DataFrame:
+    """Per sector label and month: the mean output of the label's lines, the
+    report's total line for the month, and the share in percent (NULL when either
+    is missing or the total is 0).  The total line is left out of the sectors; the
+    total series is month-sized and broadcast."""
+    lines = reports.sector_lines_table(spark, tables)
+    cells = reports.sector_cells(lines)
+    sectors = (cells.where(F.col("first_field") != reports.TOTAL_LABEL)
+                    .groupBy(F.col("first_field").alias("label"), "month_start")
+                    .agg(F.avg("value").alias("output")))
+    total = reports.total_series(lines).drop("line_no")
+    joined = sectors.join(F.broadcast(total), on="month_start", how="inner")
+    return joined.select("label", "month_start", "output", "total_output",
+                         share_pct("output", "total_output").alias("share_pct"))
+
+
+def weekly_measures_vs_close(spark: SparkSession, tables: str) -> DataFrame:
+    """All ten national weekly flows (observed weeks) beside each ticker's weekly
+    mean close, for weeks present on both sides.  The national side has one row
+    per week and is broadcast."""
+    records = health.current_records(health.reports(spark, tables), health.CHANGE_FIELDS)
+    national = health.national_weekly(records, health.MEASURES)
+    close = prices.weekly_mean_close(spark, tables).select("ticker", "week_start", "avg_close")
+    return join_on_week(close, national).select(
+        "week_start", "ticker", "avg_close", *[f"{m}_per_week" for m in health.MEASURES])

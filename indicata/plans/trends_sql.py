@@ -40,3 +40,17 @@ g AS (SELECT label, month_start, output,
 SELECT label, month_start, output, prev_output,
        CASE WHEN prev_output = 0 THEN NULL ELSE (output / prev_output - 1.0) * 100 END AS growth_pct
 FROM g"""
+
+SECTOR_SHARE_OF_TOTAL = f"""WITH {R.SECTOR_CELLS_CTE},
+sec AS (SELECT first_field AS label, month_start, avg(value) AS output FROM c
+        WHERE first_field <> 'All sectors  [T000] 3' GROUP BY 1, 2),
+tot AS (SELECT month_start, value AS total_output FROM c WHERE first_field = 'All sectors  [T000] 3')
+SELECT label, sec.month_start, output, total_output,
+       CASE WHEN total_output = 0 THEN NULL ELSE output / total_output * 100 END AS share_pct
+FROM sec JOIN tot ON sec.month_start = tot.month_start"""
+
+WEEKLY_MEASURES_VS_CLOSE = f"""WITH n AS ({H.NATIONAL_WEEKLY_ALL_MEASURES}), c AS ({P.WEEKLY_MEAN_CLOSE})
+SELECT week_start, ticker, avg_close, cases_per_week, fatalities_per_week, tests_per_week,
+       hospitalizations_per_week, criticals_per_week, recoveries_per_week, vaccinations_per_week,
+       vaccinated_per_week, boosters_1_per_week, vaccines_distributed_per_week
+FROM c JOIN n USING (week_start)"""
