@@ -17,6 +17,8 @@ from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from indicata.session import ensure_checkpoint_dir
+
 HASH_BUCKETS = 1_000_000
 # Rows per partition of persisted training data: tree learning runs several small
 # jobs per tree, so fewer, fuller partitions cut scheduling overhead while large
@@ -25,16 +27,20 @@ ROWS_PER_PARTITION = 200_000
 
 
 def persist_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Persist training data with a partition count sized to its row count."""
+    """Materialize training data once, with a partition count sized to its row
+    count, as a checkpoint in the shared work folder.
+
+    The checkpoint cuts the lineage back to the raw documents: iterative fits
+    read the files, a lost executor costs a re-read instead of a recomputation,
+    and no cache is left behind when the caller returns a lazy result."""
+    ensure_checkpoint_dir(df.sparkSession)
     cached = df.persist()
     n = cached.count()
     wanted = max(1, -(-n // rows_per_partition))
-    if wanted >= cached.rdd.getNumPartitions():
-        return cached
-    resized = cached.coalesce(wanted).persist()
-    resized.count()
+    sized = cached.coalesce(wanted) if wanted < cached.rdd.getNumPartitions() else cached
+    out = sized.checkpoint(eager=True)
     cached.unpersist()
-    return resized
+    return out
 
 
 def hash_fraction(keys: Sequence[str], seed: int) -> Column:
