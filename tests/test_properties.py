@@ -46,3 +46,20 @@ def test_flagship_uses_padding_for_early_bars(spark, sf001):
     joined = alignment.weekly_cases_vs_close(spark, sf001)
     first = joined.agg(F.min("week_start")).first()[0]
     assert str(first) == "2018-12-28"
+
+
+def test_unpivot_gives_lines_times_months(spark, odd):
+    from indicata.plans import reports
+
+    lines = reports.sector_lines_table(spark, odd)
+    kept = reports.sector_lines(lines).count()
+    assert reports.sector_cells(lines).count() == kept * (reports.SECTOR_FIELDS - 1)
+
+
+def test_bars_do_not_depend_on_partitioning(spark, odd):
+    from indicata.plans import prices
+
+    resp = prices.responses(spark, odd)
+    a = prices.daily_bars(resp)
+    b = prices.daily_bars(resp.repartition(7, "symbol"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
