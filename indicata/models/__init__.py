@@ -3,11 +3,12 @@ feature assembly and scaling, gradient-boosted trees, grid search with
 cross-validation, metrics, persistence and scoring."""
 
 from indicata.models.regression import (
-    assemble_features, fit_gbt, fit_pipeline, fit_scaler, hash_fraction, persist_sized,
+    assemble_features, cross_validate, fit_gbt, fit_pipeline, fit_scaler, fit_tuned_pipeline, hash_fraction, persist_sized,
     regression_metrics, save_load_model, scale_features, score, split_train_validation, tune_grid,
 )
 
 __all__ = [
-    "assemble_features", "fit_gbt", "fit_pipeline", "fit_scaler", "hash_fraction", "persist_sized", "regression_metrics",
+    "assemble_features", "cross_validate", "fit_gbt", "fit_pipeline", "fit_scaler",
+    "fit_tuned_pipeline", "hash_fraction", "persist_sized", "regression_metrics",
     "save_load_model", "scale_features", "score", "split_train_validation", "tune_grid",
 ]

@@ -112,6 +112,57 @@ def tune_grid(df: DataFrame, estimator: GBTRegressor, grid: Mapping[str, Sequenc
     return cv.fit(df)
 
 
+def cross_validate(train: DataFrame, estimator: GBTRegressor, grid: Mapping[str, Sequence],
+                   fold_col: str, folds: int, parallelism: int | None = None) -> list[tuple[dict, float]]:
+    """Mean validation RMSE of every grid setting over ``folds`` folds given by the
+    integer column ``fold_col``.  Every (fold, setting) fit is submitted at once:
+    tree learning is a chain of small jobs, and running the fits side by side
+    keeps the cluster busy.  Returns ``(setting, mean_rmse)`` in grid order."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    maps = _grid(estimator, grid)
+    evaluator = RegressionEvaluator(labelCol=estimator.getLabelCol(),
+                                    predictionCol=estimator.getPredictionCol(), metricName="rmse")
+    parts = [(train.where(F.col(fold_col) != k).persist(), train.where(F.col(fold_col) == k).persist())
+             for k in range(folds)]
+
+    def run(task):
+        k, i = task
+        model = estimator.fit(parts[k][0], maps[i])
+        return i, evaluator.evaluate(model.transform(parts[k][1]))
+
+    tasks = [(k, i) for k in range(folds) for i in range(len(maps))]
+    try:
+        with ThreadPoolExecutor(parallelism or len(tasks)) as pool:
+            scores = list(pool.map(run, tasks))
+    finally:
+        for fit_part, check_part in parts:
+            fit_part.unpersist()
+            check_part.unpersist()
+    settings = [{p.name: v for p, v in m.items()} for m in maps]
+    return [(settings[i], sum(r for j, r in scores if j == i) / folds) for i in range(len(maps))]
+
+
+def fit_tuned_pipeline(train: DataFrame, features: Sequence[str], label: str,
+                       grid: Mapping[str, Sequence], fold_col: str, folds: int = 3,
+                       seed: int = 42) -> tuple[PipelineModel, list[tuple[dict, float]]]:
+    """Assembler -> scaler -> gradient-boosted trees with the setting of lowest mean
+    cross-validated RMSE (ties: earlier in ``grid`` order of values), refitted on all
+    of ``train``.  The scaler is fitted on all of ``train`` before the folds are
+    used.  Returns the pipeline model and every setting's mean RMSE."""
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features",
+                                handleInvalid="keep")
+    assembled = assembler.transform(train)
+    scaler = fit_scaler(assembled)
+    scaled = scaler.transform(assembled)
+    est = _gbt("scaled", label, seed)
+    results = cross_validate(scaled, est, grid, fold_col, folds)
+    order = {name: list(values) for name, values in grid.items()}
+    best = min(results, key=lambda r: (r[1], *[order[n].index(r[0][n]) for n in order]))
+    model = est.copy(est.extractParamMap()).setParams(**best[0]).fit(scaled)
+    return PipelineModel(stages=[assembler, scaler, model]), results
+
+
 def fit_pipeline(train: DataFrame, features: Sequence[str], label: str,
                  grid: Mapping[str, Sequence], folds: int = 3, seed: int = 42,
                  fold_col: str | None = None, parallelism: int | None = None) -> PipelineModel:

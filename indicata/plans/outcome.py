@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicata.models import (
-    assemble_features, fit_gbt, fit_pipeline, fit_scaler, hash_fraction, persist_sized,
+    assemble_features, fit_gbt, fit_scaler, fit_tuned_pipeline, hash_fraction, persist_sized,
     regression_metrics, save_load_model, score, split_train_validation,
 )
+from indicata.sinks.versioned import path_exists
 from indicata.operators import drop_incomplete
 from indicata.plans.health import outcome_training_table
 from indicata.session import work_dir
@@ -95,23 +96,28 @@ def train_model(spark: SparkSession, tables: str, path: str | None = None) -> tu
     """Clean, split, tune by cross-validation, refit on train, save (replacing an
     earlier model) and reload.  Returns the reloaded model and the split rows."""
     rows = persist_sized(with_folds(split_rows(spark, tables)))
-    train = rows.where(F.col("split") == "train")
-    model = fit_pipeline(train, FEATURES, LABEL, GRID, folds=FOLDS, seed=SEED, fold_col="fold")
-    return save_load_model(model, path or model_path(spark, tables)), rows
+    return _fit_and_save(rows, path or model_path(spark, tables), FEATURES, LABEL, GRID), rows
 
 
-def outcome_model(table: DataFrame, path: str, features=FEATURES, label: str = LABEL,
-                  grid=None, required=REQUIRED) -> tuple[PipelineModel, DataFrame]:
-    """Clean (rows with every ``required`` column present), split, tune, evaluate,
-    save and reload a model on any training table keyed by ``unit_id, obs_date``.
-    Returns the reloaded model and the per-split metrics."""
-    rows = drop_incomplete(table, list(dict.fromkeys([*required, *features, label])))
-    rows = persist_sized(with_folds(split_train_validation(rows, TRAIN_FRACTION, SEED, KEYS)))
+def _fit_and_save(rows: DataFrame, path: str, features, label: str, grid) -> PipelineModel:
     train = rows.where(F.col("split") == "train")
-    model = fit_pipeline(train, features, label, grid or GRID, folds=FOLDS, seed=SEED,
-                         fold_col="fold")
+    model, search = fit_tuned_pipeline(train, features, label, grid, "fold", FOLDS, SEED)
     model = save_load_model(model, path)
-    return model, regression_metrics(score(model, rows), label)
+    save_search(rows.sparkSession, search, path)
+    return model
+
+
+def search_path(path: str) -> str:
+    return f"{path.rstrip('/')}_search"
+
+
+def save_search(spark: SparkSession, search, path: str) -> None:
+    """Keep every grid setting's mean cross-validated RMSE beside the model
+    (four rows of model metadata)."""
+    rows = [(int(setting["maxDepth"]), int(setting["maxIter"]), float(rmse))
+            for setting, rmse in search]
+    (spark.createDataFrame(rows, "max_depth int, max_iter int, mean_cv_rmse double")
+          .coalesce(1).write.mode("overwrite").parquet(search_path(path)))
 
 
 def train_outcome_model(spark: SparkSession, tables: str) -> DataFrame:
@@ -124,19 +130,31 @@ def tune_outcome_model(spark: SparkSession, tables: str) -> DataFrame:
     """Mean cross-validated RMSE for every grid point; ``chosen`` marks the lowest
     (ties: smaller depth, then fewer iterations).
 
-    The search is the one ``train_outcome_model`` runs; its saved model keeps the
-    per-setting averages, so they are read from there (training first when no
-    model is saved for these tables)."""
-    cv = load_or_train(spark, tables).stages[-1]
-    est = cv.getEstimator()
-    points = [(int(pm[est.getParam("maxDepth")]), int(pm[est.getParam("maxIter")]), float(m))
-              for pm, m in zip(cv.getEstimatorParamMaps(), cv.avgMetrics)]
+    The search is the one ``train_outcome_model`` runs; its results are kept beside
+    the saved model and read from there (training first when none is saved for
+    these tables)."""
+    path = model_path(spark, tables)
+    if not (path_exists(spark, path) and path_exists(spark, search_path(path))):
+        train_model(spark, tables, path)
+    points = [(r.max_depth, r.max_iter, r.mean_cv_rmse)
+              for r in spark.read.parquet(search_path(path)).collect()]
     best = min(points, key=lambda p: (p[2], p[0], p[1]))
     # Four grid points: model metadata, not data rows.
-    return spark.createDataFrame([(d, i, m, (d, i, m) == best) for d, i, m in points],
+    return spark.createDataFrame([(d, i, m, (d, i, m) == best) for d, i, m in sorted(points)],
                                  "max_depth int, max_iter int, mean_cv_rmse double, chosen boolean")
 
 
+def outcome_model(table: DataFrame, path: str, features=FEATURES, label: str = LABEL,
+                  grid=None, required=REQUIRED) -> tuple[PipelineModel, DataFrame]:
+    """Clean (rows with every ``required`` column present), split, tune, evaluate,
+    save and reload a model on any training table keyed by ``unit_id, obs_date``.
+    Returns the reloaded model and the per-split metrics."""
+    rows = drop_incomplete(table, list(dict.fromkeys([*required, *features, label])))
+    rows = persist_sized(with_folds(split_train_validation(rows, TRAIN_FRACTION, SEED, KEYS)))
+    model = _fit_and_save(rows, path, features, label, grid or GRID)
+    return model, regression_metrics(score(model, rows), label)
+
+
 def load_or_train(spark: SparkSession, tables: str) -> PipelineModel:
     path = model_path(spark, tables)
     try:
