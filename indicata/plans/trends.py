@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indicata.functions import share_pct
-from indicata.operators import join_on_week
+from indicata.operators import join_on_week, monthly_from_weekly
 from indicata.plans import health, prices, reports
 
 ROLLING_WEEKS = 4
@@ -110,3 +110,31 @@ def weekly_measures_vs_close(spark: SparkSession, tables: str) -> DataFrame:
     close = prices.weekly_mean_close(spark, tables).select("ticker", "week_start", "avg_close")
     return join_on_week(close, national).select(
         "week_start", "ticker", "avg_close", *[f"{m}_per_week" for m in health.MEASURES])
+
+
+def bar_gaps_by_ticker(spark: SparkSession, tables: str) -> DataFrame:
+    """Weekdays (Monday to Friday) between each ticker's first and last bar that have
+    no bar, one row per ticker and missing day: holes left by failed or short
+    fetches (market holidays show up too).  Each ticker's calendar is generated
+    next to its date range, so its size is bounded by the span, not the data."""
+    b = prices.bars(spark, tables)
+    spans = b.groupBy("ticker").agg(F.min("obs_date").alias("first_date"),
+                                    F.max("obs_date").alias("last_date"))
+    days = spans.select("ticker", F.explode(F.sequence("first_date", "last_date")).alias("obs_date"))
+    weekdays = days.where(F.weekday("obs_date") < 5)
+    return (weekdays.join(b.select("ticker", "obs_date"), on=["ticker", "obs_date"], how="left_anti")
+                    .select("ticker", "obs_date", (F.weekday("obs_date") + 1).cast("int")
+                            .alias("iso_weekday")))
+
+
+def province_monthly_measures_vs_rate(spark: SparkSession, tables: str) -> DataFrame:
+    """Each region's ten daily flows summed per month (whole Friday weeks in the month
+    they start) beside its own regional jobless rate, for months in both."""
+    weekly = health.weekly_measures_by_province(spark, tables)
+    monthly = monthly_from_weekly(weekly, {f"monthly_{m}": f"{m}_per_week" for m in health.MEASURES},
+                                  keys=["code"])
+    rates = (reports.jobless_rate_table(spark, tables)
+             .where(F.col("region") != reports.NATIONAL).withColumnRenamed("region", "code"))
+    # The rate report does not grow with the data: broadcast it.
+    return (monthly.join(F.broadcast(rates), on=["code", "month_start"], how="inner")
+                   .select("code", "month_start", *[f"monthly_{m}" for m in health.MEASURES], "rate"))

@@ -54,3 +54,25 @@ SELECT week_start, ticker, avg_close, cases_per_week, fatalities_per_week, tests
        hospitalizations_per_week, criticals_per_week, recoveries_per_week, vaccinations_per_week,
        vaccinated_per_week, boosters_1_per_week, vaccines_distributed_per_week
 FROM c JOIN n USING (week_start)"""
+
+BAR_GAPS_BY_TICKER = f"""WITH b AS ({P.LAND_DAILY_BARS}),
+s AS (SELECT ticker, min(obs_date) AS first_date, max(obs_date) AS last_date FROM b GROUP BY 1),
+d AS (SELECT ticker, CAST(unnest(generate_series(first_date, last_date, INTERVAL 1 DAY)) AS DATE) AS obs_date
+      FROM s)
+SELECT d.ticker, d.obs_date, CAST(isodow(d.obs_date) AS INTEGER) AS iso_weekday
+FROM d ANTI JOIN b ON d.ticker = b.ticker AND d.obs_date = b.obs_date
+WHERE isodow(d.obs_date) <= 5"""
+
+
+def _monthly_sums():
+    from indicata.plans.health import MEASURES
+    return ", ".join(f"CAST(sum({m}_per_week) AS BIGINT) AS monthly_{m}" for m in MEASURES), \
+        ", ".join(f"monthly_{m}" for m in MEASURES)
+
+
+PROVINCE_MONTHLY_MEASURES_VS_RATE = f"""WITH p AS ({H.WEEKLY_MEASURES_BY_PROVINCE}),
+r AS ({R.JOBLESS_RATE_TABLE}),
+pm AS (SELECT code, CAST(date_trunc('month', week_start) AS DATE) AS month_start, {_monthly_sums()[0]}
+       FROM p GROUP BY 1, 2)
+SELECT code, pm.month_start, {_monthly_sums()[1]}, rate
+FROM pm JOIN r ON pm.code = r.region AND pm.month_start = r.month_start"""
