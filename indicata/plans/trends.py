@@ -115,16 +115,17 @@ def weekly_measures_vs_close(spark: SparkSession, tables: str) -> DataFrame:
 def bar_gaps_by_ticker(spark: SparkSession, tables: str) -> DataFrame:
     """Weekdays (Monday to Friday) between each ticker's first and last bar that have
     no bar, one row per ticker and missing day: holes left by failed or short
-    fetches (market holidays show up too).  Each ticker's calendar is generated
-    next to its date range, so its size is bounded by the span, not the data."""
-    b = prices.bars(spark, tables)
-    spans = b.groupBy("ticker").agg(F.min("obs_date").alias("first_date"),
-                                    F.max("obs_date").alias("last_date"))
-    days = spans.select("ticker", F.explode(F.sequence("first_date", "last_date")).alias("obs_date"))
-    weekdays = days.where(F.weekday("obs_date") < 5)
-    return (weekdays.join(b.select("ticker", "obs_date"), on=["ticker", "obs_date"], how="left_anti")
-                    .select("ticker", "obs_date", (F.weekday("obs_date") + 1).cast("int")
-                            .alias("iso_weekday")))
+    fetches (market holidays show up too).
+
+    A ticker has at most one bar per day, so its list of days is bounded by its
+    calendar span; the missing days are the set difference with the generated
+    span, in one pass over the bars."""
+    days = prices.bars(spark, tables).groupBy("ticker").agg(F.collect_list("obs_date").alias("days"))
+    span = F.sequence(F.array_min("days"), F.array_max("days"))
+    missing = days.select("ticker", F.explode(F.array_except(span, F.col("days"))).alias("obs_date"))
+    return (missing.where(F.weekday("obs_date") < 5)
+                   .select("ticker", "obs_date", (F.weekday("obs_date") + 1).cast("int")
+                           .alias("iso_weekday")))
 
 
 def province_monthly_measures_vs_rate(spark: SparkSession, tables: str) -> DataFrame:
