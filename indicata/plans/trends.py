@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from indicata.functions import share_pct
+from indicata.functions import share_pct, week_start
 from indicata.operators import join_on_week, monthly_from_weekly
 from indicata.plans import health, prices, reports
 
@@ -139,3 +139,28 @@ def province_monthly_measures_vs_rate(spark: SparkSession, tables: str) -> DataF
     # The rate report does not grow with the data: broadcast it.
     return (monthly.join(F.broadcast(rates), on=["code", "month_start"], how="inner")
                    .select("code", "month_start", *[f"monthly_{m}" for m in health.MEASURES], "rate"))
+
+
+def unit_reporting_lag(spark: SparkSession, tables: str) -> DataFrame:
+    """Per unit and month of its records: the month's last reported day, the first
+    publication of any document holding a record of that month, and the whole days
+    between them (negative when a document was published before the month ended).
+    Documents without a publication time are skipped for the first publication."""
+    elems = health.report_elements(health.reports(spark, tables), [])
+    per_month = (elems.groupBy("unit_id", F.trunc("obs_date", "month").alias("month_start"))
+                      .agg(F.max("obs_date").alias("last_day"),
+                           F.min("last_updated").alias("first_published")))
+    return per_month.withColumn("lag_days",
+                                F.datediff(F.to_date("first_published"), F.col("last_day")))
+
+
+def ticker_weekly_volatility(spark: SparkSession, tables: str) -> DataFrame:
+    """Each ticker's weekly sample standard deviation of daily closes (NULL with
+    fewer than two closes) and the number of closes, beside national weekly new
+    cases (padding weeks included; weeks on one side only are dropped)."""
+    closes = (prices.bars(spark, tables)
+              .groupBy("ticker", week_start("obs_date").alias("week_start"))
+              .agg(F.stddev_samp("close").alias("close_stddev"), F.count("close").alias("n_closes")))
+    nat = health.national_weekly_cases(spark, tables).select("week_start", "cases_per_week")
+    return join_on_week(closes, nat).select("week_start", "ticker", "close_stddev", "n_closes",
+                                            "cases_per_week")

@@ -76,3 +76,15 @@ pm AS (SELECT code, CAST(date_trunc('month', week_start) AS DATE) AS month_start
        FROM p GROUP BY 1, 2)
 SELECT code, pm.month_start, {_monthly_sums()[1]}, rate
 FROM pm JOIN r ON pm.code = r.region AND pm.month_start = r.month_start"""
+
+UNIT_REPORTING_LAG = """WITH e AS (
+  SELECT unit_id, last_updated, unnest(data, recursive := true) FROM health_reports),
+m AS (SELECT unit_id, CAST(date_trunc('month', date) AS DATE) AS month_start, max(date) AS last_day,
+             min(last_updated) AS first_published FROM e WHERE date IS NOT NULL GROUP BY 1, 2)
+SELECT unit_id, month_start, last_day, first_published,
+       CAST(CAST(first_published AS DATE) - last_day AS INTEGER) AS lag_days FROM m"""
+
+TICKER_WEEKLY_VOLATILITY = f"""WITH b AS ({P.LAND_DAILY_BARS}), n AS ({H.NATIONAL_WEEKLY_CASES}),
+v AS (SELECT ticker, (obs_date - CAST((dayofweek(obs_date) + 2) % 7 AS INTEGER)) AS week_start,
+             stddev_samp(close) AS close_stddev, count(close) AS n_closes FROM b GROUP BY 1, 2)
+SELECT week_start, ticker, close_stddev, n_closes, cases_per_week FROM v JOIN n USING (week_start)"""
