@@ -12,7 +12,7 @@ def _ws(d: str) -> str:
 
 _CODE = "CASE WHEN trim(province) <> '' THEN upper(trim(province)) END"
 
-_CURRENT = f"""
+CURRENT_RECORDS_CTE = f"""
 elems AS (
   SELECT report_id, unit_id, province, last_updated, unnest(data, recursive := true)
   FROM health_reports
@@ -32,28 +32,28 @@ def _sums(measures):
     return ", ".join(f"CAST(SUM(change_{m}) AS BIGINT) AS {m}_per_week" for m in measures)
 
 
-CURRENT_DAILY_PANEL = f"""WITH {_CURRENT}
+CURRENT_DAILY_PANEL = f"""WITH {CURRENT_RECORDS_CTE}
 SELECT unit_id, obs_date, code, report_id, {_CHANGES}, {_TOTALS} FROM cur"""
 
-WEEKLY_CASES_BY_PROVINCE = f"""WITH {_CURRENT}
+WEEKLY_CASES_BY_PROVINCE = f"""WITH {CURRENT_RECORDS_CTE}
 SELECT code, {_ws('obs_date')} AS week_start, {_sums(['cases'])}
 FROM cur WHERE code IS NOT NULL GROUP BY ALL"""
 
-WEEKLY_VACCINATIONS_BY_PROVINCE = f"""WITH {_CURRENT}
+WEEKLY_VACCINATIONS_BY_PROVINCE = f"""WITH {CURRENT_RECORDS_CTE}
 SELECT code, {_ws('obs_date')} AS week_start, {_sums(['vaccinations'])}
 FROM cur WHERE code IS NOT NULL GROUP BY ALL"""
 
-WEEKLY_MEASURES_BY_PROVINCE = f"""WITH {_CURRENT}
+WEEKLY_MEASURES_BY_PROVINCE = f"""WITH {CURRENT_RECORDS_CTE}
 SELECT code, {_ws('obs_date')} AS week_start, {_sums(MEASURES)}
 FROM cur WHERE code IS NOT NULL GROUP BY ALL"""
 
-NATIONAL_WEEKLY_ALL_MEASURES = f"""WITH {_CURRENT}
+NATIONAL_WEEKLY_ALL_MEASURES = f"""WITH {CURRENT_RECORDS_CTE}
 SELECT {_ws('obs_date')} AS week_start, {_sums(MEASURES)} FROM cur GROUP BY ALL"""
 
 
 def _padded(measure: str) -> str:
     col = f"{measure}_per_week"
-    return f"""WITH {_CURRENT},
+    return f"""WITH {CURRENT_RECORDS_CTE},
 obs AS (SELECT {_ws('obs_date')} AS week_start, CAST(SUM(change_{measure}) AS BIGINT) AS {col}
         FROM cur GROUP BY 1),
 pad AS (SELECT CAST(w AS DATE) AS week_start FROM
@@ -68,7 +68,7 @@ NATIONAL_WEEKLY_VACCINATIONS = _padded("vaccinations")
 
 
 def _latest_share(measure: str) -> str:
-    return f"""WITH {_CURRENT},
+    return f"""WITH {CURRENT_RECORDS_CTE},
 c AS (SELECT * FROM cur WHERE code IS NOT NULL),
 l AS (SELECT c.* FROM c JOIN (SELECT code, max(obs_date) AS md FROM c GROUP BY 1) m
       ON c.code = m.code AND c.obs_date = m.md),
@@ -83,7 +83,7 @@ FROM l LEFT JOIN region_names r ON l.code = r.code CROSS JOIN g"""
 PROVINCE_LATEST_SHARE = _latest_share("cases")
 PROVINCE_LATEST_VACCINATION_SHARE = _latest_share("vaccinations")
 
-OUTCOME_TRAINING_TABLE = f"""WITH {_CURRENT}
+OUTCOME_TRAINING_TABLE = f"""WITH {CURRENT_RECORDS_CTE}
 SELECT unit_id, obs_date, CAST(total_cases AS DOUBLE) AS cases, CAST(total_tests AS DOUBLE) AS tests,
        CAST(total_vaccinations AS DOUBLE) AS vaccinations,
        CAST(total_recoveries AS DOUBLE) AS recoveries, CAST(total_criticals AS DOUBLE) AS criticals,
@@ -106,7 +106,7 @@ FROM (SELECT report_id, unit_id, {_CODE} AS code, last_updated,
 WHERE last_updated IS NOT NULL AND last_date IS NOT NULL
   AND last_updated > CAST(last_date AS TIMESTAMP) + INTERVAL 30 DAY"""
 
-TOTALS_CONSISTENCY_CHECK = f"""WITH {_CURRENT},
+TOTALS_CONSISTENCY_CHECK = f"""WITH {CURRENT_RECORDS_CTE},
 p AS (SELECT unit_id, obs_date,
              lag(total_cases) OVER (PARTITION BY unit_id ORDER BY obs_date) AS prev_total,
              change_cases, total_cases FROM cur)
@@ -114,7 +114,7 @@ SELECT *, total_cases - prev_total - change_cases AS gap FROM p
 WHERE prev_total IS NOT NULL AND change_cases IS NOT NULL AND total_cases IS NOT NULL
   AND total_cases <> prev_total + change_cases"""
 
-NEGATIVE_CASE_CORRECTIONS = f"""WITH {_CURRENT}
+NEGATIVE_CASE_CORRECTIONS = f"""WITH {CURRENT_RECORDS_CTE}
 SELECT unit_id, obs_date, code, change_cases FROM cur WHERE change_cases < 0"""
 
 REGION_NAME_LOOKUP = f"""
@@ -123,13 +123,13 @@ SELECT d.code, coalesce(r.region_name, 'Common') AS region_name,
 FROM (SELECT report_id, {_CODE} AS code FROM health_reports) d
 LEFT JOIN region_names r ON d.code = r.code GROUP BY ALL"""
 
-LATEST_REPORT_DATE_BY_PROVINCE = f"""WITH {_CURRENT},
+LATEST_REPORT_DATE_BY_PROVINCE = f"""WITH {CURRENT_RECORDS_CTE},
 c AS (SELECT * FROM cur WHERE code IS NOT NULL),
 m AS (SELECT code, max(obs_date) AS latest_date FROM c GROUP BY 1)
 SELECT m.code, latest_date, count(DISTINCT unit_id) AS n_units
 FROM m JOIN c ON c.code = m.code AND c.obs_date = m.latest_date GROUP BY ALL"""
 
-NATIONAL_LATEST_TOTALS = f"""WITH {_CURRENT},
+NATIONAL_LATEST_TOTALS = f"""WITH {CURRENT_RECORDS_CTE},
 l AS (SELECT * FROM cur QUALIFY row_number() OVER (PARTITION BY unit_id ORDER BY obs_date DESC) = 1)
 SELECT CAST(sum(total_cases) AS BIGINT) AS total_cases,
        CAST(sum(total_fatalities) AS BIGINT) AS total_fatalities,
@@ -137,7 +137,7 @@ SELECT CAST(sum(total_cases) AS BIGINT) AS total_cases,
        CAST(sum(total_vaccinations) AS BIGINT) AS total_vaccinations,
        count(*) AS n_units FROM l"""
 
-PROVINCE_WEEKLY_SHARE = f"""WITH {_CURRENT},
+PROVINCE_WEEKLY_SHARE = f"""WITH {CURRENT_RECORDS_CTE},
 p AS (SELECT code, {_ws('obs_date')} AS week_start, CAST(SUM(change_cases) AS BIGINT) AS cases_per_week
       FROM cur WHERE code IS NOT NULL GROUP BY ALL),
 n AS (SELECT {_ws('obs_date')} AS week_start, CAST(SUM(change_cases) AS BIGINT) AS national_cases
@@ -146,7 +146,7 @@ SELECT code, week_start, cases_per_week, national_cases,
        CASE WHEN national_cases = 0 THEN NULL ELSE cases_per_week / national_cases * 100 END AS share_pct
 FROM p JOIN n USING (week_start)"""
 
-TOP_WEEKS_BY_NATIONAL_CASES = f"""WITH {_CURRENT},
+TOP_WEEKS_BY_NATIONAL_CASES = f"""WITH {CURRENT_RECORDS_CTE},
 n AS (SELECT {_ws('obs_date')} AS week_start, CAST(SUM(change_cases) AS BIGINT) AS cases_per_week
       FROM cur GROUP BY ALL)
 SELECT CAST(row_number() OVER (ORDER BY cases_per_week DESC, week_start) AS INTEGER) AS rank,

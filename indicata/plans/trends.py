@@ -164,3 +164,30 @@ def ticker_weekly_volatility(spark: SparkSession, tables: str) -> DataFrame:
     nat = health.national_weekly_cases(spark, tables).select("week_start", "cases_per_week")
     return join_on_week(closes, nat).select("week_start", "ticker", "close_stddev", "n_closes",
                                             "cases_per_week")
+
+
+def code_revision_rate(spark: SparkSession, tables: str) -> DataFrame:
+    """Per province code and month: the unit days of the current panel, how many of
+    them had their case count changed by a later version, and that share in
+    percent.  One shuffle by (unit, day) yields both the winning document's code
+    and whether the versions disagree (NULL counts as a value of its own)."""
+    elems = health.report_elements(health.reports(spark, tables), ["change_cases"]).repartition(
+        "unit_id", "obs_date")
+    version = F.struct("last_updated", "report_id")
+    per_doc = elems.groupBy("unit_id", "obs_date", "report_id").agg(
+        F.max("last_updated").alias("last_updated"), F.first("province").alias("province"),
+        F.min("change_cases").alias("lo"), F.max("change_cases").alias("hi"),
+        F.max(F.col("change_cases").isNull().cast("int")).alias("has_null"),
+        F.max(F.col("change_cases").isNotNull().cast("int")).alias("has_value"))
+    per_day = per_doc.groupBy("unit_id", "obs_date").agg(
+        F.max_by("province", version).alias("province"),
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"),
+        F.max("has_null").alias("has_null"), F.max("has_value").alias("has_value"))
+    changed = (F.coalesce(F.col("lo") != F.col("hi"), F.lit(False))
+               | ((F.col("has_null") == 1) & (F.col("has_value") == 1)))
+    days = per_day.select(health.normalize_code("province").alias("code"),
+                          F.trunc("obs_date", "month").alias("month_start"),
+                          changed.cast("int").alias("revised")).where(F.col("code").isNotNull())
+    out = days.groupBy("code", "month_start").agg(F.count(F.lit(1)).alias("n_unit_days"),
+                                                  F.sum("revised").cast("bigint").alias("n_revised"))
+    return out.withColumn("revised_pct", share_pct("n_revised", "n_unit_days"))

@@ -88,3 +88,12 @@ TICKER_WEEKLY_VOLATILITY = f"""WITH b AS ({P.LAND_DAILY_BARS}), n AS ({H.NATIONA
 v AS (SELECT ticker, (obs_date - CAST((dayofweek(obs_date) + 2) % 7 AS INTEGER)) AS week_start,
              stddev_samp(close) AS close_stddev, count(close) AS n_closes FROM b GROUP BY 1, 2)
 SELECT week_start, ticker, close_stddev, n_closes, cases_per_week FROM v JOIN n USING (week_start)"""
+
+CODE_REVISION_RATE = f"""WITH rev AS ({H.REPORT_REVISIONS}), {H.CURRENT_RECORDS_CTE},
+d AS (SELECT cur.code, CAST(date_trunc('month', cur.obs_date) AS DATE) AS month_start,
+             CASE WHEN coalesce(rev.changed, false) THEN 1 ELSE 0 END AS revised
+      FROM cur LEFT JOIN rev ON cur.unit_id = rev.unit_id AND cur.obs_date = rev.obs_date
+      WHERE cur.code IS NOT NULL)
+SELECT code, month_start, count(*) AS n_unit_days, CAST(sum(revised) AS BIGINT) AS n_revised,
+       CASE WHEN count(*) = 0 THEN NULL ELSE sum(revised) / count(*) * 100 END AS revised_pct
+FROM d GROUP BY 1, 2"""
