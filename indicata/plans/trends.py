@@ -191,3 +191,21 @@ def code_revision_rate(spark: SparkSession, tables: str) -> DataFrame:
     out = days.groupBy("code", "month_start").agg(F.count(F.lit(1)).alias("n_unit_days"),
                                                   F.sum("revised").cast("bigint").alias("n_revised"))
     return out.withColumn("revised_pct", share_pct("n_revised", "n_unit_days"))
+
+
+def late_documents_by_code(spark: SparkSession, tables: str) -> DataFrame:
+    """Per province code and month of a document's last reported day: the documents
+    (copies count once), how many were published more than 30 days (30 x 24 hours)
+    after the start of that day, and that share in percent.  One narrow row per
+    document; no records are exploded."""
+    docs = health.reports(spark, tables).select(
+        "report_id", health.normalize_code("province").alias("code"), "last_updated",
+        F.array_max(F.col("data.date")).alias("last_date"))
+    docs = docs.where(F.col("code").isNotNull() & F.col("last_date").isNotNull()) \
+               .dropDuplicates(["report_id"])
+    deadline = (F.col("last_date").cast(docs.schema["last_updated"].dataType)
+                + F.expr(f"INTERVAL {health.LATE_AFTER_DAYS} DAYS"))
+    late = F.coalesce(F.col("last_updated") > deadline, F.lit(False)).cast("int")
+    out = (docs.groupBy("code", F.trunc("last_date", "month").alias("month_start"))
+               .agg(F.count(F.lit(1)).alias("n_documents"), F.sum(late).cast("bigint").alias("n_late")))
+    return out.withColumn("late_pct", share_pct("n_late", "n_documents"))

@@ -97,3 +97,14 @@ d AS (SELECT cur.code, CAST(date_trunc('month', cur.obs_date) AS DATE) AS month_
 SELECT code, month_start, count(*) AS n_unit_days, CAST(sum(revised) AS BIGINT) AS n_revised,
        CASE WHEN count(*) = 0 THEN NULL ELSE sum(revised) / count(*) * 100 END AS revised_pct
 FROM d GROUP BY 1, 2"""
+
+LATE_DOCUMENTS_BY_CODE = """WITH d AS (
+  SELECT DISTINCT report_id, upper(trim(province)) AS code, last_updated,
+         list_max(list_transform(data, lambda x: x.date)) AS last_date
+  FROM health_reports WHERE trim(province) <> ''),
+f AS (SELECT code, CAST(date_trunc('month', last_date) AS DATE) AS month_start,
+             CASE WHEN last_updated > CAST(last_date AS TIMESTAMP) + INTERVAL 30 DAY THEN 1 ELSE 0 END AS late
+      FROM d WHERE last_date IS NOT NULL)
+SELECT code, month_start, count(*) AS n_documents, CAST(sum(late) AS BIGINT) AS n_late,
+       sum(late) / count(*) * 100 AS late_pct
+FROM f GROUP BY 1, 2"""
