@@ -17,6 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from indicata.llm.batches import in_slices
+
 #: Shortest passage that counts, in words.
 LEAST_WORDS = 5
 #: Share of an item's words that must lie in such passages.
@@ -149,7 +151,7 @@ def _compare(docs: DataFrame, index: _Index, item_kind: str, least_coverage: flo
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
-        for batch in batches:
+        for batch in in_slices(batches):
             words, starts = word_hashes(batch.column(1))
             place, item = index.pairs(_windows(words, LEAST_WORDS))
             doc = np.searchsorted(starts, place, "right") - 1

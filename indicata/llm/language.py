@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indicata.llm.batches import in_slices
 
 VOCABULARY = "piece_bpe_32k.model"
 UNDETERMINED = "und"
@@ -64,6 +65,9 @@ def _running_hash(codes: np.ndarray) -> np.ndarray:
     return hashes
 
 
+_FOUND = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
+
+
 class PieceModel(NamedTuple):
     """``chances`` has a row per piece hash (ascending) and a column per language."""
 
@@ -181,7 +185,7 @@ def fit_languages(labelled: DataFrame, *, vocabulary: str | None = None,
     drawn = labelled.sampleBy("lang", {lang: min(1.0, documents / n) for lang, n in sizes.items()}, seed=7)
 
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             for lang in pc.unique(batch.column(0)):
                 texts = batch.column(1).filter(pc.equal(batch.column(0), lang))
                 _, word_of, word, run, runs = _letter_runs(texts)
@@ -227,21 +231,25 @@ def language_column(spark: SparkSession, model: PieceModel, text: Column) -> Col
     def predict(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lattice = _Lattice(shared.value)
         for texts in parts:
-            text, word_of, word, run, runs = _letter_runs(texts.fill_null(""))
-            kept = np.array([bool(r) for r in runs], bool)
-            logs = np.zeros((len(runs), len(languages) - 1))
-            if kept.any():
-                logs[kept] = _with_foreign_words(lattice.log_chances([_START + r for r in runs if r]))
-            words = word.max(initial=-1) + 1
-            sums = np.zeros((len(texts), len(languages) - 1))
-            for k in range(sums.shape[1]):
-                sums[:, k] = np.bincount(text, np.bincount(word, logs[run, k], words)[word_of], len(texts))
-            letters = np.bincount(text, (np.bincount(word, kept[run], words) > 0)[word_of], len(texts)) > 0
-            best, score = np.full(len(texts), len(languages) - 1), np.zeros(len(texts))
-            if sums.shape[1]:
-                best[letters] = sums[letters].argmax(axis=1)
-                score[letters] = 1 / np.exp(sums[letters] - sums[letters].max(axis=1, keepdims=True)).sum(axis=1)
-            yield pa.StructArray.from_arrays([languages.take(pa.array(best)), pa.array(score)], ["lang_pred", "score"])
+            slices = in_slices([pa.RecordBatch.from_arrays([texts], ["text"])], text=0)
+            yield pa.concat_arrays([judge(lattice, part.column(0)) for part in slices] or [pa.array([], _FOUND)])
+
+    def judge(lattice: _Lattice, texts: pa.Array) -> pa.Array:
+        text, word_of, word, run, runs = _letter_runs(texts.fill_null(""))
+        kept = np.array([bool(r) for r in runs], bool)
+        logs = np.zeros((len(runs), len(languages) - 1))
+        if kept.any() and logs.shape[1]:
+            logs[kept] = _with_foreign_words(lattice.log_chances([_START + r for r in runs if r]))
+        words = word.max(initial=-1) + 1
+        sums = np.zeros((len(texts), len(languages) - 1))
+        for k in range(sums.shape[1]):
+            sums[:, k] = np.bincount(text, np.bincount(word, logs[run, k], words)[word_of], len(texts))
+        letters = np.bincount(text, (np.bincount(word, kept[run], words) > 0)[word_of], len(texts)) > 0
+        best, score = np.full(len(texts), len(languages) - 1), np.zeros(len(texts))
+        if sums.shape[1]:
+            best[letters] = sums[letters].argmax(axis=1)
+            score[letters] = 1 / np.exp(sums[letters] - sums[letters].max(axis=1, keepdims=True)).sum(axis=1)
+        return pa.StructArray.from_arrays([languages.take(pa.array(best)), pa.array(score)], fields=list(_FOUND))
 
     return predict(text.cast("string"))
 

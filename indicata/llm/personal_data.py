@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from indicata.llm.batches import in_slices
 from indicata.llm.spans import SPANS, in_order
 
 KINDS = ("email", "ip", "card", "phone", "iban", "national_phone", "social_security")
@@ -113,7 +114,7 @@ def find_personal_data(docs: DataFrame, least_score: float = LEAST_SCORE) -> Dat
     """
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = [[dict(zip(("kind", "start", "end", "base", "score"), span))
                      for span in personal_spans(text or "", least_score)] for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, _ROWS)], ["doc_id", "spans"])

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from indicata.llm.batches import in_slices
 from indicata.llm.durable import durable
 
 _QUOTE = re.compile(r"[ \t]{0,3}((?:>[ \t]?)+)")
@@ -70,7 +71,7 @@ def _parsed(messages: DataFrame) -> DataFrame:
     quote = pa.struct([("level", pa.int32()), ("passage", pa.int64())])
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, text=3):
             found = [parse_message(text or "") for text in batch.column(3).to_pylist()]
             columns = [pa.array([p.own for p in found], pa.string()),
                        pa.array([p.passages for p in found], pa.list_(pa.int64())),

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from indicata.llm.batches import in_slices
 from indicata.llm.durable import durable
 from indicata.llm.spans import SPANS, in_order
 
@@ -124,7 +125,7 @@ def find_secrets(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES)
     """
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = [[dict(zip(("kind", "start", "end", "base", "score"), span))
                      for span in proposed_secrets(text or "")] for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, _ROWS)], ["doc_id", "spans"])

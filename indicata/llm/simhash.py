@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from indicata.llm.batches import in_slices
 from indicata.llm.components import connected_components
 from indicata.llm.durable import durable
 
@@ -50,7 +51,7 @@ def simhash(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` (doc_id, text) -> (doc_id, fingerprint long), one row per row."""
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             prints = [fingerprint(text, shingle_words) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())],
                                              ["doc_id", "fingerprint"])

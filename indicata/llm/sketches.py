@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from indicata.llm.batches import in_slices
+
 #: Characters in a shingle.  Each character closes one; before the text there is nothing,
 #: so even a short text has as many shingles as characters.
 SHINGLE = 12
@@ -125,7 +127,7 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
     texts have an empty sketch; other columns are ignored."""
 
     def sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sketches = sketch_texts([text or "" for text in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(to_bytes, sketches), pa.binary())],
                                              ["doc_id", "sketch"])
@@ -141,9 +143,9 @@ def merge_sketches(sketches: DataFrame, by: str, size: int = SKETCH_SIZE) -> Dat
     Each task keeps only the smallest hashes of a value before they are shuffled, so a
     value with a large share of all rows costs no more than another.
     """
-    places = F.sequence(F.lit(0), F.length("sketch") / _BYTES - 1)
+    places = F.sequence(F.lit(1), F.length("sketch"), F.lit(_BYTES))
     hashes = sketches.where(F.length("sketch") > 0).select(by, F.explode(F.transform(
-        places, lambda i: F.substring(F.col("sketch"), (i * _BYTES + 1).cast("int"), F.lit(_BYTES)))).alias("hash"))
+        places, lambda i: F.substring(F.col("sketch"), i, F.lit(_BYTES)))).alias("hash"))
     rank = F.dense_rank().over(Window.partitionBy(by).orderBy("hash"))
     smallest = hashes.withColumn("rank", rank).where(F.col("rank") <= size).select(by, "hash").distinct()
     return (smallest.groupBy(by).agg(F.array_sort(F.collect_list("hash")).alias("hashes"))
@@ -199,13 +201,11 @@ def compare_with_edits(docs: DataFrame, parts: int | None = None) -> DataFrame:
 
     def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                some = batch.slice(start, 256)
-                names, texts, guests = (c.to_pylist() for c in some.columns)
-                held += zip(names, texts, guests, sketch_texts(texts))
-                yield report(held)
-                held = held[-1:]
+        for batch in in_slices(batches, most_bytes=1 << 20):
+            names, texts, guests = (c.to_pylist() for c in batch.columns)
+            held += zip(names, texts, guests, sketch_texts(texts))
+            yield report(held)
+            held = held[-1:]
 
     def report(held: list[tuple]) -> pa.RecordBatch:
         pairs = [(a, b) for a, b in zip(held, held[1:]) if not a[2]]

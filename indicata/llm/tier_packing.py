@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from indicata.llm.batches import in_slices
 from indicata.llm.tokens import END_OF_TEXT, encoder, vocabulary_path
 
 #: Window lengths, longest first.
@@ -23,7 +24,7 @@ CONTEXTS = (1024, 512, 256, 128, 64, 32, 16)
 #: Documents are not cut into pieces shorter than this where another choice exists.
 LEAST_PIECE = 16
 #: Tokens gathered before windows are made; more gives a better fit and takes memory.
-BUFFER_TOKENS = 1 << 22
+BUFFER_TOKENS = 1 << 21
 #: Tokens in a training step.
 STEP_TOKENS = 1 << 16
 
@@ -149,7 +150,7 @@ def pack_in_tiers(docs: DataFrame, *, end_id: int = END_OF_TEXT, vocabulary: str
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], titles)
 
         types, titles = None, schema.replace(",", "").split()[::2]
-        for batch in batches:
+        for batch in in_slices(batches):
             types = types or [batch.schema.field(0).type, pa.int64(), pa.int64(), pa.binary(), pa.int64(),
                               pa.int64(), pa.int64(), pa.int32(), pa.int64()]
             texts = [text or "" for text in batch.column(1).to_pylist()]

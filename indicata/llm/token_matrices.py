@@ -13,12 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from indicata.llm.batches import in_slices
 from indicata.llm.tokens import END_OF_TEXT, encoder, vocabulary_path
 
 CONTEXT = 2048
 ROWS = 128
 #: Tokens gathered before they are packed; more gives a better fit and takes memory.
-BUFFER_TOKENS = 1 << 22
+BUFFER_TOKENS = 1 << 21
 
 MATRICES = ("rows int, context int, ids binary, position_ids binary, cumulative_lengths array<int>, "
             "doc_ids array<{id}>, doc_starts array<bigint>")
@@ -94,7 +95,7 @@ def token_matrices(docs: DataFrame, *, context: int = CONTEXT, rows: int = ROWS,
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, held, tokens, types = encoder(path).encode, [], 0, None
-        for batch in batches:
+        for batch in in_slices(batches):
             types = types or [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int32()),
                               pa.list_(batch.schema.field(0).type), pa.list_(pa.int64())]
             texts = [text or "" for text in batch.column(1).to_pylist()]
