@@ -9,7 +9,6 @@ all seeded; the split and folds hash each row's (unit_id, obs_date).
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from indicata.models import (
 from indicata.sinks.versioned import path_exists
 from indicata.operators import drop_incomplete
 from indicata.plans.health import outcome_training_table
-from indicata.session import work_dir
+from indicata.session import qualified, work_dir
 from indicata.sources import read_table
 
 # Features in model order, the label, and every column that must be present.
@@ -55,7 +54,7 @@ def with_folds(df: DataFrame) -> DataFrame:
 
 def model_path(spark: SparkSession, tables: str) -> str:
     """Where the model trained on ``tables`` is kept, under the shared work folder."""
-    tag = hashlib.sha1(os.path.abspath(tables).encode()).hexdigest()[:16]
+    tag = hashlib.sha1(qualified(spark, tables).encode()).hexdigest()[:16]
     return f"{work_dir(spark)}/outcome-model/{tag}"
 
 
@@ -130,12 +129,10 @@ def tune_outcome_model(spark: SparkSession, tables: str) -> DataFrame:
     """Mean cross-validated RMSE for every grid point; ``chosen`` marks the lowest
     (ties: smaller depth, then fewer iterations).
 
-    The search is the one ``train_outcome_model`` runs; its results are kept beside
-    the saved model and read from there (training first when none is saved for
-    these tables)."""
+    The search runs on the current training rows; the model it yields is saved for
+    ``score_whatif_rows``."""
     path = model_path(spark, tables)
-    if not (path_exists(spark, path) and path_exists(spark, search_path(path))):
-        train_model(spark, tables, path)
+    train_model(spark, tables, path)
     points = [(r.max_depth, r.max_iter, r.mean_cv_rmse)
               for r in spark.read.parquet(search_path(path)).collect()]
     best = min(points, key=lambda p: (p[2], p[0], p[1]))
@@ -157,10 +154,7 @@ def outcome_model(table: DataFrame, path: str, features=FEATURES, label: str = L
 
 def load_or_train(spark: SparkSession, tables: str) -> PipelineModel:
     path = model_path(spark, tables)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        return train_model(spark, tables, path)[0]
+    return PipelineModel.load(path) if path_exists(spark, path) else train_model(spark, tables, path)[0]
 
 
 def scoreable_whatif(whatif: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from indicata.operators import (
     count_by_key, explode_map_series, filter_date_range, filter_weekday, keep_latest,
     weekly_avg_by_key,
 )
+from indicata.operators.reshape import with_columns_once
 from indicata.sources import parse_payloads, read_table
 
 # Keys of a price-service response.
@@ -38,9 +39,10 @@ BARS_START = "2019-01-01"
 
 PAYLOAD_SCHEMA = StructType([
     StructField(META_KEY, MapType(StringType(), StringType())),
-    StructField(SERIES_KEY, MapType(StringType(), StructType(
-        [StructField(key, StringType()) for key, _, _ in PRICE_FIELDS]))),
+    StructField(SERIES_KEY, MapType(StringType(), StringType())),
 ])
+# A day's values, parsed on their own so that an unreadable day costs no other.
+DAY_SCHEMA = StructType([StructField(key, StringType()) for key, _, _ in PRICE_FIELDS])
 
 BAR_COLUMNS = ("ticker", "obs_date", "open", "high", "low", "close", "volume", "iso_weekday")
 
@@ -53,7 +55,9 @@ def with_payload(resp: DataFrame) -> DataFrame:
     """Parse each body once and flag usable responses (``valid``)."""
     p = parse_payloads(resp, "body", PAYLOAD_SCHEMA)
     meta, series = F.col(f"payload.`{META_KEY}`"), F.col(f"payload.`{SERIES_KEY}`")
-    valid = F.coalesce(F.map_contains_key(meta, SYMBOL_KEY) & series.isNotNull(), F.lit(False))
+    has_series = series.isNotNull() | F.array_contains(F.json_object_keys("body"), SERIES_KEY)
+    valid = F.coalesce(F.map_contains_key(meta, SYMBOL_KEY) & has_series, F.lit(False))
+    series = F.coalesce(series, F.create_map().cast("map<string,string>"))
     return p.withColumns({"meta": meta, "series": series, "valid": valid}).drop("payload")
 
 
@@ -81,19 +85,22 @@ def daily_bars(resp: DataFrame, start: str = BARS_START) -> DataFrame:
 
 def bars_from_parsed(parsed: DataFrame, start: str = BARS_START) -> DataFrame:
     """``daily_bars`` over responses already parsed by ``with_payload``."""
-    ok = parsed.where(F.col("valid"))
-    days = explode_map_series(ok.withColumn("ticker", ticker_of()), "series",
-                              keep=["ticker", "response_id", "fetched_at"],
-                              key_name="day", value_name="fields")
-    typed = days.select("ticker", "response_id", "fetched_at",
-                        parse_iso_date("day").alias("obs_date"),
-                        *typed_fields("fields", PRICE_FIELDS))
-    typed = filter_date_range(typed, "obs_date", start)
-    latest = keep_latest(typed, ["ticker", "obs_date"],
+    latest = keep_latest(bar_versions(parsed, start), ["ticker", "obs_date"],
                          [F.col("fetched_at").desc(), F.col("response_id").desc()])
     return latest.select(*BAR_COLUMNS[:-1], iso_weekday("obs_date").alias("iso_weekday"))
 
 
+def bar_versions(parsed: DataFrame, start: str = BARS_START) -> DataFrame:
+    """Every typed bar of the usable responses from ``start`` on, all versions of a day.
+    Unreadable values are null; a day without any readable value still counts."""
+    days = explode_map_series(parsed.where(F.col("valid")).withColumn("ticker", ticker_of()), "series",
+                              keep=["ticker", "response_id", "fetched_at"],
+                              key_name="day", value_name="fields")
+    days = filter_date_range(days.withColumn("obs_date", parse_iso_date("day")), "obs_date", start)
+    days = with_columns_once(days, {"bar": F.from_json("fields", DAY_SCHEMA)})
+    return days.select("ticker", "response_id", "fetched_at", "obs_date", *typed_fields("bar", PRICE_FIELDS))
+
+
 def bars(spark: SparkSession, tables: str) -> DataFrame:
     return daily_bars(responses(spark, tables))
 

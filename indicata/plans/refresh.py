@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from indicata.plans import jobs
-from indicata.session import work_dir
+from indicata.session import qualified, work_dir
 
 
 def _root(spark: SparkSession, name: str, tables: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(tables).encode()).hexdigest()[:16]
+    tag = hashlib.sha1(qualified(spark, tables).encode()).hexdigest()[:16]
     return f"{work_dir(spark)}/{name}/{tag}"
 
 

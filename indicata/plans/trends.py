@@ -48,12 +48,12 @@ def rolling_weekly_cases_by_province(spark: SparkSession, tables: str) -> DataFr
 
 
 def close_return_vs_cases(spark: SparkSession, tables: str) -> DataFrame:
-    """Each ticker's weekly mean close, the previous week's (the ticker's nearest
-    earlier week with bars) and the return in percent, beside national weekly new
+    """Each ticker's weekly mean close, the previous week's (NULL when the ticker has
+    no bars in it) and the return in percent, beside national weekly new
     cases (padding weeks included; weeks on one side only are dropped)."""
     close = prices.weekly_mean_close(spark, tables)
-    w = Window.partitionBy("ticker").orderBy("week_start")
-    with_prev = close.withColumn("prev_avg_close", F.lag("avg_close").over(w))
+    w = Window.partitionBy("ticker").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    with_prev = close.withColumn("prev_avg_close", F.first("avg_close").over(w))
     ret = (F.try_divide(F.col("avg_close"), F.col("prev_avg_close")) - F.lit(1.0)) * F.lit(100)
     nat = health.national_weekly_cases(spark, tables).select("week_start", "cases_per_week")
     return join_on_week(with_prev, nat).select(
@@ -72,14 +72,13 @@ def weekly_test_positivity_by_province(spark: SparkSession, tables: str) -> Data
 
 def sector_output_growth(spark: SparkSession, tables: str) -> DataFrame:
     """Per sector label and month: the mean output of the label's lines, the previous
-    month's (the label's nearest earlier month with a value) and the growth in
-    percent.  The window runs over one row per label and month."""
+    month's (NULL when the label has no value in it) and the growth in percent.  The window runs over one row per label and month."""
     cells = reports.sector_cells(reports.sector_lines_table(spark, tables))
     monthly = (cells.groupBy(F.col("first_field").alias("label"), "month_start")
                     .agg(F.avg("value").alias("output"))
                     .where(F.col("output").isNotNull()))
-    w = Window.partitionBy("label").orderBy("month_start")
-    prev = F.lag("output").over(w)
+    month = F.year("month_start") * 12 + F.month("month_start")
+    prev = F.first("output").over(Window.partitionBy("label").orderBy(month).rangeBetween(-1, -1))
     out = monthly.withColumn("prev_output", prev)
     growth = (F.try_divide(F.col("output"), F.col("prev_output")) - F.lit(1.0)) * F.lit(100)
     return out.select("label", "month_start", "output", "prev_output", growth.alias("growth_pct"))

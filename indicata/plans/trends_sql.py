@@ -19,7 +19,8 @@ FROM p WINDOW w AS (PARTITION BY code ORDER BY week_start
 
 CLOSE_RETURN_VS_CASES = f"""WITH c AS ({P.WEEKLY_MEAN_CLOSE}), n AS ({H.NATIONAL_WEEKLY_CASES}),
 r AS (SELECT ticker, week_start, avg_close,
-             lag(avg_close) OVER (PARTITION BY ticker ORDER BY week_start) AS prev_avg_close FROM c)
+             first(avg_close) OVER (PARTITION BY ticker ORDER BY week_start
+               RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 7 DAY PRECEDING) AS prev_avg_close FROM c)
 SELECT week_start, ticker, avg_close, prev_avg_close,
        CASE WHEN prev_avg_close = 0 THEN NULL ELSE (avg_close / prev_avg_close - 1.0) * 100 END
          AS return_pct,
@@ -36,7 +37,8 @@ SECTOR_OUTPUT_GROWTH = f"""WITH {R.SECTOR_CELLS_CTE},
 m AS (SELECT first_field AS label, month_start, avg(value) AS output FROM c GROUP BY 1, 2
       HAVING avg(value) IS NOT NULL),
 g AS (SELECT label, month_start, output,
-             lag(output) OVER (PARTITION BY label ORDER BY month_start) AS prev_output FROM m)
+             first(output) OVER (PARTITION BY label ORDER BY month_start
+               RANGE BETWEEN INTERVAL 1 MONTH PRECEDING AND INTERVAL 1 MONTH PRECEDING) AS prev_output FROM m)
 SELECT label, month_start, output, prev_output,
        CASE WHEN prev_output = 0 THEN NULL ELSE (output / prev_output - 1.0) * 100 END AS growth_pct
 FROM g"""

@@ -51,6 +51,13 @@ def work_dir(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, the same from any working directory and machine."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(conf).makeQualified(folder).toString()
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``DataFrame.checkpoint`` at the shared work folder when unset."""
     sc = spark.sparkContext

@@ -38,4 +38,22 @@ def test_bodies_are_parsed_once(spark, tiny):
     from indicata.plans import prices
 
     plan = prices.land_daily_bars(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json") == 2  # each body, then each of its days
+
+
+def test_one_unreadable_day_costs_no_other(spark):
+    import datetime as dt
+
+    from indicata.plans import prices
+
+    # Made-up responses.
+    meta = '"Meta Data": {"2. Symbol": "AB.TRT"}'
+    day = '{"1. open": "1", "2. high": "2", "3. low": "0.5", "4. close": "1.5", "5. volume": "7"}'
+    bodies = [f'{{{meta}, "Time Series (Daily)": {{"2021-01-04": {day}, "2021-01-05": "n/a"}}}}',
+              f'{{{meta}}}', "<html>", f'{{{meta}, "Time Series (Daily)": "n/a"}}']
+    rows = [(i, "AB", dt.datetime(2021, 2, 1), 200, body) for i, body in enumerate(bodies)]
+    responses = spark.createDataFrame(rows, "response_id long, symbol string, fetched_at timestamp, http_status int, body string")
+    bars = {r.obs_date.day: (r.ticker, r.close, r.volume) for r in prices.daily_bars(responses).collect()}
+    assert bars == {4: ("AB", 1.5, 7), 5: ("AB", None, None)}
+    bad = {r.response_id: r.reason for r in prices.quarantined_responses(responses).collect()}
+    assert bad == {1: "missing_keys", 2: "not_json"}

@@ -8,6 +8,7 @@ import shutil
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from indicata.streaming.upsert import read_merged
 from indicata.plans import health, prices
 from indicata.streaming import jobs as S
 from indicata.streaming.sources import stream_table
@@ -52,9 +53,9 @@ def test_panel_and_weekly_stream_with_restart(spark, odd, tmp_path):
     src = stream_table(spark, str(tables), "health_reports", max_files_per_trigger=1)
     S.run_panel_stream(spark, src, f"{root}/panel", f"{root}/ck", weekly=f"{root}/weekly",
                        available_now=True).awaitTermination()
-    panel = spark.read.parquet(f"{root}/panel").select(*health.PANEL_COLUMNS)
+    panel = read_merged(spark, f"{root}/panel").select(*health.PANEL_COLUMNS)
     assert same(panel, health.current_daily_panel(spark, odd))
-    weekly = spark.read.parquet(f"{root}/weekly").select("code", "week_start", "cases_per_week")
+    weekly = read_merged(spark, f"{root}/weekly").select("code", "week_start", "cases_per_week")
     assert same(weekly, health.weekly_cases_by_province(spark, odd))
 
 
@@ -72,7 +73,7 @@ def test_bars_and_quarantine_streams(spark, odd, tmp_path):
         src = stream_table(spark, str(tables), "price_responses", max_files_per_trigger=1)
         S.run_invalid_responses_stream(spark, src, f"{root}/inv", f"{root}/ck2",
                                        available_now=True).awaitTermination()
-    bars = spark.read.parquet(f"{root}/bars").select(*prices.BAR_COLUMNS)
+    bars = read_merged(spark, f"{root}/bars").select(*prices.BAR_COLUMNS)
     assert same(bars, prices.land_daily_bars(spark, odd))
     inv = spark.read.parquet(f"{root}/inv")
     assert same(inv, prices.invalid_price_responses(spark, odd))
@@ -127,3 +128,57 @@ def test_watermark_drops_documents_for_closed_weeks(spark, tmp_path):
     assert got[dt.date(2024, 1, 5)] == 10          # the late January record was dropped
     assert got[dt.date(2024, 3, 1)] == 28          # March was open: 20 + 7 + 1
     assert dt.date(2024, 4, 5) not in got          # the last week is still open
+
+
+def test_merging_no_rows_first_and_a_stop_before_the_switch(spark, tmp_path, monkeypatch):
+    import datetime as dt
+
+    import pytest
+
+    from indicata.streaming import upsert
+
+    path, order = str(tmp_path / "t"), [F.col("v").desc()]
+    row = spark.createDataFrame([(1, 1, dt.date(2024, 1, 1))], "k int, v int, m date")
+    upsert.merge_into(row.limit(0), path, ["k"], order, "m")
+    assert read_merged(spark, path).count() == 0
+    upsert.merge_into(row, path, ["k"], order, "m")
+    with monkeypatch.context() as stop:
+        stop.setattr(upsert, "commit_version", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            upsert.merge_into(row.withColumn("v", F.lit(2)), path, ["k"], order, "m")
+    assert [r.v for r in read_merged(spark, path).collect()] == [1]
+    upsert.merge_into(row.withColumn("v", F.lit(2)), path, ["k"], order, "m")
+    assert [r.v for r in read_merged(spark, path).collect()] == [2]
+
+
+def test_a_week_that_loses_all_its_rows_is_gone(spark, tmp_path):
+    import datetime as dt
+
+    from indicata.plans.health import RECORD_FIELDS, REPORT_SCHEMA
+
+    def doc(report_id, code):  # made-up report of one unit and day
+        rec = (dt.date(2024, 1, 5),) + tuple(10 if f == "change_cases" else None for f in RECORD_FIELDS)
+        return spark.createDataFrame([(report_id, 1, code, dt.datetime(2024, 2, report_id), [rec])], REPORT_SCHEMA)
+
+    panel, weekly = str(tmp_path / "panel"), str(tmp_path / "weekly")
+    for report_id, code, weeks in ((1, "aa", 1), (2, " ", 0)):
+        S.refresh_weekly(spark, S.upsert_panel(doc(report_id, code), panel), panel, weekly)
+        assert read_merged(spark, weekly).count() == weeks
+
+
+def test_watermarked_totals_do_not_depend_on_the_order_of_versions(spark, tmp_path):
+    import datetime as dt
+
+    from indicata.plans.health import RECORD_FIELDS, REPORT_SCHEMA
+
+    def doc(report_id, day, cases):  # made-up versions of one unit's days
+        rec = (day,) + tuple(cases if f == "change_cases" else None for f in RECORD_FIELDS)
+        return (report_id, 1, "aa", dt.datetime(2024, 6, report_id), [rec])
+
+    rows = [doc(1, dt.date(2024, 1, 5), 10), doc(2, dt.date(2024, 1, 5), 7), doc(3, dt.date(2024, 3, 1), 1)]
+    for name, order in (("a", rows), ("b", rows[::-1])):
+        spark.createDataFrame(order, REPORT_SCHEMA).coalesce(1).write.parquet(str(tmp_path / name / "in"))
+        src = spark.readStream.schema(REPORT_SCHEMA).parquet(str(tmp_path / name / "in"))
+        S.run_watermarked_weekly_stream(spark, src, str(tmp_path / name / "w"), str(tmp_path / name / "ck"),
+                                        available_now=True).awaitTermination()
+        assert [r.cases_per_week for r in spark.read.parquet(str(tmp_path / name / "w")).collect()] == [7]
