@@ -126,18 +126,21 @@ def link_quotations(messages: DataFrame) -> DataFrame:
                                F.col("role").cast("string").alias("role"), F.col("text").cast("string").alias("text"))
     parsed = durable(_parsed(messages.where("message_id is not null").dropDuplicates(["message_id"])))
     replies = _replies(parsed.where("sent is not null"))
-    nodes = durable(parsed.select("message_id").join(replies, "message_id", "left")
-                    .select("message_id", "reply_to", F.coalesce("reply_to", "message_id").alias("top"),
-                            F.col("reply_to").isNotNull().cast("int").alias("depth")))
-    waiting = nodes.where("depth > 0").count()
-    while waiting:  # each round doubles the number of replies that are followed upwards
-        above = nodes.where("depth > 0").select(F.col("message_id").alias("top"), F.col("top").alias("next"),
-                                                F.col("depth").alias("more"))
-        nodes = durable(nodes.join(above, "top", "left")
-                        .select("message_id", "reply_to", F.coalesce("next", "top").alias("top"),
-                                (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                                F.col("next").isNotNull().alias("moved")))
-        waiting = nodes.where("moved").count()
-        nodes = nodes.drop("moved")
-    return (parsed.join(nodes, "message_id")
-            .select(F.col("top").alias("conversation_id"), "depth", "message_id", "reply_to", "sent", "role", "text"))
+    replies = durable(replies)
+    climbing, arrived = replies.select("message_id", F.col("reply_to").alias("top"), F.lit(1).alias("depth")), []
+    while not climbing.isEmpty():  # each round doubles the number of replies followed upwards
+        above = climbing
+        for part in arrived:
+            above = above.unionByName(part)
+        above = above.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
+        stepped = durable(climbing.join(above, "top", "left")
+                          .select("message_id", F.coalesce("next", "top").alias("top"), "next",
+                                  (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")))
+        arrived.append(stepped.where("next is null").drop("next"))
+        climbing = stepped.where("next is not null").drop("next")
+    nodes = climbing
+    for part in arrived:
+        nodes = nodes.unionByName(part)
+    return (parsed.join(nodes.join(replies, "message_id"), "message_id", "left")
+            .select(F.coalesce("top", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
+                    "message_id", "reply_to", "sent", "role", "text"))
