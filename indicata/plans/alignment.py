@@ -30,18 +30,6 @@ def weekly_vs_close(national: DataFrame, weekly_close: DataFrame, measure: str)
     return joined.select("week_start", "ticker", col, "avg_close")
 
 
-def indicator_vs_price(weekly: DataFrame, bars: DataFrame, measure: str) -> DataFrame:
-    """A national weekly indicator beside each ticker's weekly mean close, from daily
-    bars (``ticker, obs_date, close``)."""
-    return weekly_vs_close(weekly, prices.weekly_close(bars), measure)
-
-
-def monthly_macro_panel(weekly: DataFrame, macro: DataFrame, measure: str) -> DataFrame:
-    """A national weekly indicator summed into months (whole weeks in the month they
-    start) beside a month-sized macro table keyed by ``month_start``."""
-    return monthly_vs_macro(weekly, macro, measure)
-
-
 def weekly_cases_vs_close(spark: SparkSession, tables: str) -> DataFrame:
     """National weekly new cases beside each ticker's weekly mean close."""
     return weekly_vs_close(health.national_weekly_cases(spark, tables),

@@ -40,3 +40,11 @@ r AS ({R.JOBLESS_RATE_TABLE}),
 pm AS (SELECT code, CAST(date_trunc('month', week_start) AS DATE) AS month_start,
               CAST(sum(cases_per_week) AS BIGINT) AS monthly_cases FROM p GROUP BY 1, 2)
 SELECT code, pm.month_start, monthly_cases, rate FROM pm JOIN r ON pm.code = r.region AND pm.month_start = r.month_start"""
+
+# The same from the latest response of each listed symbol alone.
+REFRESHED_CASES_VS_CLOSE = f"""WITH latest AS (
+  SELECT * FROM price_responses p
+  WHERE upper(trim(symbol)) IN (SELECT upper(trim(symbol)) FROM watchlist)
+  QUALIFY row_number() OVER (PARTITION BY upper(trim(symbol)) ORDER BY fetched_at DESC, response_id DESC) = 1),
+n AS ({H.NATIONAL_WEEKLY_CASES}), c AS ({P.WEEKLY_MEAN_CLOSE.replace('FROM price_responses', 'FROM latest')})
+SELECT week_start, ticker, cases_per_week, avg_close FROM n JOIN c USING (week_start)"""

@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 
 from indicata.functions import month_start, normalize_code, share_pct, week_start
 from indicata.operators import (
-    explode_records, keep_latest, monthly_from_weekly, pad_weeks_before, weekly_sum_by_key,
+    explode_records, keep_latest, pad_weeks_before, project_fields, weekly_sum_by_key,
 )
 from indicata.sources import read_json, read_table
 
@@ -117,37 +117,23 @@ def national_weekly(records: DataFrame, measures: Sequence[str]) -> DataFrame:
     return weekly_sum_by_key(records, [], "obs_date", _per_week(measures))
 
 
-def padded_national_weekly(records: DataFrame, measure: str) -> DataFrame:
-    """The national weekly series of one measure, preceded by zero weeks (see
+def padded_national_weekly(records: DataFrame, *measures: str) -> DataFrame:
+    """The national weekly series of the measures, preceded by zero weeks (see
     ``PAD_START``), with ``is_padding`` marking the zero rows."""
-    col = f"{measure}_per_week"
-    observed = national_weekly(records, [measure])
-    return pad_weeks_before(observed, PAD_START, week_start(F.lit(PAD_LAST_DAY).cast("date")),
-                            {col: F.lit(0).cast("bigint")})
-
-
-def weekly_indicators(docs: DataFrame, measures: Sequence[str] = ("cases", "vaccinations"),
-                      pad_start: str = PAD_START,
-                      pad_last_day: str = PAD_LAST_DAY) -> tuple[DataFrame, DataFrame]:
-    """Weekly flows per province code and nationally from report documents.
-
-    Returns ``(per_code, national)``: the per-code weekly sums of each measure, and
-    the national weekly sums preceded by zero weeks from ``pad_start`` to the week
-    of ``pad_last_day`` (``is_padding`` marks them)."""
-    records = current_records(docs, [f"change_{m}" for m in measures])
-    per_code = weekly_by_province(records, measures)
-    national = pad_weeks_before(national_weekly(records, measures), pad_start,
-                                week_start(F.lit(pad_last_day).cast("date")),
-                                {f"{m}_per_week": F.lit(0).cast("bigint") for m in measures})
-    return per_code, national
+    return pad_weeks_before(national_weekly(records, measures), PAD_START,
+                            week_start(F.lit(PAD_LAST_DAY).cast("date")), list(_per_week(measures)))
 
 
 def training_table(docs: DataFrame, levels: dict[str, str] | None = None) -> DataFrame:
     """Date and cumulative levels per unit and day (as doubles), from documents."""
     levels = levels or TRAINING_LEVELS
-    recs = current_records(docs, list(levels.values()))
-    return recs.select("unit_id", "obs_date",
-                       *[F.col(src).cast("double").alias(name) for name, src in levels.items()])
+    return training_columns(current_records(docs, list(levels.values())), levels)
+
+
+def training_columns(records: DataFrame, levels: dict[str, str] | None = None) -> DataFrame:
+    """``training_table`` from records that are already resolved."""
+    named = {name: F.col(src).cast("double") for name, src in (levels or TRAINING_LEVELS).items()}
+    return project_fields(records, {"unit_id": "unit_id", "obs_date": "obs_date", **named})
 
 
 def _records(spark, tables, fields, cluster_by_unit=False):
@@ -384,6 +370,33 @@ def province_weekly_share(spark: SparkSession, tables: str) -> DataFrame:
                       share_pct("cases_per_week", "national_cases").alias("share_pct"))
 
 
+def weekly_cases_as_known(spark: SparkSession, tables: str) -> DataFrame:
+    """National weekly new cases as they were known at the start of each month
+    (``as_of``), from the month after the first publication to that after the last.
+
+    Each version of a unit's day is current from the first month start after its
+    publication to that of the next version.  The versions are summed per week and
+    such span first, so only those few sums are repeated for every month they cover."""
+    docs = reports(spark, tables)
+    known = F.add_months(F.trunc("last_updated", "month"), 1)
+    order = (Window.partitionBy("unit_id", "obs_date")
+             .orderBy(F.col("last_updated").asc_nulls_first(), F.col("report_id")))
+    # Documents without a publication time have always been known.
+    versions = report_elements(docs, ["change_cases"]).withColumn(
+        "since", F.coalesce(known, F.lit("0001-01-01").cast("date")))
+    spans = (versions.withColumn("until", F.coalesce(F.lead("since").over(order),
+                                                     F.lit("9999-01-01").cast("date")))
+             .where("since < until").groupBy(week_start("obs_date").alias("week_start"), "since", "until")
+             .agg(F.sum("change_cases").alias("cases")))
+    months = docs.agg(F.struct(F.min(known).alias("first"), F.max(known).alias("last"))).scalar()
+    spans = spans.withColumn("months", months)
+    first = F.greatest("since", "months.first")
+    last = F.least(F.add_months("until", -1), F.col("months.last"))
+    as_of = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+    return (spans.select(F.explode(as_of).alias("as_of"), "week_start", "cases")
+            .groupBy("as_of", "week_start").agg(F.sum("cases").alias("cases_per_week")))
+
+
 TOP_WEEKS = 10
 
 
@@ -431,11 +444,6 @@ def repeated_report_rows(spark: SparkSession, tables: str) -> DataFrame:
             .where(F.col("n_copies") > 1))
 
 
-def monthly_national(series: DataFrame, measure: str, out: str) -> DataFrame:
-    """Whole weeks of a national weekly series summed into the month they start in."""
-    return monthly_from_weekly(series, {out: f"{measure}_per_week"})
-
-
 def monthly_cases_from_weeks(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly national new cases from whole Friday weeks, padding weeks included."""
     weekly = national_weekly_cases(spark, tables)

@@ -169,3 +169,21 @@ MONTHLY_CASES_FROM_WEEKS = f"""WITH w AS ({NATIONAL_WEEKLY_CASES})
 SELECT CAST(date_trunc('month', week_start) AS DATE) AS month_start,
        CAST(sum(cases_per_week) AS BIGINT) AS monthly_cases, count(*) AS n_weeks
 FROM w GROUP BY 1"""
+
+WEEKLY_CASES_AS_KNOWN = f"""WITH m AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(last_updated)) + INTERVAL 1 MONTH,
+                                     date_trunc('month', max(last_updated)) + INTERVAL 1 MONTH,
+                                     INTERVAL 1 MONTH)) AS DATE) AS as_of FROM health_reports),
+e AS (SELECT report_id, unit_id, last_updated, unnest(data, recursive := true) FROM health_reports),
+k AS (SELECT as_of, date, change_cases FROM m JOIN e ON last_updated IS NULL OR last_updated < as_of
+      WHERE date IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY as_of, unit_id, date
+                                 ORDER BY last_updated DESC NULLS LAST, report_id DESC) = 1)
+SELECT as_of, {_ws('date')} AS week_start, CAST(sum(change_cases) AS BIGINT) AS cases_per_week
+FROM k GROUP BY ALL"""
+
+PROVINCE_WEEKLY_EXPORTS = f"""WITH c AS ({WEEKLY_CASES_BY_PROVINCE}), v AS ({WEEKLY_VACCINATIONS_BY_PROVINCE})
+SELECT code, 'cases' AS measure, week_start, region_name || ' Cases/Week' AS label, cases_per_week AS value
+FROM c JOIN region_names USING (code)
+UNION ALL SELECT code, 'vaccinations', week_start, region_name || ' Vaccines/Week', vaccinations_per_week
+FROM v JOIN region_names USING (code)"""

@@ -8,7 +8,9 @@ all seeded; the split and folds hash each row's (unit_id, obs_date).
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,7 @@ from indicata.sinks.versioned import path_exists
 from indicata.operators import drop_incomplete
 from indicata.plans.health import outcome_training_table
 from indicata.session import qualified, work_dir
-from indicata.sources import read_table
+from indicata.sources import literal_table, read_table
 
 # Features in model order, the label, and every column that must be present.
 FEATURES = ("cases", "hospitalizations", "vaccinations", "tests", "criticals")
@@ -83,12 +85,47 @@ def scale_features_rows(spark: SparkSession, tables: str) -> DataFrame:
 def fit_outcome_gbt(spark: SparkSession, tables: str) -> DataFrame:
     """One fit with fixed settings on the train rows, scoring every training row."""
     rows = persist_sized(split_rows(spark, tables))
-    train = rows.where(F.col("split") == "train")
+    scored = _fit_once(rows.where(F.col("split") == "train"), rows)
+    return scored.select(*KEYS, "split", LABEL, "prediction")
+
+
+def _fit_once(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` scored by one fit with fixed settings, scaled and fitted on ``train``."""
     assembled = assemble_features(train, FEATURES)
     scaler = fit_scaler(assembled)
     model = fit_gbt(scaler.transform(assembled), "scaled", LABEL, seed=SEED, **SINGLE_FIT)
-    scored = model.transform(scaler.transform(assemble_features(rows, FEATURES)))
-    return scored.select(*KEYS, "split", LABEL, "prediction")
+    return model.transform(scaler.transform(assemble_features(rows, FEATURES)))
+
+
+#: Quarters that are fitted side by side: a fit is a chain of small jobs.
+BACKTESTS_AT_ONCE = 8
+
+
+def backtest_outcome_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether the model forecasts: for each quarter, a fit on earlier days only, and its
+    error on the quarter beside that of carrying each unit's last known deaths forward
+    (0 for a unit without any).
+
+    The loop runs over calendar quarters; one row of metrics comes back from each."""
+    rows = persist_sized(training_rows(spark, tables))
+    quarters = rows.select(F.trunc("obs_date", "quarter").alias("q")).distinct().orderBy("q").collect()
+    first = rows.agg(F.min("obs_date")).first()[0]
+    with ThreadPoolExecutor(BACKTESTS_AT_ONCE) as pool:
+        found = list(pool.map(lambda cutoff: _backtest(rows, cutoff), [r.q for r in quarters if r.q > first]))
+    return literal_table(spark, found, "cutoff date, n_fitted bigint, n_scored bigint, rmse double, naive_rmse double")
+
+
+def _backtest(rows: DataFrame, cutoff: dt.date) -> tuple:
+    fitted = rows.where(F.col("obs_date") < F.lit(cutoff))
+    quarter = rows.where(F.trunc("obs_date", "quarter") == F.lit(cutoff))
+    last = fitted.groupBy("unit_id").agg(F.max_by(LABEL, "obs_date").alias("carried"))
+    scored = _fit_once(fitted, quarter).join(last, "unit_id", "left")
+
+    def rmse(guess):
+        return F.sqrt(F.avg((guess - F.col(LABEL)) ** 2))
+
+    errors = scored.agg(F.count("*"), rmse(F.col("prediction")), rmse(F.coalesce("carried", F.lit(0.0)))).first()
+    return cutoff, fitted.count(), *errors
 
 
 def train_model(spark: SparkSession, tables: str, path: str | None = None) -> tuple[PipelineModel, DataFrame]:

@@ -12,13 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    IntegerType, LongType, MapType, StringType, StructField, StructType, TimestampNTZType,
+)
 
 from indicata.functions import (
     iso_weekday, normalize_code, parse_iso_date, strip_suffix, typed_fields, week_start,
 )
 from indicata.operators import (
-    count_by_key, explode_map_series, filter_date_range, filter_weekday, keep_latest,
+    count_by_key, explode_map_series, extract_metadata, filter_date_range, filter_weekday, keep_latest,
     weekly_avg_by_key,
 )
 from indicata.operators.reshape import with_columns_once
@@ -28,6 +30,8 @@ from indicata.sources import parse_payloads, read_table
 META_KEY = "Meta Data"
 SERIES_KEY = "Time Series (Daily)"
 SYMBOL_KEY = "2. Symbol"
+METADATA_KEYS = {"last_refreshed": "3. Last Refreshed", "output_size": "4. Output Size",
+                 "time_zone": "5. Time Zone"}
 # Per-day fields of the series: (response key, column, type).
 PRICE_FIELDS = (("1. open", "open", "double"), ("2. high", "high", "double"),
                 ("3. low", "low", "double"), ("4. close", "close", "double"),
@@ -44,6 +48,13 @@ PAYLOAD_SCHEMA = StructType([
 # A day's values, parsed on their own so that an unreadable day costs no other.
 DAY_SCHEMA = StructType([StructField(key, StringType()) for key, _, _ in PRICE_FIELDS])
 
+# A response as a service hands it out: the request and the raw text it gave.
+RESPONSE_SCHEMA = StructType([
+    StructField("response_id", LongType()), StructField("symbol", StringType()),
+    StructField("fetched_at", TimestampNTZType()), StructField("http_status", IntegerType()),
+    StructField("body", StringType()),
+])
+
 BAR_COLUMNS = ("ticker", "obs_date", "open", "high", "low", "close", "volume", "iso_weekday")
 
 
@@ -80,12 +91,12 @@ def daily_bars(resp: DataFrame, start: str = BARS_START) -> DataFrame:
     (then the largest ``response_id``) wins for a ticker and day.  Versions are
     resolved on the full (ticker, day) key, so a ticker with a long history
     spreads over many tasks."""
-    return bars_from_parsed(with_payload(resp), start)
+    return latest_bars(bar_versions(with_payload(resp), start))
 
 
-def bars_from_parsed(parsed: DataFrame, start: str = BARS_START) -> DataFrame:
-    """``daily_bars`` over responses already parsed by ``with_payload``."""
-    latest = keep_latest(bar_versions(parsed, start), ["ticker", "obs_date"],
+def latest_bars(versions: DataFrame) -> DataFrame:
+    """The latest fetched version of each ticker's day, with the ISO weekday."""
+    latest = keep_latest(versions, ["ticker", "obs_date"],
                          [F.col("fetched_at").desc(), F.col("response_id").desc()])
     return latest.select(*BAR_COLUMNS[:-1], iso_weekday("obs_date").alias("iso_weekday"))
 
@@ -133,12 +144,9 @@ def quarantine_from_parsed(parsed: DataFrame) -> DataFrame:
 def parse_price_payloads(spark: SparkSession, tables: str) -> DataFrame:
     """Each usable response typed, with its metadata lifted into columns."""
     ok = with_payload(responses(spark, tables)).where(F.col("valid"))
-    meta = F.col("meta")
-    return ok.select(
+    return extract_metadata(ok, "meta", METADATA_KEYS).select(
         "response_id", "symbol", "fetched_at", ticker_of().alias("ticker"),
-        parse_iso_date(F.try_element_at(meta, F.lit("3. Last Refreshed"))).alias("last_refreshed"),
-        F.try_element_at(meta, F.lit("4. Output Size")).alias("output_size"),
-        F.try_element_at(meta, F.lit("5. Time Zone")).alias("time_zone"),
+        parse_iso_date("last_refreshed").alias("last_refreshed"), "output_size", "time_zone",
         F.size("series").cast("int").alias("n_entries"))
 
 
@@ -211,6 +219,23 @@ def watchlist_fetch_coverage(spark: SparkSession, tables: str) -> DataFrame:
                       F.coalesce("n_valid", F.lit(0)).alias("n_valid"), "last_valid_fetch")
 
 
+def ticker_fetch_freshness(spark: SparkSession, tables: str) -> DataFrame:
+    """Per ticker, the calendar days from its last bar to its latest fetch, to spot
+    stale series.
+
+    Unusable responses count as fetches of the symbol they were asked for, so a series
+    whose fetches keep failing grows stale.  A response's last day is read off the keys
+    of its series; no bar is exploded and one aggregation serves both dates."""
+    parsed = with_payload(responses(spark, tables))
+    asked = strip_suffix(normalize_code("symbol"), EXCHANGE_SUFFIX)
+    last_day = F.array_max(F.transform(F.map_keys("series"), parse_iso_date))
+    has_bars = F.col("valid") & (last_day >= F.lit(BARS_START).cast("date"))
+    out = (parsed.select(F.when(F.col("valid"), ticker_of()).otherwise(asked).alias("ticker"),
+                         F.when(has_bars, last_day).alias("day"), "fetched_at")
+           .groupBy("ticker").agg(F.max("day").alias("last_bar"), F.max("fetched_at").alias("latest_fetch")))
+    return out.withColumn("days_behind", F.datediff(F.to_date("latest_fetch"), F.col("last_bar")))
+
+
 CLOSE_QUANTILES = (0.1, 0.5, 0.9)
 QUANTILE_ACCURACY = 10000
 DISTINCT_RSD = 0.01

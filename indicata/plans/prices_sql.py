@@ -84,3 +84,13 @@ SELECT s.symbol, count(r.response_id) AS n_responses,
        count(CASE WHEN r.reason IS NULL THEN 1 END) AS n_valid,
        max(CASE WHEN r.reason IS NULL THEN r.fetched_at END) AS last_valid_fetch
 FROM s LEFT JOIN r ON upper(trim(r.symbol)) = s.symbol GROUP BY 1"""
+
+TICKER_FETCH_FRESHNESS = f"""WITH {_BARS},
+f AS (SELECT CASE WHEN reason IS NULL
+                  THEN regexp_replace(json_extract_string(body, '$."Meta Data"."2. Symbol"'), '\\.TRT$', '')
+                  ELSE regexp_replace(upper(trim(symbol)), '\\.TRT$', '') END AS ticker, fetched_at FROM r),
+l AS (SELECT ticker, max(fetched_at) AS latest_fetch FROM f GROUP BY 1),
+d AS (SELECT ticker, max(obs_date) AS last_bar FROM bars GROUP BY 1)
+SELECT ticker, last_bar, latest_fetch,
+       CAST(date_diff('day', last_bar, CAST(latest_fetch AS DATE)) AS INTEGER) AS days_behind
+FROM l LEFT JOIN d USING (ticker)"""

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indicata.plans import jobs
+from indicata.plans import health, jobs
 from indicata.session import qualified, work_dir
 
 
@@ -33,3 +33,11 @@ def read_result_folders(spark: SparkSession, tables: str) -> DataFrame:
     if failed:
         raise RuntimeError(f"stage {failed[0][0]} failed: {failed[0][3]}")
     return jobs.result_summary(jobs.load_results(spark, out))
+
+
+def province_weekly_exports(spark: SparkSession, tables: str) -> DataFrame:
+    """Weekly new cases and vaccine doses of every named region, each exported as its own
+    labelled dataset, and all of them read back as one table."""
+    out = f"{_root(spark, 'province-exports', tables)}/run-{uuid.uuid4().hex[:12]}"
+    records = health.current_records(health.reports(spark, tables), ["change_cases", "change_vaccinations"])
+    return jobs.read_province_exports(spark, jobs.export_provinces(records, health.region_names(spark, tables), out))

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from indicata.functions import share_pct, week_start
-from indicata.operators import join_on_week, monthly_from_weekly
-from indicata.plans import health, prices, reports
+from indicata.functions import month_start, share_pct, week_start
+from indicata.operators import join_on_week, monthly_from_weekly, unpivot_periods
+from indicata.plans import alignment, health, prices, reports
 
 ROLLING_WEEKS = 4
 
@@ -208,3 +208,67 @@ def late_documents_by_code(spark: SparkSession, tables: str) -> DataFrame:
     out = (docs.groupBy("code", F.trunc("last_date", "month").alias("month_start"))
                .agg(F.count(F.lit(1)).alias("n_documents"), F.sum(late).cast("bigint").alias("n_late")))
     return out.withColumn("late_pct", share_pct("n_late", "n_documents"))
+
+
+def indicator_correlations(spark: SparkSession, tables: str) -> DataFrame:
+    """Pearson correlation of weekly new cases and vaccine doses with each ticker's
+    weekly mean close, and of monthly cases with total output and the jobless rate.
+
+    Levels are paired, padding weeks included.  The coefficient is NULL with fewer than
+    two pairs or when either side never changes."""
+    records = health.current_records(health.reports(spark, tables), ["change_cases", "change_vaccinations"])
+    national = health.padded_national_weekly(records, "cases", "vaccinations")
+    weekly = join_on_week(prices.weekly_mean_close(spark, tables), national).select(
+        F.lit("week").alias("period"), F.col("ticker").alias("series"), F.col("avg_close").alias("value"),
+        F.col("cases_per_week").alias("cases"), F.col("vaccinations_per_week").alias("vaccinations"))
+    weekly = unpivot_periods(weekly, ["period", "series", "value"], ["cases", "vaccinations"], "indicator", "level")
+    monthly = alignment.monthly_cases_vs_macro(spark, tables).select(
+        F.lit("month").alias("period"), F.lit("cases").alias("indicator"), F.col("monthly_cases").alias("level"),
+        F.col("total_output").cast("double").alias("total_output"), "jobless_rate")
+    monthly = unpivot_periods(monthly, ["period", "indicator", "level"], ["total_output", "jobless_rate"],
+                              "series", "value")
+    return _correlations(weekly.unionByName(monthly))
+
+
+def _correlations(pairs: DataFrame) -> DataFrame:
+    """Correlation of ``level`` and ``value`` per indicator, period and series."""
+    both = F.col("level").isNotNull() & F.col("value").isNotNull()
+    x, y = F.when(both, F.col("level").cast("double")), F.when(both, F.col("value"))
+    out = pairs.groupBy("indicator", "period", "series").agg(
+        F.count(x).alias("n_pairs"), F.covar_pop(x, y).alias("shared"),
+        (F.stddev_pop(x) * F.stddev_pop(y)).alias("spread"),
+        ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("varies"))
+    # Rounding may carry a perfect correlation just past 1.
+    within = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide("shared", "spread")))
+    return out.select("indicator", "period", "series", "n_pairs", F.when(F.col("varies"), within).alias("correlation"))
+
+
+BASELINE_YEAR = 2019
+VALUE_DECIMALS = 8
+
+
+def downturn_and_recovery(spark: SparkSession, tables: str) -> DataFrame:
+    """Every ticker's and sector's lowest month since 2020 against its 2019 mean, and the
+    first month from then on that reached that mean again (NULL when none has).
+
+    Monthly means are rounded to eight decimals before they are compared.  A series has
+    one value a month, so its list of months is bounded by the calendar."""
+    closes = prices.bars(spark, tables).select(F.lit("ticker").alias("kind"), F.col("ticker").alias("name"),
+                                               "obs_date", F.col("close").alias("value"))
+    cells = reports.sector_cells(reports.sector_lines_table(spark, tables)).select(
+        F.lit("sector").alias("kind"), F.col("label").alias("name"), F.col("month_start").alias("obs_date"),
+        F.col("value").cast("double").alias("value"))
+    monthly = (closes.unionByName(cells).groupBy("kind", "name", month_start("obs_date").alias("month"))
+               .agg(F.avg("value").alias("value")).where("value is not null"))
+    year = F.year("month")
+    later = F.when(year > BASELINE_YEAR, F.struct(F.round("value", VALUE_DECIMALS).alias("value"), "month"))
+    series = (monthly.groupBy("kind", "name")
+              .agg(F.round(F.avg(F.when(year == BASELINE_YEAR, F.col("value"))), VALUE_DECIMALS).alias("baseline"),
+                   F.min(later).alias("trough"), F.collect_list(later).alias("months"))
+              .where("baseline is not null and trough is not null"))
+    back = F.filter("months", lambda m: (m.month >= F.col("trough.month")) & (m.value >= F.col("baseline")))
+    return series.select(
+        "kind", "name", "baseline", F.col("trough.month").alias("trough_month"),
+        F.col("trough.value").alias("trough_value"),
+        share_pct(F.col("trough.value") - F.col("baseline"), "baseline").alias("change_pct"),
+        F.array_min(F.transform(back, lambda m: m.month)).alias("recovered_month"))

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the trend views."""
 
+from indicata.plans import alignment_sql as A
 from indicata.plans import health_sql as H
 from indicata.plans import prices_sql as P
 from indicata.plans import reports_sql as R
@@ -110,3 +111,29 @@ f AS (SELECT code, CAST(date_trunc('month', last_date) AS DATE) AS month_start,
 SELECT code, month_start, count(*) AS n_documents, CAST(sum(late) AS BIGINT) AS n_late,
        sum(late) / count(*) * 100 AS late_pct
 FROM f GROUP BY 1, 2"""
+
+
+INDICATOR_CORRELATIONS = f"""WITH c AS ({A.WEEKLY_CASES_VS_CLOSE}), v AS ({A.WEEKLY_VACCINATIONS_VS_CLOSE}),
+m AS ({A.MONTHLY_CASES_VS_MACRO}),
+p AS (SELECT 'cases' AS indicator, 'week' AS period, ticker AS series, cases_per_week AS x, avg_close AS y FROM c
+      UNION ALL SELECT 'vaccinations', 'week', ticker, vaccinations_per_week, avg_close FROM v
+      UNION ALL SELECT 'cases', 'month', 'total_output', monthly_cases, total_output FROM m
+      UNION ALL SELECT 'cases', 'month', 'jobless_rate', monthly_cases, jobless_rate FROM m)
+SELECT indicator, period, series, count(*) FILTER (x IS NOT NULL AND y IS NOT NULL) AS n_pairs,
+       CASE WHEN min(x) FILTER (y IS NOT NULL) < max(x) FILTER (y IS NOT NULL)
+             AND min(y) FILTER (x IS NOT NULL) < max(y) FILTER (x IS NOT NULL) THEN corr(x, y) END AS correlation
+FROM p GROUP BY ALL"""
+
+DOWNTURN_AND_RECOVERY = f"""WITH b AS ({P.LAND_DAILY_BARS}), s AS ({R.SECTOR_REPORT_CELLS}),
+m AS (SELECT 'ticker' AS kind, ticker AS name, CAST(date_trunc('month', obs_date) AS DATE) AS month,
+             avg(close) AS v FROM b GROUP BY ALL HAVING avg(close) IS NOT NULL
+      UNION ALL SELECT 'sector', label, month_start, avg(value) FROM s GROUP BY ALL HAVING avg(value) IS NOT NULL),
+base AS (SELECT kind, name, round(avg(v), 8) AS baseline FROM m WHERE year(month) = 2019 GROUP BY ALL),
+later AS (SELECT kind, name, month, round(v, 8) AS v FROM m WHERE year(month) >= 2020),
+t AS (SELECT kind, name, month AS trough_month, v AS trough_value FROM later
+      QUALIFY row_number() OVER (PARTITION BY kind, name ORDER BY v, month) = 1)
+SELECT kind, name, baseline, trough_month, trough_value,
+       CASE WHEN baseline <> 0 THEN (trough_value - baseline) / baseline * 100 END AS change_pct,
+       (SELECT min(month) FROM later l WHERE l.kind = t.kind AND l.name = t.name AND l.month >= t.trough_month
+          AND l.v >= base.baseline) AS recovered_month
+FROM base JOIN t USING (kind, name)"""

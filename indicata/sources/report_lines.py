@@ -25,9 +25,8 @@ def report_records(lines: DataFrame, n_fields: int, line: str = "line",
     return split.where(F.size(out) == n_fields)
 
 
-def read_report_csv(spark: SparkSession, path: str, n_fields: int,
-                    strip_cr: bool = True) -> DataFrame:
-    """Read a report file as text and keep the records with ``n_fields`` fields,
-    as an array column ``fields`` beside the raw ``line``."""
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
-    return report_records(lines, n_fields, strip_cr=strip_cr)
+def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A published report file as (``line_no``, ``line``), each line as it stands, with
+    its carriage return.  Line numbers ascend but leave gaps."""
+    return (spark.read.option("lineSep", "\n").text(path)
+            .select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")))

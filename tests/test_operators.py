@@ -81,13 +81,13 @@ def test_prepend_history_keeps_duplicates(spark):
 
 def test_pad_weeks_before_first_observed_week(spark):
     obs = spark.createDataFrame([(D(2016, 1, 22), 5), (D(2016, 2, 5), 1)], "week_start date, n bigint")
-    out = pad_weeks_before(obs, "2016-01-01", "2016-12-31", {"n": F.lit(0).cast("bigint")})
+    out = pad_weeks_before(obs, "2016-01-01", "2016-12-31", ["n"])
     rows = sorted((r.week_start, r.n, r.is_padding) for r in out.collect())
     assert rows == [(D(2016, 1, 1), 0, True), (D(2016, 1, 8), 0, True), (D(2016, 1, 15), 0, True),
                     (D(2016, 1, 22), 5, False), (D(2016, 2, 5), 1, False)]
-    capped = pad_weeks_before(obs, "2016-01-01", "2016-01-08", {"n": F.lit(0).cast("bigint")})
+    capped = pad_weeks_before(obs, "2016-01-01", "2016-01-08", ["n"])
     assert capped.where("is_padding").count() == 2
-    none = pad_weeks_before(obs.where("n < 0"), "2016-01-01", "2016-01-08", {"n": F.lit(0).cast("bigint")})
+    none = pad_weeks_before(obs.where("n < 0"), "2016-01-01", "2016-01-08", ["n"])
     assert none.count() == 0
 
 
