@@ -16,7 +16,7 @@ from indicata.llm.decontamination import find_benchmark_passages
 from indicata.llm.durable import durable
 from indicata.llm.language import UNDETERMINED, fit_languages, language_column
 from indicata.llm.personal_data import mask_personal_data
-from indicata.llm.simhash import near_duplicates
+from indicata.llm.simhash import fingerprint_column, near_duplicates
 from indicata.llm.tier_packing import pack_in_tiers
 from indicata.session import work_dir
 from indicata.sources.tables import read_table
@@ -43,16 +43,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates.
 
-    Of rows that repeat an id, one stays.  Documents without an id can't be told apart and
-    all stay.
+    Rows that share an id are told apart by their fingerprints, so a different text under
+    the same id stays.  Documents without an id all stay.
     """
-    groups = durable(near_duplicates(docs))
-    kept = _without(docs, groups.where("doc_id <> component_id"))
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
-        return kept
-    return (kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-            .unionByName(kept.where("doc_id is null")))
+    groups = durable(near_duplicates(docs)).where("doc_id is not null")
+    if groups.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return _without(docs, groups.where("doc_id <> component_id"))
+    first = groups.groupBy("component").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first")).select("first.*")
+    rows = docs.where("doc_id is not null").select(
+        "doc_id", fingerprint_column(F.col("text")).alias("fingerprint"), F.struct(*docs.columns).alias("doc"))
+    kept = rows.join(first, ["doc_id", "fingerprint"], "left_semi").dropDuplicates(["doc_id", "fingerprint"])
+    return kept.select("doc.*").unionByName(docs.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

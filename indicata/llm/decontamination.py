@@ -131,9 +131,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, *,
     Every task gets the benchmark's seeds and words, ``block_chars`` of text at a time; a
     larger benchmark is compared in several passes, so what is sent doesn't grow with it.
     Null and empty texts match nothing, nor do items of fewer words than the shortest
-    passage.  Repeated rows are compared each time; other columns are ignored.
+    passage.  Repeated documents are compared each time, repeated items once; other columns
+    are ignored.
     """
-    items = benchmark.select("item_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    items = benchmark.select("item_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).distinct()
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     blocks = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars))
     items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))

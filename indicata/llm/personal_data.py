@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indicata.llm.batches import in_slices
-from indicata.llm.spans import SPANS, in_order
+from indicata.llm.spans import SPANS, Taken, in_order
 
 KINDS = ("email", "ip", "card", "phone", "iban", "national_phone", "social_security")
 #: Score of a span by its pattern and check alone.
@@ -35,6 +35,7 @@ CONTEXT_WORDS = {
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.3
 LEAST_SCORE = 0.6
+SHORTEST_ACCOUNT = 15
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -71,6 +72,18 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             yield start, (done := match.end())
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers that pass their check.  Capitals after a number can look like a part
+    of it, so words are taken off the end until the rest passes."""
+    for match in _IBAN.finditer(text):
+        start, end = match.span()
+        while len(account := text[start:end].replace(" ", "")) >= SHORTEST_ACCOUNT:
+            if mod_97(account):
+                yield start, end
+                break
+            end = max(text.rfind(" ", start, end), start)
+
+
 def _proposed(text: str) -> Iterator[tuple[str, int, int, bool]]:
     """Spans that pass their check, with whether they are findings by themselves."""
     for start, end in _emails(text):
@@ -84,9 +97,8 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int, bool]]:
     for m in _PHONE.finditer(text):
         if 10 <= len(_NOT_DIGIT.sub("", m[0])) <= 15:
             yield "phone", *m.span(), True
-    for m in _IBAN.finditer(text):
-        if mod_97(m[0].replace(" ", "")):
-            yield "iban", *m.span(), False
+    for start, end in _accounts(text):
+        yield "iban", start, end, False
     for kind, pattern in (("national_phone", _NATIONAL), ("social_security", _SOCIAL)):
         for m in pattern.finditer(text):
             yield kind, *m.span(), False
@@ -94,13 +106,12 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int, bool]]:
 
 def personal_spans(text: str, least_score: float = LEAST_SCORE) -> list[tuple[str, int, int, bool, float]]:
     """(kind, start, end, base, score) of every finding, in order."""
-    found, taken = [], []
-    for kind, start, end, base in _proposed(text):
+    found, proposed = [], list(_proposed(text))
+    taken = Taken((start, end) for _, start, end, base in proposed if base)
+    for kind, start, end, base in proposed:
         near = text[max(0, start - CONTEXT_CHARS):start] + "\n" + text[end:end + CONTEXT_CHARS]
         score = min(1.0, PATTERN_SCORE[kind] + CONTEXT_BONUS * (_CONTEXT[kind].search(near) is not None))
-        if base:
-            taken.append((start, end))
-        elif score < least_score or any(start < b and a < end for a, b in taken):
+        if not base and (score < least_score or taken.meets(start, end)):
             continue
         found.append((kind, start, end, base, score))
     return in_order(found, KINDS)
@@ -149,9 +160,9 @@ def mask_personal_data(docs: DataFrame, least_score: float = LEAST_SCORE) -> Dat
     def mask(texts: pa.Array) -> pa.Array:
         return pa.array([without_personal_data(text, least_score) for text in texts.to_pylist()], pa.string())
 
-    masked = docs.select(*docs.columns, mask(F.col("text").cast("string")).alias("_masked"))
-    changed = F.col("_masked") != F.col("text")
-    columns = {"text": F.col("_masked")}
+    masked = mask(F.col("text").cast("string"))
+    columns = {"text": masked}
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(changed, F.length("_masked").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return masked.withColumns(columns).select(docs.columns)
+        length = F.length(masked).cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(masked != F.col("text"), length).otherwise(F.col("n_chars"))
+    return docs.withColumns(columns)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from indicata.llm.batches import in_slices
 from indicata.llm.durable import durable
-from indicata.llm.spans import SPANS, in_order
+from indicata.llm.spans import SPANS, Taken, in_order
 
 KINDS = ("assign", "access", "hex", "random")
 #: Expected share of ordinary strings among the random ones that are reported.
@@ -105,10 +105,10 @@ def proposed_secrets(text: str) -> list[tuple[str, int, int, bool, float]]:
     found = [("assign", *m.span(), True, 1.0) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
     found += [("access", *m.span(), True, 1.0) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span(), True, 1.0) for m in _HEX.finditer(text)]
-    base = [(start, end) for _, start, end, _, _ in found]
+    taken = Taken((start, end) for _, start, end, _, _ in found)
     for m in _UNBROKEN.finditer(text):
         encoding = encoding_of(m[0])
-        if encoding in (None, "decimal") or any(m.start() < b and a < m.end() for a, b in base):
+        if encoding in (None, "decimal") or taken.meets(*m.span()):
             continue
         if min(randomness(m[0], encoding)) * 3 > REJECT_RANDOM:
             found.append(("random", *m.span(), False, max(chance_of_writing(m[0], encoding), 1e-300)))

@@ -8,10 +8,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indicata.llm.batches import in_slices
 from indicata.llm.components import connected_components
 from indicata.llm.durable import durable
 
@@ -47,18 +46,20 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(set_in * 2 > len(hashes), bitorder="little").view("<i8")[0])
 
 
+def fingerprint_column(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """``fingerprint`` of a text column."""
+
+    @F.arrow_udf("long")
+    def hashed(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
+
+    return hashed(text.cast("string"))
+
+
 def simhash(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` (doc_id, text) -> (doc_id, fingerprint long), one row per row."""
 
-    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            prints = [fingerprint(text, shingle_words) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())],
-                                             ["doc_id", "fingerprint"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.select("doc_id", F.col("text").cast("string").alias("text"))
-            .mapInArrow(hashed, f"doc_id {kind}, fingerprint long"))
+    return docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint"))
 
 
 def tile_links(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,10 +137,12 @@ def fingerprint_links(prints: DataFrame, radius: int = MAX_DISTANCE,
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                     max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` (doc_id, text) -> (doc_id, fingerprint long, component_id), a row per row.
+    """``docs`` (doc_id, text) -> (doc_id, fingerprint long, component long, component_id), a
+    row per row.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits;
-    ``component_id`` is the smallest doc_id reachable over links.  Equal fingerprints are
+    ``component`` is the smallest fingerprint reachable over links and ``component_id`` the
+    smallest doc_id.  Equal fingerprints are
     compared once, whatever the number of copies.  Null and empty texts have fingerprint 0
     and are linked like any other; a null doc_id gets the component of its fingerprint;
     other columns are ignored.
@@ -150,5 +153,5 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     groups = (distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
               .withColumn("component", F.coalesce("component", "fingerprint")))
     smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return (hashed.join(groups.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint")
-            .select("doc_id", "fingerprint", "component_id"))
+    return (hashed.join(groups.join(smallest, "component").select("fingerprint", "component", "component_id"), "fingerprint")
+            .select("doc_id", "fingerprint", "component", "component_id"))

@@ -33,6 +33,15 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, documents, tmp_pat
         assert np.frombuffer(ids, "<u4")[:-1].tolist() == encode([own])[0].tolist()
 
 
+def test_different_texts_under_one_id_both_stay(documents):
+    rows = [(1, text(1, 200)), (5, text(1, 200)), (5, text(2, 200)), (5, text(2, 200)), (7, text(3, 200)), (None, text(3, 200))]
+    table = documents(rows).selectExpr("*", "doc_id AS fingerprint")
+    kept = corpus_pipeline.drop_near_duplicates(table.sparkSession, table, "")
+    assert kept.columns == table.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted(
+        [(1, text(1, 200)), (5, text(2, 200)), (7, text(3, 200)), (0, text(3, 200))])
+
+
 def test_every_stage_takes_an_empty_table(spark, documents, tmp_path):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     for _, stage in corpus_pipeline.STAGES:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from indicata.llm.personal_data import (find_personal_data, luhn, mask_personal_data, mod_97, personal_spans,
                                         without_personal_data)
 from indicata.llm.secret_scan import chance_of_writing, encoding_of, find_secrets, proposed_secrets, randomness
-from indicata.llm.spans import base_only, count_of, listed
+from indicata.llm.spans import Taken, base_only, count_of, listed
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -27,6 +27,12 @@ def test_fast_patterns_find_what_the_plain_ones_do(text):
         m.span() for m in ADDRESS.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
 
 
+@given(st.lists(st.tuples(st.integers(0, 20), st.integers(1, 9)), max_size=6), st.integers(0, 20), st.integers(1, 9))
+def test_taken_places_meet_what_overlaps(places, start, length):
+    places = [(a, a + n) for a, n in places]
+    assert Taken(places).meets(start, start + length) == any(start < b and a < start + length for a, b in places)
+
+
 def test_checksums():
     assert luhn("4111111111111111") and not luhn("4111111111111112")
     assert mod_97("GB82WEST12345698765432") and not mod_97("GB82WEST12345698765431")
@@ -38,6 +44,7 @@ def test_checksums():
     ("+1 (743) 555-3824", ["phone"]),
     ("+12 34", []),
     ("IBAN GB82 WEST 1234 5698 7654 32.", ["iban"]),
+    ("GB82 WEST 1234 5698 7654 32 ACME BANK", ["iban"]),
     ("call (743) 555-3824", ["national_phone"]),
     ("part 743-555-3824", []),
     ("SSN 123-45-6789", ["social_security"]),
