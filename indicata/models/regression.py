@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,21 +97,6 @@ def _grid(est: GBTRegressor, grid: Mapping[str, Sequence]) -> list:
     return b.build()
 
 
-def tune_grid(df: DataFrame, estimator: GBTRegressor, grid: Mapping[str, Sequence],
-              folds: int = 3, seed: int = 42, fold_col: str | None = None,
-              parallelism: int = 4) -> CrossValidatorModel:
-    """Grid search by k-fold cross-validation on RMSE, then a refit on all of
-    ``df`` with the best setting.  ``fold_col`` (integers 0..folds-1) pins the
-    folds; without it Spark draws them from the seed."""
-    cv = CrossValidator(estimator=estimator, estimatorParamMaps=_grid(estimator, grid),
-                        evaluator=RegressionEvaluator(labelCol=estimator.getLabelCol(),
-                                                      metricName="rmse"),
-                        numFolds=folds, seed=seed, parallelism=parallelism)
-    if fold_col:
-        cv = cv.setFoldCol(fold_col)
-    return cv.fit(df)
-
-
 def cross_validate(train: DataFrame, estimator: GBTRegressor, grid: Mapping[str, Sequence],
                    fold_col: str, folds: int, parallelism: int | None = None) -> list[tuple[dict, float]]:
     """Mean validation RMSE of every grid setting over ``folds`` folds given by the
