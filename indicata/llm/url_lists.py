@@ -2,7 +2,8 @@
 
 A list is a journal: on a date, a domain is put on it or taken off.  Each entry holds
 from its date to the next one for the same domain, and a capture is judged by the entry
-of its host, or else of the nearest parent domain, at its own fetch time.
+of its host, or else of the nearest parent domain, at its own fetch time.  A domain that
+was taken off has no entry, so its parents decide.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ def domains_of(host: Column) -> Column:
 
 def list_intervals(entries: DataFrame) -> DataFrame:
     """``entries`` (domain, listed_at, action, category) -> the same with ``until``, the
-    time of the domain's next entry; null if there is none.
+    time of the domain's next entry; null if there is none.  Entries with the action
+    ``removed`` end the one before them and don't hold themselves.
 
     Of several entries for a domain at one time the last by action and category counts.
     Entries without domain or time never hold.
@@ -41,7 +43,8 @@ def list_intervals(entries: DataFrame) -> DataFrame:
                             "action", "category").where("domain <> '' and listed_at is not null"))
     latest = (clean.groupBy("domain", "listed_at")
               .agg(F.max(F.struct("action", "category")).alias("entry")).select("domain", "listed_at", "entry.*"))
-    return latest.withColumn("until", F.lead("listed_at").over(Window.partitionBy("domain").orderBy("listed_at")))
+    return (latest.withColumn("until", F.lead("listed_at").over(Window.partitionBy("domain").orderBy("listed_at")))
+            .where(~F.col("action").eqNullSafe("removed")))
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:

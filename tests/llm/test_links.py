@@ -15,7 +15,7 @@ def test_captures_are_judged_by_the_entry_in_force(spark):
         "domain string, listed_at timestamp, action string, category string")
     captures = [(1, "http://SPAM.org/a", at(9), None), (2, "https://u@www.spam.org:80/", at(10), "block"),
                 (3, "http://good.spam.org?x", at(49), "block"), (4, "http://good.spam.org.", at(300), "allow"),
-                (5, "http://spam.org", at(199, 23), "block"), (6, "http://spam.org", at(400), "removed"),
+                (5, "http://spam.org", at(199, 23), "block"), (6, "http://spam.org", at(400), None),
                 (7, "http://notspam.org", at(20), None), (8, None, at(20), None), (9, "http://spam.org", None, None),
                 (10, "/relative", at(20), None), (11, "http://tie.org", at(6), "block"), (11, "http://tie.org", at(6), "block")]
     table = spark.createDataFrame([c[:3] + ("clash",) for c in captures], "page_id long, url string, fetched_at timestamp, action string")
@@ -25,6 +25,16 @@ def test_captures_are_judged_by_the_entry_in_force(spark):
     assert all(r.allowed for r in judge_captures(table, entries.limit(0)).collect())
 
 
+def test_a_removed_subdomain_is_judged_by_its_parent(spark):
+    entries = spark.createDataFrame(
+        [("example.com", at(10), "block", "spam"), ("blog.example.com", at(5), "allow", "news"), ("blog.example.com", at(20), "removed", None),
+         ("blog.example.com", at(40), "allow", "news")], "domain string, listed_at timestamp, action string, category string")
+    captures = spark.createDataFrame([(day, "http://blog.example.com/", at(day)) for day in (15, 30, 50)],
+                                     "page_id long, url string, fetched_at timestamp")
+    found = {r.page_id: (r.matched_domain, r.allowed) for r in judge_captures(captures, entries).collect()}
+    assert found == {15: ("blog.example.com", True), 30: ("example.com", False), 50: ("blog.example.com", True)}
+
+
 def test_quote_levels_and_introductions():
     said = parse_message("I agree.\n\nOn Monday, Kim wrote:\n> Shall we\n> meet?\n>\n> > Hello\n>> again\n\nBye")
     assert said.own == "I agree.\n\n\nBye" and [level for level, _ in said.quotes] == [1, 2]
