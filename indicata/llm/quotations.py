@@ -2,18 +2,19 @@
 
 A message often carries what it answers as quoted lines.  Each quoted passage is looked
 up among what earlier messages said themselves; the nearest one becomes the message it
-replies to, and the quotes can go.
+replies to, and the quotes can go.  Of a passage that nobody said as a whole, because the
+quote was trimmed or is answered in pieces, the sentences and runs of words are looked up.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -23,6 +24,10 @@ from indicata.llm.durable import durable
 _QUOTE = re.compile(r"[ \t]{0,3}((?:>[ \t]?)+)")
 _INTRODUCTION = re.compile(r".{0,200}\b(?:wrote|writes|écrit|schrieb|escribió)\s*:\s*", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
+_SENTENCE_END = re.compile(r"(?<=[.!?…])\s|(?<=[.!?…][\"'”’»)\]])\s|(?<=[。！？])")
+_WORD = re.compile(r"\w+")
+#: Words of a run, and how many neighbouring runs are represented by one of them.
+RUN_WORDS, RUN_CHOICE = 6, 4
 #: Messages of one passage that are searched in order at a time.
 RANGE_ROWS = 10_000
 
@@ -35,18 +40,37 @@ class Parsed(NamedTuple):
 
 def passage_hash(lines: list[str]) -> int:
     """Equal for passages that differ only in case, white space and line breaks."""
-    joined = _SPACE.sub(" ", " ".join(lines)).strip().lower()
-    return xxhash.xxh64_intdigest(joined.encode("utf-8", "surrogatepass")) - (1 << 63)
+    return _hash(_SPACE.sub(" ", " ".join(lines)).strip().lower())
 
 
-def parse_message(text: str) -> Parsed:
-    """What a message says itself, and the passages it says and quotes.  A passage is a run
-    of lines of one quote level without an empty line."""
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
+
+
+def passage_parts(lines: list[str]) -> dict[int, int]:
+    """Hashes of a passage's sentences and of runs of words in them, with their words.
+
+    Of neighbouring runs the one with the least hash is taken, so passages that share a
+    sentence, or ``RUN_WORDS + RUN_CHOICE - 1`` words in a row of one, share a part.
+    """
+    parts = {}
+    for sentence in _SENTENCE_END.split(" ".join(lines).lower()):
+        if words := _WORD.findall(sentence):
+            runs = [_hash(" ".join(words[i:i + RUN_WORDS])) for i in range(len(words) - RUN_WORDS + 1)]
+            for i in range(max(len(runs) - RUN_CHOICE + 1, min(len(runs), 1))):
+                parts[min(runs[i:i + RUN_CHOICE])] = RUN_WORDS
+            parts[_hash(" ".join(words))] = len(words)
+    return parts
+
+
+def parse_message(text: str, key: Callable[[list[str]], object] = passage_hash) -> Parsed:
+    """What a message says itself, and the passages it says and quotes, each as the ``key``
+    of its lines.  A passage is a run of lines of one quote level without an empty line."""
     own, passages, quotes, run, run_level = [], [], [], [], 0
 
     def close() -> None:
         if run:
-            (quotes.append((run_level, passage_hash(run))) if run_level else passages.append(passage_hash(run)))
+            (quotes.append((run_level, key(run))) if run_level else passages.append(key(run)))
             run.clear()
 
     for line in text.splitlines():
@@ -68,35 +92,82 @@ def parse_message(text: str) -> Parsed:
 
 def _parsed(messages: DataFrame) -> DataFrame:
     kind = messages.schema["message_id"].dataType.simpleString()
-    quote = pa.struct([("level", pa.int32()), ("passage", pa.int64())])
+    part = pa.struct([("passage", pa.int64()), ("words", pa.int32())])
+    quote = pa.struct([("level", pa.int32()), ("passage", pa.int64()), ("parts", pa.list_(part))])
+
+    def described(level: int, lines: list[str]) -> dict:
+        return {"level": level, "passage": passage_hash(lines),
+                "parts": [{"passage": h, "words": n} for h, n in passage_parts(lines).items()]}
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, text=3):
-            found = [parse_message(text or "") for text in batch.column(3).to_pylist()]
+            found = [parse_message(text or "", key=list) for text in batch.column(3).to_pylist()]
             columns = [pa.array([p.own for p in found], pa.string()),
-                       pa.array([p.passages for p in found], pa.list_(pa.int64())),
-                       pa.array([[dict(zip(("level", "passage"), q)) for q in p.quotes] for p in found], pa.list_(quote))]
+                       pa.array([[passage_hash(lines) for lines in p.passages] for p in found], pa.list_(pa.int64())),
+                       pa.array([[described(*q) for q in p.quotes] for p in found], pa.list_(quote))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], *columns],
                                              ["message_id", "sent", "role", "text", "passages", "quotes"])
 
     return messages.mapInArrow(parse, f"message_id {kind}, sent long, role string, text string, "
-                                      "passages array<long>, quotes array<struct<level:int,passage:long>>")
+                                      "passages array<long>, quotes array<struct<level:int,passage:long,"
+                                      "parts:array<struct<passage:long,words:int>>>>")
+
+
+def _said_parts(parsed: DataFrame) -> DataFrame:
+    """(sent, message_id, passage) of every part that a message says itself."""
+    kind = parsed.schema["message_id"].dataType.simpleString()
+
+    def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, text=2):
+            found = [{h for lines in parse_message(text, key=list).passages for h in passage_parts(lines)}
+                     for text in batch.column(2).to_pylist()]
+            row = pa.array([i for i, hashes in enumerate(found) for _ in hashes], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row),
+                                              pa.array([h for hashes in found for h in hashes], pa.int64())],
+                                             ["sent", "message_id", "passage"])
+
+    return parsed.select("sent", "message_id", "text").mapInArrow(parts, f"sent long, message_id {kind}, passage long")
 
 
 def _replies(parsed: DataFrame) -> DataFrame:
     """(message_id, reply_to) of the messages with a quote that has an earlier original.
 
-    Each quote takes the latest original sent before it.  A passage that very many
-    messages share is searched in ranges of time, and only the latest original of each
-    range is carried on to the next ones.
+    Parts are looked up only for quotes further out than any that was found as a whole.
     """
     rows, first, last = parsed.agg(F.count("*"), F.min("sent"), F.max("sent")).first()
     width = max(1, ((last or 0) - (first or 0)) * RANGE_ROWS // max(rows, 1))
+    span = F.floor((F.col("sent") - F.lit(first or 0)) / width)
+    quotes = parsed.select("sent", "message_id", F.explode("quotes").alias("q"))
     said = parsed.select("sent", "message_id", F.explode(F.array_distinct("passages")).alias("passage"))
-    quoted = parsed.select("sent", "message_id", F.explode("quotes").alias("q")).select("sent", "message_id", "q.*")
+    whole = durable(_originals(said, quotes.select("sent", "message_id", "q.level", "q.passage", F.lit(0).alias("words")), span)
+                    .groupBy("message_id").agg(F.min(F.struct("level", (-F.col("original.sent")).alias("age"),
+                                                              F.col("original.message_id").alias("to"))).alias("best")))
+    trimmed = (quotes.join(whole, "message_id", "left").where("best is null or q.level < best.level")
+               .select("sent", "message_id", "q.level", F.explode("q.parts").alias("part"))
+               .select("sent", "message_id", "level", "part.*"))
+    found = whole.select("message_id", F.col("best.to").alias("reply_to"))
+    if trimmed.isEmpty():
+        return found
+    #: The original that shares most with the quotes of a level; the latest of equals.
+    shared = (_originals(_said_parts(parsed), trimmed, span).groupBy("message_id", "level", "original")
+              .agg(F.sum("words").alias("words")).groupBy("message_id")
+              .agg(F.min(F.struct("level", (-F.col("words")).alias("less"), (-F.col("original.sent")).alias("age"),
+                                  F.col("original.message_id").alias("to"))).alias("best"))
+              .select("message_id", F.col("best.to").alias("nearer")))
+    return (found.join(shared, "message_id", "full")
+            .select("message_id", F.coalesce("nearer", "reply_to").alias("reply_to")))
+
+
+def _originals(said: DataFrame, quoted: DataFrame, span: Column) -> DataFrame:
+    """``quoted`` (sent, message_id, level, passage, words) with the ``original`` of each in
+    ``said`` (sent, message_id, passage), if it has one: the latest sent before it.
+
+    A passage that very many messages share is searched in ranges of time, and only the
+    latest original of each range is carried on to the next ones.
+    """
     wanted = quoted.select("passage").distinct()
-    both = (said.join(wanted, "passage", "left_semi").withColumn("level", F.lit(None).cast("int"))
-            .unionByName(quoted).withColumn("range", F.floor((F.col("sent") - F.lit(first or 0)) / width)))
+    both = (said.join(wanted, "passage", "left_semi").withColumns({"level": F.lit(None).cast("int"), "words": F.lit(None).cast("int")})
+            .unionByName(quoted).withColumn("range", span))
     original = F.when(F.col("level").isNull(), F.struct("sent", "message_id"))
     #: Quotes before originals of the same moment, so that a message never answers itself.
     so_far = (Window.partitionBy("passage", "range").orderBy("sent", F.col("level").isNull(), "message_id")
@@ -105,11 +176,8 @@ def _replies(parsed: DataFrame) -> DataFrame:
     before = Window.partitionBy("passage").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     far = (both.groupBy("passage", "range").agg(F.max(original).alias("latest"))
            .select("passage", "range", F.last("latest", ignorenulls=True).over(before).alias("far")))
-    answered = (near.join(far, ["passage", "range"]).withColumn("original", F.coalesce("near", "far"))
-                .where("original is not null"))
-    return (answered.groupBy("message_id")
-            .agg(F.min(F.struct("level", (-F.col("original.sent")).alias("age"), F.col("original.message_id").alias("to")))
-                 .alias("best")).select("message_id", F.col("best.to").alias("reply_to")))
+    return (near.join(far, ["passage", "range"]).withColumn("original", F.coalesce("near", "far"))
+            .where("original is not null"))
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
@@ -118,7 +186,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     ``depth`` (replies since then).  Sorted by conversation, depth and time, every message
     follows what it answers.
 
-    The outermost quote level that has an original decides.  Messages that quote nothing
+    The outermost quote level that has an original decides, in whole passages or, where
+    they have none, in parts.  Messages that quote nothing
     known begin a conversation; so do those with a null or empty text or a null time.
     Rows that repeat a message_id count as one message; other columns are ignored.
     """

@@ -54,6 +54,20 @@ def test_conversations_from_made_up_messages(spark):
     assert link_quotations(table.limit(0)).count() == 0
 
 
+def test_trimmed_and_divided_quotes_find_their_original(spark):
+    """The messages are made up."""
+    long = ("the ferry to the northern islands leaves the old harbour every second morning at six\n"
+            "unless a strong wind from the west keeps the captain and both of his mates at home")
+    halves = long.split("\n")
+    rows = [(1, 10, "Yes. We meet at the gate on Monday. Bring a lamp."), (2, 20, long), (3, 30, "Yes. No idea."),
+            (4, 40, "Fine.\n> We meet at the gate on Monday."), (5, 50, f"Six?\n> {halves[0]}\nWhy?\n> {halves[1]}\nOh."),
+            (6, 60, "Good\n> Yes. We meet at the gate on Monday."), (7, 70, "Which?\n> Bring a lamp.\n\n>> No idea."),
+            (8, 80, "None\n> nobody said this")]
+    table = spark.createDataFrame([(i, sent, "a", text) for i, sent, text in rows], "message_id long, sent long, role string, text string")
+    assert {r.message_id: r.reply_to for r in link_quotations(table).collect()} == {
+        1: None, 2: None, 3: None, 4: 1, 5: 2, 6: 1, 7: 1, 8: None}
+
+
 def test_a_long_chain_of_replies(spark):
     rows = [(i, i, "a", f"say {i}" + (f"\n> say {i - 1}" if i else "")) for i in range(40)]
     found = link_quotations(spark.createDataFrame(rows, "message_id long, sent long, role string, text string")).collect()
