@@ -74,12 +74,16 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 
 def _accounts(text: str) -> Iterator[tuple[int, int]]:
     """Account numbers that pass their check.  Capitals after a number can look like a part
-    of it, so words are taken off the end until the rest passes."""
-    for match in _IBAN.finditer(text):
+    of it, so words are taken off the end until the rest passes.  What was taken off can
+    begin the next number."""
+    done = 0
+    while match := _IBAN.search(text, done):
         start, end = match.span()
+        done = start + 1
         while len(account := text[start:end].replace(" ", "")) >= SHORTEST_ACCOUNT:
             if mod_97(account):
                 yield start, end
+                done = end
                 break
             end = max(text.rfind(" ", start, end), start)
 

@@ -45,6 +45,8 @@ def test_checksums():
     ("+12 34", []),
     ("IBAN GB82 WEST 1234 5698 7654 32.", ["iban"]),
     ("GB82 WEST 1234 5698 7654 32 ACME BANK", ["iban"]),
+    ("IBAN DE89 3704 0044 0532 0130 00 GB82 WEST 1234 5698 7654 32", ["iban", "iban"]),
+    ("IBAN AB12 GB82 WEST 1234 5698 7654 32", ["iban"]),
     ("call (743) 555-3824", ["national_phone"]),
     ("part 743-555-3824", []),
     ("SSN 123-45-6789", ["social_security"]),
