@@ -23,7 +23,7 @@ from indicata.sources.tables import read_table
 
 #: Documents without a language more likely than all others together are rejected.
 LEAST_SCORE = 0.5
-#: Ids that are sent to every task, 8 bytes each; more are joined by a shuffle.
+#: Ids or digests that are sent to every task; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
 
@@ -57,8 +57,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that give away an item of the benchmark; those without an id stay."""
-    return _without(docs, find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark")))
+    """Drop the documents whose text gives away an item of the benchmark.
+
+    They are told apart by a digest of the text, so a clean text stays whatever shares its
+    id, and a leaking one goes even without an id.
+    """
+    texts = docs.select(F.md5(F.col("text").cast("string")).alias("doc_id"), "text")
+    leaks = _sent(find_benchmark_passages(texts, read_table(spark, sf_dir, "benchmark")))
+    return docs.join(leaks, F.md5(docs["text"].cast("string")) == leaks["doc_id"], "left_anti")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,8 +80,13 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
     """The documents whose id isn't among those found."""
+    return docs.join(_sent(found), "doc_id", "left_anti").select(docs.columns)
+
+
+def _sent(found: DataFrame) -> DataFrame:
+    """The different ids found, for a join that sends them to every task if they are few."""
     ids = durable(found.select("doc_id").distinct())
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_anti").select(docs.columns)
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
 STAGES = [

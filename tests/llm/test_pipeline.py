@@ -42,6 +42,15 @@ def test_different_texts_under_one_id_both_stay(documents):
         [(1, text(1, 200)), (5, text(2, 200)), (7, text(3, 200)), (0, text(3, 200))])
 
 
+def test_only_leaking_texts_are_dropped(spark, documents, tmp_path):
+    leaked = text(99, 40)
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    table = documents([(1, text(1, 60)), (1, leaked), (None, leaked), (None, text(2, 60)), (2, None)])
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, table, str(tmp_path))
+    assert kept.columns == table.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, text(1, 60)), (None, text(2, 60)), (2, None)}
+
+
 def test_every_stage_takes_an_empty_table(spark, documents, tmp_path):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     for _, stage in corpus_pipeline.STAGES:
