@@ -13,6 +13,7 @@ from indicata.llm.sketches import compare_with_edits
 from indicata.llm.spans import base_only, count_of, listed
 from indicata.llm.tier_packing import pack_in_tiers
 from indicata.llm.token_matrices import token_matrices
+from indicata.llm.tokens import ADDED_TOKENS
 from indicata.sources.tables import read_table
 
 
@@ -28,7 +29,7 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """All documents packed for training with several context lengths up to 1024 tokens,
     with a checksum of each piece's ids."""
-    packed = pack_in_tiers(read_table(spark, tables, "documents"), end_id=0)
+    packed = pack_in_tiers(read_table(spark, tables, "documents"), end_id=0, added=ADDED_TOKENS)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset", "context", "step_group")
 

@@ -108,7 +108,7 @@ def step_groups(contexts: list[int], costs: list[int], step_tokens: int) -> list
 
 def pack_in_tiers(docs: DataFrame, *, end_id: int = END_OF_TEXT, vocabulary: str | None = None,
                   contexts: tuple[int, ...] = CONTEXTS, buffer_tokens: int = BUFFER_TOKENS,
-                  step_tokens: int = STEP_TOKENS) -> DataFrame:
+                  step_tokens: int = STEP_TOKENS, added: dict[str, int] | None = None) -> DataFrame:
     """Pack ``docs`` (doc_id, text) into token sequences of the given contexts.
 
     Returns one row per piece: its document, the ``start`` and ``length`` of its tokens
@@ -118,6 +118,9 @@ def pack_in_tiers(docs: DataFrame, *, end_id: int = END_OF_TEXT, vocabulary: str
     empty text is a document of one closing id; repeated rows are packed as often as they
     occur; other columns are ignored; an empty table gives no rows.
 
+    Names of tokens in ``added`` become their single ids where they stand in a text;
+    without it they are ordinary characters.
+
     Documents are packed where they are read, in buffers of ``buffer_tokens``, so nothing
     is shuffled and memory doesn't grow with the table.
     """
@@ -125,7 +128,7 @@ def pack_in_tiers(docs: DataFrame, *, end_id: int = END_OF_TEXT, vocabulary: str
     schema = PIECES.format(id=docs.schema["doc_id"].dataType.simpleString())
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = encoder(path).encode, TierPacker(contexts)
+        encode, packer = encoder(path).encode_with, TierPacker(contexts)
         names: dict[int, tuple[object, np.ndarray]] = {}
         sequence = group = TaskContext.get().partitionId() << 33
         number = waiting = 0
@@ -154,7 +157,7 @@ def pack_in_tiers(docs: DataFrame, *, end_id: int = END_OF_TEXT, vocabulary: str
             types = types or [batch.schema.field(0).type, pa.int64(), pa.int64(), pa.binary(), pa.int64(),
                               pa.int64(), pa.int64(), pa.int32(), pa.int64()]
             texts = [text or "" for text in batch.column(1).to_pylist()]
-            for name, ids in zip(batch.column(0).to_pylist(), encode(texts)):
+            for name, ids in zip(batch.column(0).to_pylist(), encode(added or {}, texts)):
                 ids = np.append(ids, np.uint32(end_id))
                 names[number] = name, ids
                 longest = packer.contexts[0]

@@ -17,6 +17,8 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 VOCABULARY = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = 50256
+#: Tokens that the default vocabulary has besides its ranks.
+ADDED_TOKENS = {"<|endoftext|>": END_OF_TEXT}
 
 #: A space before other white space or the end: there a token may span two spaces.
 _LOOSE_SPACE = re.compile(r" (?:\s|$)")
@@ -33,7 +35,7 @@ class BatchEncoder:
     A token never runs across a space that is followed by a character other than white
     space, so a text is cut there, the different words of the batch are encoded together
     and their ids are gathered back.  Texts with other runs of spaces are encoded whole.
-    Special tokens have no meaning in a text: their names are ordinary characters.
+    Names of added tokens are ordinary characters in a text, except in ``encode_with``.
     """
 
     def __init__(self, path: str):
@@ -54,6 +56,16 @@ class BatchEncoder:
                 ids[i] = found
         return ids
 
+    def encode_with(self, added: dict[str, int], texts: list[str]) -> list[np.ndarray]:
+        """Like ``encode``, but each name in ``added`` becomes its single id."""
+        if not added:
+            return self.encode(texts)
+        cut = re.compile("(" + "|".join(map(re.escape, added)) + ")").split
+        parts = [cut(text) for text in texts]  # every other part is a name
+        plain = iter(self.encode([part for own in parts for part in own[::2]]))
+        return [np.concatenate([np.array([added[part]], np.uint32) if i % 2 else next(plain) for i, part in enumerate(own)])
+                for own in parts]
+
     def _plain(self, text: str) -> np.ndarray:
         return np.array(self._bpe.encode_ordinary(text), np.uint32)
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from indicata.llm.tier_packing import TierPacker, pack_in_tiers, step_groups
 from indicata.llm.token_matrices import best_fit_decreasing, token_matrices
-from indicata.llm.tokens import encoder, vocabulary_path
+from indicata.llm.tokens import ADDED_TOKENS, encoder, vocabulary_path
 
 ODD = [(1, "one two three"), (2, None), (3, ""), (4, "word " * 3000), (5, "x\n\n  y \t"), (5, "x\n\n  y \t"),
        (None, "no id"), (7, "𝒳é中 <|endoftext|>")]
@@ -34,6 +34,15 @@ def test_ids_equal_those_of_the_plain_tokenizer(texts):
     assert [ids.tolist() for ids in found] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_added_tokens_in_packed_texts_have_their_single_id(documents):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = [(1, "one <|endoftext|> two"), (2, "<|endoftext|><|endoftext|>"), (3, "three  "), (4, "")]
+    pieces = pack_in_tiers(documents(rows), end_id=0, added=ADDED_TOKENS).collect()
+    assert {p.doc_id: np.frombuffer(p.ids, "<u4").tolist() for p in pieces} == {i: plain.encode(t).ids + [0] for i, t in rows}
+
+
 def test_every_token_lies_in_one_piece_and_sequences_have_no_gaps(documents, encode):
     words = random.Random(3)
     rows = ODD + [(i, " ".join(words.choice(["the", "of", "and", "packing"]) for _ in range(words.randrange(400))))
