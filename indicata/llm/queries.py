@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from indicata.llm import personal_data, secret_scan
 from indicata.llm.decontamination import find_benchmark_passages
 from indicata.llm.language import fit_languages, identify_language
+from indicata.llm.line_dedup import drop_repeated_lines
 from indicata.llm.simhash import near_duplicates
 from indicata.llm.sketches import compare_with_edits
 from indicata.llm.spans import base_only, count_of, listed
@@ -74,3 +75,10 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """The near-duplicate group of every document, named by its smallest doc_id."""
     found = near_duplicates(read_table(spark, tables, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """How many lines every document loses because others repeat them, and a digest of what
+    stays."""
+    kept = drop_repeated_lines(read_table(spark, tables, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
