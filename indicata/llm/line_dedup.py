@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indicata.llm.batches import in_slices
-from indicata.llm.durable import durable
+from indicata.llm.durable import sent_if_few
 
 LEAST_CHARS = 40
 LEAST_DOCUMENTS = 5
@@ -25,8 +25,6 @@ LEAST_DOCUMENTS = 5
 FILTER_BITS = 1 << 27
 #: Filters are built in so many parts, each by itself.
 PARTS = 256
-#: Lines, or lines of documents, that are sent to every task; more are joined by a shuffle.
-BROADCAST_ROWS = 500_000
 
 _SPACE = " \t\n\x0b\x0c\r"
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -124,12 +122,6 @@ def _suspects(docs: DataFrame, least_chars: int, filter_bits: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(suspect, f"line binary, doc_id {kind}")
 
 
-def _sent(rows: DataFrame) -> DataFrame:
-    """``rows``, computed, for a join that sends them to every task if they are few."""
-    rows = durable(rows)
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
 def drop_repeated_lines(docs: DataFrame, *, least_chars: int = LEAST_CHARS, least_documents: int = LEAST_DOCUMENTS,
                         filter_bits: int = FILTER_BITS) -> DataFrame:
     """``docs`` (doc_id, text) -> (doc_id, text, n_lines, n_dropped), a row per row.
@@ -145,7 +137,7 @@ def drop_repeated_lines(docs: DataFrame, *, least_chars: int = LEAST_CHARS, leas
     suspects = _suspects(docs.where("doc_id is not null"), least_chars, filter_bits)
     repeated = (suspects.groupBy("line").agg(F.count_distinct("doc_id").alias("documents"), F.max("doc_id").alias("keeper"))
                 .where(F.col("documents") >= least_documents).select("line", "keeper"))
-    surplus = _sent(suspects.join(_sent(repeated), "line").where("doc_id <> keeper").select("doc_id", "line"))
+    surplus = sent_if_few(suspects.join(sent_if_few(repeated), "line").where("doc_id <> keeper").select("doc_id", "line"))
     lines = surplus.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line").alias("gone"))
 
     @F.arrow_udf("struct<text:string,n_dropped:long>")

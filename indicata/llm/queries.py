@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicata.llm import personal_data, secret_scan
+from indicata.llm.collocations import collocations
 from indicata.llm.decontamination import find_benchmark_passages
 from indicata.llm.language import fit_languages, identify_language
 from indicata.llm.line_dedup import drop_repeated_lines
@@ -82,3 +83,8 @@ def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFr
     stays."""
     kept = drop_repeated_lines(read_table(spark, tables, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, tables, "documents"))

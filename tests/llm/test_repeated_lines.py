@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from indicata.llm import line_dedup
+from indicata.llm import durable
 from indicata.llm.line_dedup import drop_repeated_lines
 
 SPACE = " \t\n\x0b\x0c\r"
@@ -30,7 +30,7 @@ def plain(rows):
 @pytest.mark.parametrize("bits, sent", [(1 << 20, 500_000), (1 << 12, 0)])
 def test_equals_plain_counting(spark, documents, monkeypatch, bits, sent):
     """With filters that are nearly empty or quite full, and with and without broadcasts."""
-    monkeypatch.setattr(line_dedup, "BROADCAST_ROWS", sent)
+    monkeypatch.setattr(durable, "BROADCAST_ROWS", sent)
     draw = random.Random(3)
     pool = [f"Línea number {i} of a page, " + "ab cÉ " * draw.randrange(2, 9) for i in range(150)]
     rows = [(i, "\n".join(draw.choice((str.upper, str.strip, str))(draw.choice(pool)) for _ in range(draw.randrange(9)))) for i in range(300)]
