@@ -57,6 +57,43 @@ def test_languages_of_held_out_and_odd_texts(documents, spark):
 
 # --- decontamination ----------------------------------------------------------------
 
+def longest_first(item, doc, least):
+    """Mark the longest common run of unmarked words until none is long enough."""
+    free_item, free_doc, tiles = [True] * len(item), [True] * len(doc), []
+    while True:
+        best = (1 - least, 0, 0)
+        for i in range(len(item)):
+            for d in range(len(doc)):
+                n = 0
+                while (i + n < len(item) and d + n < len(doc) and item[i + n] == doc[d + n]
+                       and free_item[i + n] and free_doc[d + n]):
+                    n += 1
+                best = min(best, (-n, i, d))
+        n, i, d = -best[0], *best[1:]
+        if n < least:
+            return tiles
+        free_item[i:i + n], free_doc[d:d + n] = [False] * n, [False] * n
+        tiles.append((i, d, n))
+
+
+def test_tiles_equal_a_search_over_all():
+    draw = np.random.default_rng(4)
+    for _ in range(400):
+        item, doc = (draw.integers(0, draw.integers(1, 4), draw.integers(0, 30)).astype(np.uint64) for _ in range(2))
+        least = int(draw.integers(2, 6))
+        assert tile(item, doc, least) == longest_first(item.tolist(), doc.tolist(), least)
+
+
+def test_short_items_and_scripts_without_spaces(spark, documents):
+    """The questions are made up."""
+    items = [(1, "What is photosynthesis?"), (2, "水在标准大气压下的沸点是多少摄氏度？请选择答案。"), (3, "Yes"), (4, "それは何ですか"), (5, None)]
+    benchmark = spark.createDataFrame(items, "item_id short, text string")
+    rows = [(1, "He asked: what is PHOTOSYNTHESIS? Yes."), (2, "题目：水在标准大气压下的沸点是多少摄氏度？ 请选择答案。"), (3, "What is yes? Photosynthesis is."),
+            (4, "水在哪里？多少摄氏度？是的。"), (5, "a b " * 400_000 + "what is photosynthesis"), (6, "では、それは何ですか。")]
+    found = find_benchmark_passages(documents(rows), benchmark)
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in found.collect()) == [(1, 1, 1.0), (2, 2, 1.0), (5, 1, 1.0), (6, 4, 1.0)]
+
+
 def test_tiles_cover_reordered_passages():
     item = np.arange(1, 31, dtype=np.uint64)
     doc = np.concatenate((item[20:], [99], item[:10], [98], item[10:14], [97], item[5:9])).astype(np.uint64)
