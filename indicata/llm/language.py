@@ -27,8 +27,8 @@ UNDETERMINED = "und"
 #: Labelled documents drawn per language to learn from, on average.
 TRAINING_DOCUMENTS = 1000
 ROUNDS = 4
-#: Longer runs of letters are scored in stretches of this length.
-LONGEST_RUN = 32
+#: Longer runs of letters are scored one by one.
+LONG_RUN = 32
 
 _START = "▁"  # opens a word, in the vocabulary's own notation
 _BASE = 0x9E3779B97F4A7C15
@@ -128,13 +128,43 @@ class _Lattice:
 
     def log_chances(self, words: list[str]) -> np.ndarray:
         """The log-probability of each word in each language."""
-        order = np.argsort([-len(word) for word in words], kind="stable")
+        lengths = np.array([len(word) for word in words])
+        order, long = np.argsort(-lengths, kind="stable"), int((lengths > LONG_RUN).sum())
         out = np.zeros((len(words), self.chances.shape[1]))
+        for i in order[:long]:
+            out[i] = self.log_chances_of_long(words[i])
+        order = order[long:]
         for part in np.split(order, range(_ROWS, len(order), _ROWS)):
             if len(part):
                 out[part] = np.log(self.forward([words[i] for i in part])[3])
         return out
 
+    def log_chances_of_long(self, word: str) -> np.ndarray:
+        """The same for one word of any length.  Sums that get too small for a number are
+        scaled up, for each language by itself."""
+        hashes, known = _running_hash(_codes(word)[None])[0], self.model.hashes
+        fits = [[] for _ in word]
+        for length in range(1, min(len(word), self.model.longest) + 1):
+            keys = hashes[length:] - hashes[:-length] * np.uint64(pow(_BASE, length, 1 << 64))
+            some = np.flatnonzero(self.seen[self._slot(keys)])
+            piece = np.minimum(np.searchsorted(known, keys[some]), len(known) - 1)
+            real = known[piece] == keys[some]
+            for start, found in zip(some[real].tolist(), piece[real].tolist()):
+                fits[start + length - 1].append((length, found))
+            if length == 1:
+                for at in np.setdiff1d(np.arange(len(word)), some[real], assume_unique=True).tolist():
+                    fits[at].append((1, -1))
+        before = np.zeros((self.model.longest, self.chances.shape[1]))  # by end, modulo the longest piece
+        before[-1], logs = 1.0, np.zeros(self.chances.shape[1])
+        for end, pieces in enumerate(fits):
+            total = sum(before[(end - length) % len(before)] * self.chances[piece] for length, piece in pieces)
+            before[end % len(before)] = total
+            if total.min(initial=1.0) < 1e-100:
+                scale = before.max(axis=0)
+                before /= scale
+                logs += np.log(scale)
+        return logs + np.log(before[(len(word) - 1) % len(before)])
+
     def expected_counts(self, words: list[str], times: np.ndarray) -> np.ndarray:
         """How often each piece is to be expected in the words, for the first language."""
         counts = np.zeros(len(self.chances))
@@ -154,12 +184,12 @@ class _Lattice:
 
 def _letter_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[str]]:
     """Text and word of every word, word and run of every run of letters in the different
-    words, and the different runs with their opening mark."""
+    words, and the different runs.  A run begins with a letter; marks may follow."""
     words = pc.utf8_split_whitespace(texts.cast(pa.large_string()))
     text = np.repeat(np.arange(len(texts)), np.diff(words.offsets.to_numpy()))
     coded = words.flatten().dictionary_encode()
     bare = pc.replace_substring_regex(pc.utf8_lower(coded.dictionary), r"[^\pL\pM]+", " ")
-    bare = pc.replace_substring_regex(bare, rf"([\pL\pM]{{{LONGEST_RUN}}})", r"\1 ")
+    bare = pc.replace_substring_regex(bare, r"(^| )\pM+", r"\1")
     runs = pc.split_pattern(pc.utf8_trim_whitespace(bare), " ")
     word = np.repeat(np.arange(len(runs)), np.diff(runs.offsets.to_numpy()))
     run = runs.flatten().dictionary_encode()
@@ -172,7 +202,7 @@ def fit_languages(labelled: DataFrame, *, vocabulary: str | None = None,
 
     About ``documents`` texts are drawn per language, at random by a fixed seed.  Their
     words are counted in Spark, and each language is fitted in a task of its own to its
-    word counts.  Only piece probabilities reach the driver.
+    word counts; very long words are learnt in stretches.  Only piece probabilities reach the driver.
     """
     pieces = letter_pieces(vocabulary or vocabulary_path())
     lengths = [len(piece) for piece in pieces]
@@ -190,10 +220,10 @@ def fit_languages(labelled: DataFrame, *, vocabulary: str | None = None,
                 texts = batch.column(1).filter(pc.equal(batch.column(0), lang))
                 _, word_of, word, run, runs = _letter_runs(texts)
                 times = np.bincount(run, np.bincount(word_of, minlength=word.max(initial=-1) + 1)[word], len(runs))
-                kept = [i for i, r in enumerate(runs) if r]
-                yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()] * len(kept)),
-                                                  pa.array([runs[i] for i in kept], pa.string()),
-                                                  pa.array(times[kept].astype(np.int64))], ["lang", "word", "times"])
+                parts = [(run[i:i + LONG_RUN - 1], n) for run, n in zip(runs, times.tolist()) for i in range(0, len(run), LONG_RUN - 1)]
+                yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()] * len(parts), pa.string()),
+                                                  pa.array([part for part, _ in parts], pa.string()),
+                                                  pa.array([int(n) for _, n in parts], pa.int64())], ["lang", "word", "times"])
 
     def fit(counts: pd.DataFrame) -> pd.DataFrame:
         words, times, model = [_START + w for w in counts.word], counts.times.to_numpy(float), start

@@ -36,6 +36,24 @@ def test_word_chance_sums_all_segmentations():
     assert (counts * lengths).sum() == pytest.approx(10)  # each letter lies in one piece
 
 
+@pytest.mark.parametrize("letters, size", [("abx", 100_000), ("水在标准大气压下的沸点是多少", 60), ("ab", 33)])
+def test_long_runs_count_as_a_whole(letters, size):
+    """Against a forward pass in logarithms."""
+    draw = random.Random(size)
+    pieces = sorted({"".join(draw.choices(letters, k=draw.randrange(1, 5))) for _ in range(40)} | {letters[0]})
+    hashes = np.array([_running_hash(_codes(p)[None])[0, -1] for p in pieces], np.uint64)
+    order, chances = np.argsort(hashes), np.random.default_rng(size).random((len(pieces), 3)) ** [1, 3, 9]
+    model = PieceModel(hashes[order], max(map(len, pieces)), ["x", "y", "z"], chances[order])
+    run, logs = "".join(draw.choices(letters, k=size)), [np.zeros(3)]
+    known = {p: np.log(c) for p, c in zip(pieces, chances)}
+    for end in range(1, size + 1):
+        ways = [logs[end - n] + known[run[end - n:end]] for n in range(1, min(end, model.longest) + 1) if run[end - n:end] in known]
+        if run[end - 1] not in known:
+            ways.append(logs[end - 1] + np.log(1e-7))
+        logs.append(np.logaddexp.reduce(ways))
+    assert _Lattice(model).log_chances(["b", run])[1] == pytest.approx(logs[-1], rel=1e-9)
+
+
 def test_languages_of_held_out_and_odd_texts(documents, spark):
     samples = {"en": "the house was there and they said that we should have been with them when it".split(),
                "de": "das haus war dort und sie haben gesagt dass wir mit ihnen sein sollten als es".split()}
@@ -48,9 +66,9 @@ def test_languages_of_held_out_and_odd_texts(documents, spark):
     model = fit_languages(docs)
     assert model.languages == ["de", "en"]
     odd = [(1, "they said WE should!"), (2, "wir haben das gesagt"), (3, None), (4, " 12 -- \n"), (5, ""), (5, ""),
-           (6, "they said " + "x" * 100_000)]
+           (5, "\u0301 \u0301\u0302 1\u0301"), (6, "they said " + "x" * 100_000)]
     found = sorted((i, lang, 0 <= score <= 1) for i, lang, score in identify_language(documents(odd), model).collect())
-    assert [lang for _, lang, _ in found[:6]] == ["en", "de", "und", "und", "und", "und"] and all(ok for *_, ok in found)
+    assert [lang for _, lang, _ in found[:7]] == ["en", "de", *["und"] * 5] and all(ok for *_, ok in found)
     assert fit_languages(documents([])).languages == []
     assert {r.lang_pred for r in identify_language(documents(odd), fit_languages(documents([]))).collect()} == {"und"}
 
