@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Entries are cut at the ends of such spans of time, so that a capture meets only the
-#: few that hold in its own span, however long a domain's history is.
+#: Time is divided into spans, and those into blocks of 1, 16, 256, ... spans.  An entry
+#: is put into the few blocks that its time consists of, however long that is, and a capture
+#: looks into one block of each length.
 SPAN_SECONDS = 30 * 86400
+BLOCK, LENGTHS = 16, 5
 
 
 def host_of(url: Column) -> Column:
@@ -47,6 +49,24 @@ def list_intervals(entries: DataFrame) -> DataFrame:
             .where(~F.col("action").eqNullSafe("removed")))
 
 
+def time_blocks(first: Column, end: Column) -> Column:
+    """(length, block) of the largest blocks that make up the spans from ``first`` up to
+    ``end``; at most 2 x ``BLOCK`` of each length."""
+    blocks = []
+    for length in range(LENGTHS):
+        if length < LENGTHS - 1:
+            up, down = F.ceil(first / BLOCK), F.floor(end / BLOCK)
+            before = F.least(up * BLOCK, end)
+            parts = [(first, before), (F.greatest(down * BLOCK, before), end)]
+        else:
+            up, down, parts = first, end, [(first, end)]
+        for low, high in parts:
+            numbers = F.when(low < high, F.sequence(low, high - 1)).otherwise(F.array().cast("array<bigint>"))
+            blocks.append(F.arrays_zip(F.transform(numbers, lambda n: F.lit(length)).alias("length"), numbers.alias("block")))
+        first, end = up, down
+    return F.flatten(F.array(*blocks))
+
+
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """``captures`` (page_id, url, fetched_at) -> one row per capture with its ``host``, the
     ``matched_domain``, ``action``, ``category`` and ``listed_at`` of the entry in force,
@@ -65,13 +85,16 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     in_force = (list_intervals(entries)
                 .where((F.col("listed_at") <= F.lit(last)) & (F.col("until").isNull() | (F.col("until") > F.lit(first))))
-                .withColumn("span", F.explode(F.sequence(span(F.greatest("listed_at", F.lit(first))),
-                                                         span(F.least(F.coalesce("until", F.lit(last)), F.lit(last)))))))
+                .withColumns({"first": span(F.greatest("listed_at", F.lit(first))),
+                              "end": span(F.least(F.coalesce("until", F.lit(last)), F.lit(last))) + 1})
+                .withColumn("part", F.explode(time_blocks(F.col("first"), F.col("end")))).drop("first", "end"))
     #: Captures of one host in one second share an answer, so the join sees them once.
     asked = captures.select("host", "fetched_at").where("host is not null and fetched_at is not null").distinct()
-    domains = asked.select("host", "fetched_at", span(F.col("fetched_at")).alias("span"),
-                           F.explode(domains_of(F.col("host"))).alias("domain"))
-    found = (domains.join(in_force, ["domain", "span"])
+    parts = F.array(*(F.struct(F.lit(n).alias("length"), F.floor(span(F.col("fetched_at")) / BLOCK ** n).alias("block"))
+                      for n in range(LENGTHS)))
+    domains = (asked.select("host", "fetched_at", F.explode(domains_of(F.col("host"))).alias("domain"))
+               .withColumn("part", F.explode(parts)))
+    found = (domains.join(in_force, ["domain", "part"])
              .where("listed_at <= fetched_at and (until is null or fetched_at < until)")
              .groupBy("host", "fetched_at")
              .agg(F.max_by(F.struct(F.col("domain").alias("matched_domain"), "action", "category", "listed_at"),

@@ -1,7 +1,10 @@
 import datetime as dt
+import random
+
+from pyspark.sql import functions as F
 
 from indicata.llm.quotations import link_quotations, parse_message
-from indicata.llm.url_lists import judge_captures
+from indicata.llm.url_lists import judge_captures, time_blocks
 
 
 def at(day, hour=0):
@@ -35,6 +38,38 @@ def test_a_removed_subdomain_is_judged_by_its_parent(spark):
     assert found == {15: ("blog.example.com", True), 30: ("example.com", False), 50: ("blog.example.com", True)}
 
 
+def test_blocks_make_up_any_stretch_of_time(spark):
+    ends = [(a, b) for a in (-750, -17, -1, 0, 3, 16, 255) for b in (-750, -16, 0, 1, 17, 256, 4099, 121_000) if a <= b]
+    rows = spark.createDataFrame(ends, "a long, b long").select("a", "b", time_blocks(F.col("a"), F.col("b")).alias("blocks")).collect()
+    for a, b, blocks in rows:
+        spans = sorted((n * 16 ** length, (n + 1) * 16 ** length) for length, n in blocks)
+        assert len(blocks) <= 150 and all(x[1] == y[0] for x, y in zip(spans, spans[1:]))
+        assert (spans[0][0], spans[-1][1]) == (a, b) if a < b else not spans
+
+
+def test_wrong_fetch_times_change_no_other_result(spark):
+    """Against a search through all entries, with captures in the years 1 and 9999."""
+    draw = random.Random(8)
+    domains = ["a.org", "b.a.org", "c.b.a.org", "d.net"]
+    entries = {(draw.choice(domains), at(draw.randrange(3000))): draw.choice(["block", "allow", "removed"]) for _ in range(300)}
+    captures = [(i, f"https://{draw.choice(domains)}/", at(draw.randrange(-50, 3100))) for i in range(600)]
+    captures += [(1000, "https://a.org", dt.datetime(1, 1, 2)), (1001, "https://c.b.a.org", dt.datetime(9999, 12, 30))]
+
+    def judged(url, time):
+        host = url.split("/")[2]
+        while host:
+            past = [(t, action) for (domain, t), action in entries.items() if domain == host and t <= time]
+            if past and max(past)[1] != "removed":
+                return host, max(past)[1]
+            host = host.partition(".")[2]
+        return None, None
+
+    found = judge_captures(spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp_ntz"),
+                           spark.createDataFrame([(*k, v, None) for k, v in entries.items()],
+                                                 "domain string, listed_at timestamp_ntz, action string, category string"))
+    assert {r.page_id: (r.matched_domain, r.action) for r in found.collect()} == {i: judged(url, t) for i, url, t in captures}
+
+
 def test_quote_levels_and_introductions():
     said = parse_message("I agree.\n\nOn Monday, Kim wrote:\n> Shall we\n> meet?\n>\n> > Hello\n>> again\n\nBye")
     assert said.own == "I agree.\n\n\nBye" and [level for level, _ in said.quotes] == [1, 2]
