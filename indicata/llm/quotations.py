@@ -12,6 +12,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from indicata.llm.batches import in_slices
+from indicata.llm.bit_table import bit_table, may_hold
 from indicata.llm.durable import durable
 
 _QUOTE = re.compile(r"[ \t]{0,3}((?:>[ \t]?)+)")
@@ -113,18 +115,21 @@ def _parsed(messages: DataFrame) -> DataFrame:
                                       "parts:array<struct<passage:long,words:int>>>>")
 
 
-def _said_parts(parsed: DataFrame) -> DataFrame:
-    """(sent, message_id, passage) of every part that a message says itself."""
+def _said_parts(parsed: DataFrame, quoted: DataFrame) -> DataFrame:
+    """(sent, message_id, passage) of the parts that a message says itself and that may be
+    among the ``quoted`` ones."""
     kind = parsed.schema["message_id"].dataType.simpleString()
+    shared = parsed.sparkSession.sparkContext.broadcast(bit_table(quoted.select("passage")))
 
     def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, text=2):
             found = [{h for lines in parse_message(text, key=list).passages for h in passage_parts(lines)}
                      for text in batch.column(2).to_pylist()]
-            row = pa.array([i for i, hashes in enumerate(found) for _ in hashes], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row),
-                                              pa.array([h for hashes in found for h in hashes], pa.int64())],
-                                             ["sent", "message_id", "passage"])
+            row = np.repeat(np.arange(len(found)), [len(hashes) for hashes in found])
+            part = np.array([h for hashes in found for h in hashes], np.int64)
+            kept = may_hold(shared.value, part)
+            yield pa.RecordBatch.from_arrays([*(batch.column(i).take(pa.array(row[kept], pa.int64())) for i in (0, 1)),
+                                              pa.array(part[kept])], ["sent", "message_id", "passage"])
 
     return parsed.select("sent", "message_id", "text").mapInArrow(parts, f"sent long, message_id {kind}, passage long")
 
@@ -149,7 +154,7 @@ def _replies(parsed: DataFrame) -> DataFrame:
     if trimmed.isEmpty():
         return found
     #: The original that shares most with the quotes of a level; the latest of equals.
-    shared = (_originals(_said_parts(parsed), trimmed, span).groupBy("message_id", "level", "original")
+    shared = (_originals(_said_parts(parsed, trimmed), trimmed, span).groupBy("message_id", "level", "original")
               .agg(F.sum("words").alias("words")).groupBy("message_id")
               .agg(F.min(F.struct("level", (-F.col("words")).alias("less"), (-F.col("original.sent")).alias("age"),
                                   F.col("original.message_id").alias("to"))).alias("best"))
@@ -165,8 +170,7 @@ def _originals(said: DataFrame, quoted: DataFrame, span: Column) -> DataFrame:
     A passage that very many messages share is searched in ranges of time, and only the
     latest original of each range is carried on to the next ones.
     """
-    wanted = quoted.select("passage").distinct()
-    both = (said.join(wanted, "passage", "left_semi").withColumns({"level": F.lit(None).cast("int"), "words": F.lit(None).cast("int")})
+    both = (said.withColumns({"level": F.lit(None).cast("int"), "words": F.lit(None).cast("int")})
             .unionByName(quoted).withColumn("range", span))
     original = F.when(F.col("level").isNull(), F.struct("sent", "message_id"))
     #: Quotes before originals of the same moment, so that a message never answers itself.
@@ -189,11 +193,13 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     The outermost quote level that has an original decides, in whole passages or, where
     they have none, in parts.  Messages that quote nothing
     known begin a conversation; so do those with a null or empty text or a null time.
-    Rows that repeat a message_id count as one message; other columns are ignored.
+    Equal rows count as one message.  Different ones stay apart, also under one message_id
+    or none; they may answer others and be answered like any.  Other columns are ignored.
     """
     messages = messages.select("message_id", F.col("sent").cast("long").alias("sent"),
                                F.col("role").cast("string").alias("role"), F.col("text").cast("string").alias("text"))
-    parsed = durable(_parsed(messages.where("message_id is not null").dropDuplicates(["message_id"])))
+    known = F.struct(F.col("message_id").alias("id"), F.xxhash64("sent", "role", "text").alias("mark"))
+    parsed = durable(_parsed(messages.withColumn("message_id", known).dropDuplicates(["message_id"])))
     replies = _replies(parsed.where("sent is not null"))
     replies = durable(replies)
     climbing, arrived = replies.select("message_id", F.col("reply_to").alias("top"), F.lit(1).alias("depth")), []
@@ -211,5 +217,5 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     for part in arrived:
         nodes = nodes.unionByName(part)
     return (parsed.join(nodes.join(replies, "message_id"), "message_id", "left")
-            .select(F.coalesce("top", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
-                    "message_id", "reply_to", "sent", "role", "text"))
+            .select(F.coalesce("top", "message_id")["id"].alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
+                    F.col("message_id.id").alias("message_id"), F.col("reply_to.id").alias("reply_to"), "sent", "role", "text"))

@@ -1,9 +1,11 @@
 import datetime as dt
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from indicata.llm.quotations import link_quotations, parse_message
+from indicata.llm import quotations
+from indicata.llm.quotations import link_quotations, parse_message, passage_hash, passage_parts
 from indicata.llm.url_lists import judge_captures, time_blocks
 
 
@@ -107,3 +109,48 @@ def test_a_long_chain_of_replies(spark):
     rows = [(i, i, "a", f"say {i}" + (f"\n> say {i - 1}" if i else "")) for i in range(40)]
     found = link_quotations(spark.createDataFrame(rows, "message_id long, sent long, role string, text string")).collect()
     assert sorted((r.message_id, r.conversation_id, r.depth) for r in found) == [(i, 0, i) for i in range(40)]
+
+
+def plain_links(messages):
+    """For each message the one it answers, by looking through all earlier ones.
+
+    The outermost level counts at which a passage, or failing that a part of one, was said
+    before; among passages the latest original, among parts the one that shares most words."""
+    parsed = [(sent, mid, parse_message(text or "", key=list)) for mid, sent, _, text in messages]
+    for sent, mid, message in parsed:
+        earlier = [(t, m, other) for t, m, other in parsed if None not in (t, sent) and t < sent]
+        whole = [(level, -t, m) for level, lines in message.quotes for t, m, other in earlier
+                 if passage_hash(lines) in map(passage_hash, other.passages)]
+        shared = Counter()
+        for level, lines in message.quotes:
+            if not whole or level < min(whole)[0]:
+                for part, words in passage_parts(lines).items():
+                    said = [(t, m) for t, m, other in earlier if any(part in passage_parts(x) for x in other.passages)]
+                    if said:
+                        shared[level, max(said)] += words
+        parts = [(level, -words, -t, m) for (level, (t, m)), words in shared.items()]
+        yield mid, (min(parts) if parts else min(whole, default=(None,)))[-1]
+
+
+def test_links_equal_a_search_over_all(spark, monkeypatch):
+    """Made-up messages, a third of which say the same."""
+    monkeypatch.setattr(quotations, "RANGE_ROWS", 20)
+    draw, messages = random.Random(12), []
+    said = [" ".join(draw.choices("to be or not is the question whether it ends".split(), k=9)) + "." for _ in range(30)]
+    for i in range(240):
+        own = "Thanks!" if i % 3 == 0 else " ".join(draw.sample(said, 2))
+        quotes = [f"{'> ' * draw.randrange(1, 3)}{draw.choice(['Thanks!', draw.choice(said), ' '.join(draw.sample(said, 2))])}" for _ in range(draw.randrange(3))]
+        messages.append((i, i, "user", "\n\n".join([own, *quotes])))
+    found = link_quotations(spark.createDataFrame(messages, "message_id long, sent long, role string, text string")).collect()
+    assert {r.message_id: r.reply_to for r in found} == dict(plain_links(messages))
+
+
+def test_no_message_is_lost(spark):
+    """Made-up messages without an id, under one id, repeated, and a very long one."""
+    rows = [(None, 1, "user", "Where is the key to the old shed?"), (7, 2, "user", "Who has seen my blue umbrella?"),
+            (7, 3, "user", "When does the last train leave?"), (7, 3, "user", "When does the last train leave?"), (None, None, None, None),
+            (8, 4, "user", "On the hook.\n\n> Where is the key to the old shed?"), (9, 5, "user", "Me.\n\n> Who has seen my blue umbrella?"),
+            (10, 6, "user", "At ten.\n\n> When does the last train leave?"), (11, 7, "user", "word and " * 100_000)]
+    found = link_quotations(spark.createDataFrame(rows, "message_id long, sent long, role string, text string")).collect()
+    assert len(found) == len(rows) - 1
+    assert {(r.message_id, r.conversation_id, r.depth) for r in found if r.sent in (4, 5, 6)} == {(8, None, 1), (9, 7, 1), (10, 7, 1)}
