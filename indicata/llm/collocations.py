@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from indicata.llm import quotient_filter as qf
 from indicata.llm.batches import in_slices
+from indicata.llm.bit_table import bit_table, may_hold
 from indicata.llm.durable import durable, sent_if_few
 
 LEAST_COUNT = 30
@@ -27,8 +28,6 @@ PART_PERCENT = 80
 BEST = 2000
 #: Different phrases to expect in a shard, about.
 SHARD_PHRASES = 1 << 20
-#: Bits of the table of frequent pairs.  A fuller table only lets more phrases be counted.
-PAIR_BITS = 27
 
 _WORD_PARTS = 256
 _BREAK = "\n"
@@ -51,7 +50,8 @@ def _packed(numbers: np.ndarray) -> bytes:
 
 
 def _slices(docs: DataFrame) -> DataFrame:
-    """(slice, lang, size, places, words, times): texts of one language by word places."""
+    """(slice, lang, size, places, words, times): texts of one language by word places.  The
+    words are one string, divided by tabs."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
@@ -59,10 +59,10 @@ def _slices(docs: DataFrame) -> DataFrame:
                 places, words, times = _word_places(batch.column(1).filter(pc.equal(batch.column(0), lang)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang.as_py()]), pa.array([len(places)], pa.int64()), pa.array([_packed(places)], pa.binary()),
-                     pa.array([words.to_pylist()], pa.list_(pa.string())), pa.array([times.tolist()], pa.list_(pa.int64()))],
+                     pa.array(["\t".join(words.to_pylist())]), pa.array([times.tolist()], pa.list_(pa.int32()))],
                     ["lang", "size", "places", "words", "times"])
 
-    sliced = docs.mapInArrow(encode, "lang string, size long, places binary, words array<string>, times array<long>")
+    sliced = docs.mapInArrow(encode, "lang string, size long, places binary, words string, times array<int>")
     return durable(sliced.withColumn("slice", F.monotonically_increasing_id()))
 
 
@@ -92,10 +92,10 @@ def _translated(slices: DataFrame, words: DataFrame, vocabulary: DataFrame) -> D
                    .applyInArrow(translate, "size long, numbers binary"))
 
 
-def _pair_spots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Where the table of frequent pairs has a scrambled pair."""
+def _pair_marks(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A number for each scrambled pair, by which the table of frequent pairs knows it."""
     mixed = (left * np.uint64(0x9E3779B97F4A7C15)) ^ (right * np.uint64(0xC2B2AE3D27D4EB4F))
-    return ((mixed * np.uint64(0x165667B19E3779F9)) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+    return ((mixed * np.uint64(0x165667B19E3779F9)) >> np.uint64(24)).astype(np.int64)
 
 
 _FILTER = ("words int, shard int, quotient_bits int, runs binary, left_rest binary, right_rest binary, times binary")
@@ -103,7 +103,7 @@ _FILTER = ("words int, shard int, quotient_bits int, runs binary, left_rest bina
 
 def _count_phrases(slices: DataFrame, sizes: tuple[int, ...], bits: int, shard_bits: int, least_count: int,
                    pairs: np.ndarray | None = None) -> DataFrame:
-    """(phrase, times, spot) of the phrases of ``sizes`` words that occur often enough."""
+    """(phrase, times, mark) of the phrases of ``sizes`` words that occur often enough."""
     shared = slices.sparkSession.sparkContext.broadcast(pairs)
 
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,8 +112,8 @@ def _count_phrases(slices: DataFrame, sizes: tuple[int, ...], bits: int, shard_b
             fits = (numbers[:-1] != 0) & (numbers[1:] != 0)  # by the first word of each pair
             if shared.value is not None:
                 at = np.flatnonzero(fits)
-                spots = _pair_spots(*qf.scramble(np.stack([numbers[at], numbers[at + 1]], axis=1), bits))
-                fits[at] = (shared.value[spots >> 6] >> (spots & 63).astype(np.uint64)) & np.uint64(1) == 1
+                pair = np.stack([numbers[at], numbers[at + 1]], axis=1)
+                fits[at] = may_hold(shared.value, _pair_marks(*qf.scramble(pair, bits)))
             for n in sizes:
                 whole = np.ones(max(len(fits) - n + 2, 0), bool)
                 for i in range(n - 1):
@@ -135,19 +135,10 @@ def _count_phrases(slices: DataFrame, sizes: tuple[int, ...], bits: int, shard_b
         left, right, times = (part[merged.times >= least_count] for part in merged)
         words = qf.unscramble(left, right, n, bits).astype(np.int64)
         phrases = pa.ListArray.from_arrays(pa.array(np.arange(len(words) + 1) * n, pa.int32()), pa.array(words.ravel()))
-        return pa.table({"phrase": phrases, "times": pa.array(times), "spot": pa.array(_pair_spots(left, right))})
+        return pa.table({"phrase": phrases, "times": pa.array(times), "mark": pa.array(_pair_marks(left, right))})
 
     filters = slices.select("size", "numbers").mapInArrow(fill, _FILTER)
-    return durable(filters.groupBy("words", "shard").applyInArrow(merge, "phrase array<long>, times long, spot long"))
-
-
-def _pair_table(pairs: DataFrame) -> np.ndarray:
-    """A bit for every frequent pair; other pairs may share it."""
-    cells = (pairs.groupBy(F.shiftright("spot", 6).alias("cell"))
-             .agg(F.expr("bit_or(shiftleft(1L, cast(spot & 63 as int)))").alias("bits")).toArrow())
-    table = np.zeros(1 << PAIR_BITS - 6, np.uint64)
-    table[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
-    return table
+    return durable(filters.groupBy("words", "shard").applyInArrow(merge, "phrase array<long>, times long, mark long"))
 
 
 def _scored(phrases: DataFrame, counts: DataFrame, part_percent: int) -> DataFrame:
@@ -184,8 +175,8 @@ def collocations(docs: DataFrame, *, least_count: int = LEAST_COUNT, part_percen
     """
     slices = _slices(docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                                  F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")))
-    words = (slices.select("slice", "lang", F.posexplode(F.arrays_zip("words", "times")).alias("place", "w"))
-             .select("slice", "lang", (F.col("place") + 1).alias("place"), F.col("w.words").alias("word"), "w.times"))
+    words = (slices.select("slice", "lang", F.posexplode(F.arrays_zip(F.split("words", "\t").alias("word"), "times")).alias("place", "w"))
+             .select("slice", "lang", (F.col("place") + 1).alias("place"), "w.word", "w.times").where("times is not null"))
     totals = words.groupBy("lang").agg(F.sum("times").alias("n"))
     frequent = words.groupBy("lang", "word").agg(F.sum("times").alias("times")).where(F.col("times") >= least_count)
     vocabulary = sent_if_few(_numbered(frequent))
@@ -195,7 +186,7 @@ def collocations(docs: DataFrame, *, least_count: int = LEAST_COUNT, part_percen
 
     numbers = _translated(slices, words, vocabulary)
     pairs = _count_phrases(numbers, (2,), bits, shard_bits, least_count)
-    longer = _count_phrases(numbers, tuple(range(3, MOST_WORDS + 1)), bits, shard_bits, least_count, _pair_table(pairs))
+    longer = _count_phrases(numbers, tuple(range(3, MOST_WORDS + 1)), bits, shard_bits, least_count, bit_table(pairs.select("mark")))
     phrases = pairs.unionByName(longer).select("phrase", "times")
     counts = phrases.unionByName(vocabulary.select(F.array(F.col("number").cast("long")).alias("phrase"), "times"))
 

@@ -63,13 +63,16 @@ def count(left: np.ndarray, right: np.ndarray, times: np.ndarray | None, half: i
 
 
 def _trimmed(values: np.ndarray, bits: int) -> bytes:
-    """The ``bits`` lowest bits of each value, in whole bytes."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :-(-bits // 8)].tobytes()
+    """The ``bits`` lowest bits of each value, one after the other."""
+    octets = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :-(-bits // 8)]
+    return np.packbits(np.unpackbits(octets, axis=1, count=bits, bitorder="little")).tobytes() if bits else b""
 
 
 def _widened(data: bytes, bits: int, count: int) -> np.ndarray:
     wide = np.zeros((count, 8), np.uint8)
-    wide[:, :-(-bits // 8)] = np.frombuffer(data, np.uint8).reshape(count, -(-bits // 8))
+    if bits:
+        flat = np.unpackbits(np.frombuffer(data, np.uint8), count=count * bits).reshape(count, bits)
+        wide[:, :-(-bits // 8)] = np.packbits(flat, axis=1, bitorder="little")
     return wide.view("<u8")[:, 0]
 
 
@@ -90,7 +93,7 @@ def unpack(packed: tuple[int, bytes, bytes, bytes, bytes], half: int, shard: int
     runs = np.frombuffer(runs, f"u{len(runs) >> quotient_bits}").astype(np.int64)
     size, rest = int(runs.sum()), half - shard_bits - quotient_bits
     high = np.repeat(np.arange(len(runs), dtype=np.uint64), runs) | np.uint64(shard << quotient_bits)
-    low = _widened(left, rest, size) & np.uint64((1 << rest) - 1) if rest else np.uint64(0)
+    low = _widened(left, rest, size)
     return Counts((high << np.uint64(rest) if rest < 64 else high * np.uint64(0)) | low, _widened(right, half, size),
                   np.frombuffer(times, f"u{len(times) // size}").astype(np.int64) if size else np.zeros(0, np.int64))
 
