@@ -32,13 +32,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     from indicata.session import build_session
+    from indicata.sinks.writers import CSV_OPTIONS
 
     spark = build_session()
     if args.command == "run":
         df = catalog.jobs()[args.name](spark, args.tables)
         writer = df.write.mode("overwrite")
         if args.format == "csv":
-            writer = writer.option("header", True)
+            writer = writer.options(**CSV_OPTIONS)
         writer.format(args.format).save(args.out)
         return 0
     from indicata.plans import jobs

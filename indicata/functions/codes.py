@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from indicata.functions._util import as_col
 
 
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def normalize_code(c) -> Column:
-    """Entity code trimmed and upper-cased; NULL when NULL or blank.
+    """Entity code without white space at its ends, upper-cased; NULL when NULL or blank.
 
     Inner characters are kept, so ``' lm '`` and ``'Lm'`` both become ``'LM'``.
     """
-    trimmed = F.trim(as_col(c))
+    trimmed = F.trim(as_col(c), F.lit(WHITE_SPACE))
     return F.when(trimmed != "", F.upper(trimmed))
 
 

@@ -6,13 +6,13 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 
-from indicata.plans import alignment, health, outcome, prices, refresh, reports, trends
+from indicata.plans import alignment, anomalies, comparisons, health, nowcast, outcome, prices, refresh, reports, trends
 from indicata.streaming import jobs as streams
 
-_MODULES = (health, prices, reports, alignment, trends, outcome, streams, refresh)
+_MODULES = (health, prices, reports, alignment, trends, nowcast, anomalies, comparisons, outcome, streams, refresh)
 _NOT_QUERIES = {"reports", "responses", "bars", "region_names", "sector_lines_table",
                 "rate_lines_table", "training_rows", "split_rows", "model_path",
-                "load_or_train", "stream_root"}
+                "load_or_train", "stream_root", "monthly_series_with_baseline"}
 
 
 def jobs() -> dict[str, Callable]:

@@ -179,7 +179,7 @@ def quarantined_reports(docs: DataFrame) -> DataFrame:
 
 def current_daily_panel(spark: SparkSession, tables: str) -> DataFrame:
     """The current daily panel: one row per unit and day, later revisions replacing
-    earlier versions; see ``jobs.run_panel_upsert`` for the incremental form."""
+    earlier versions; see ``streaming.jobs`` for the incremental form."""
     return _records(spark, tables, RECORD_FIELDS).select(*PANEL_COLUMNS)
 
 
@@ -377,7 +377,11 @@ def weekly_cases_as_known(spark: SparkSession, tables: str) -> DataFrame:
     Each version of a unit's day is current from the first month start after its
     publication to that of the next version.  The versions are summed per week and
     such span first, so only those few sums are repeated for every month they cover."""
-    docs = reports(spark, tables)
+    return cases_as_known(reports(spark, tables))
+
+
+def cases_as_known(docs: DataFrame) -> DataFrame:
+    """``weekly_cases_as_known`` from documents; no rows if none has a publication time."""
     known = F.add_months(F.trunc("last_updated", "month"), 1)
     order = (Window.partitionBy("unit_id", "obs_date")
              .orderBy(F.col("last_updated").asc_nulls_first(), F.col("report_id")))
@@ -389,7 +393,7 @@ def weekly_cases_as_known(spark: SparkSession, tables: str) -> DataFrame:
              .where("since < until").groupBy(week_start("obs_date").alias("week_start"), "since", "until")
              .agg(F.sum("change_cases").alias("cases")))
     months = docs.agg(F.struct(F.min(known).alias("first"), F.max(known).alias("last"))).scalar()
-    spans = spans.withColumn("months", months)
+    spans = spans.withColumn("months", months).where("months.first is not null")
     first = F.greatest("since", "months.first")
     last = F.least(F.add_months("until", -1), F.col("months.last"))
     as_of = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))

@@ -120,7 +120,7 @@ def bars(spark: SparkSession, tables: str) -> DataFrame:
 
 def land_daily_bars(spark: SparkSession, tables: str) -> DataFrame:
     """Typed daily bars per ticker from 2019-01-01, with the ISO weekday; see
-    ``jobs.run_bars_landing`` for the landing with quarantine."""
+    ``jobs.land_bars`` for the landing with quarantine."""
     return bars(spark, tables)
 
 
@@ -236,6 +236,32 @@ def ticker_fetch_freshness(spark: SparkSession, tables: str) -> DataFrame:
     return out.withColumn("days_behind", F.datediff(F.to_date("latest_fetch"), F.col("last_bar")))
 
 
+def split_adjusted_closes(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily closes and volumes of prices as traded, restated for every later share split."""
+    return adjusted_bars(daily_bars(read_table(spark, tables, "traded_responses")),
+                         current_splits(read_table(spark, tables, "share_splits")))
+
+
+def current_splits(notices: DataFrame) -> DataFrame:
+    """``notices`` -> (ticker, ex_date, ratio): the latest notice of each split with a day and
+    both share counts; ``ratio`` is the new shares for an old one."""
+    known = notices.where("ex_date is not null and new_shares > 0 and old_shares > 0").withColumn(
+        "ticker", strip_suffix(normalize_code("symbol"), EXCHANGE_SUFFIX))
+    latest = keep_latest(known, ["ticker", "ex_date"], [F.col("announced_at").desc_nulls_last(), F.col("split_id").desc()])
+    return latest.select("ticker", "ex_date", (F.col("new_shares") / F.col("old_shares")).alias("ratio"))
+
+
+def adjusted_bars(b: DataFrame, splits: DataFrame) -> DataFrame:
+    """Closes and volumes in today's shares: ``factor`` is the product of all splits after
+    the bar's day.  A ticker has few splits, so they travel as one list."""
+    per_ticker = splits.groupBy("ticker").agg(F.collect_list(F.struct("ex_date", "ratio")).alias("splits"))
+    later = F.filter("splits", lambda s: s.ex_date > F.col("obs_date"))
+    factor = F.coalesce(F.aggregate(later, F.lit(1.0), lambda product, s: product * s.ratio), F.lit(1.0))
+    return (b.join(per_ticker, "ticker", "left").withColumn("factor", factor)
+            .select("ticker", "obs_date", "close", "factor", (F.col("close") / F.col("factor")).alias("adjusted_close"),
+                    (F.col("volume") * F.col("factor")).alias("adjusted_volume")))
+
+
 CLOSE_QUANTILES = (0.1, 0.5, 0.9)
 QUANTILE_ACCURACY = 10000
 DISTINCT_RSD = 0.01

@@ -94,3 +94,14 @@ d AS (SELECT ticker, max(obs_date) AS last_bar FROM bars GROUP BY 1)
 SELECT ticker, last_bar, latest_fetch,
        CAST(date_diff('day', last_bar, CAST(latest_fetch AS DATE)) AS INTEGER) AS days_behind
 FROM l LEFT JOIN d USING (ticker)"""
+
+SPLIT_ADJUSTED_CLOSES = f"""WITH {_BARS.replace("FROM price_responses", "FROM traded_responses")},
+l AS (SELECT ticker, ex_date, ratio FROM (
+        SELECT regexp_replace(upper(trim(symbol)), '\\.TRT$', '') AS ticker, ex_date, new_shares / old_shares AS ratio,
+               row_number() OVER (PARTITION BY regexp_replace(upper(trim(symbol)), '\\.TRT$', ''), ex_date
+                                  ORDER BY announced_at DESC NULLS LAST, split_id DESC) AS n
+        FROM share_splits WHERE ex_date IS NOT NULL AND new_shares > 0 AND old_shares > 0) WHERE n = 1),
+f AS (SELECT b.ticker, b.obs_date, b.close, b.volume,
+             coalesce((SELECT product(ratio) FROM l WHERE l.ticker = b.ticker AND l.ex_date > b.obs_date), 1.0) AS factor
+      FROM bars b)
+SELECT ticker, obs_date, close, factor, close / factor AS adjusted_close, volume * factor AS adjusted_volume FROM f"""

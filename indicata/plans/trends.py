@@ -251,8 +251,20 @@ def downturn_and_recovery(spark: SparkSession, tables: str) -> DataFrame:
     """Every ticker's and sector's lowest month since 2020 against its 2019 mean, and the
     first month from then on that reached that mean again (NULL when none has).
 
-    Monthly means are rounded to eight decimals before they are compared.  A series has
-    one value a month, so its list of months is bounded by the calendar."""
+    Monthly means are rounded to eight decimals before they are compared."""
+    series = monthly_series_with_baseline(spark, tables).where("baseline is not null and trough is not null")
+    back = F.filter("months", lambda m: (m.month >= F.col("trough.month")) & (m.value >= F.col("baseline")))
+    return series.select(
+        "kind", "name", "baseline", F.col("trough.month").alias("trough_month"),
+        F.col("trough.value").alias("trough_value"),
+        share_pct(F.col("trough.value") - F.col("baseline"), "baseline").alias("change_pct"),
+        F.array_min(F.transform(back, lambda m: m.month)).alias("recovered_month"))
+
+
+def monthly_series_with_baseline(spark: SparkSession, tables: str) -> DataFrame:
+    """Every ticker's and sector's mean of 2019 (``baseline``), its later ``months`` with
+    their mean values, and the lowest of them (``trough``).  A series has one value a month,
+    so its list of months is bounded by the calendar."""
     closes = prices.bars(spark, tables).select(F.lit("ticker").alias("kind"), F.col("ticker").alias("name"),
                                                "obs_date", F.col("close").alias("value"))
     cells = reports.sector_cells(reports.sector_lines_table(spark, tables)).select(
@@ -262,13 +274,6 @@ def downturn_and_recovery(spark: SparkSession, tables: str) -> DataFrame:
                .agg(F.avg("value").alias("value")).where("value is not null"))
     year = F.year("month")
     later = F.when(year > BASELINE_YEAR, F.struct(F.round("value", VALUE_DECIMALS).alias("value"), "month"))
-    series = (monthly.groupBy("kind", "name")
-              .agg(F.round(F.avg(F.when(year == BASELINE_YEAR, F.col("value"))), VALUE_DECIMALS).alias("baseline"),
-                   F.min(later).alias("trough"), F.collect_list(later).alias("months"))
-              .where("baseline is not null and trough is not null"))
-    back = F.filter("months", lambda m: (m.month >= F.col("trough.month")) & (m.value >= F.col("baseline")))
-    return series.select(
-        "kind", "name", "baseline", F.col("trough.month").alias("trough_month"),
-        F.col("trough.value").alias("trough_value"),
-        share_pct(F.col("trough.value") - F.col("baseline"), "baseline").alias("change_pct"),
-        F.array_min(F.transform(back, lambda m: m.month)).alias("recovered_month"))
+    return (monthly.groupBy("kind", "name")
+            .agg(F.round(F.avg(F.when(year == BASELINE_YEAR, F.col("value"))), VALUE_DECIMALS).alias("baseline"),
+                 F.min(later).alias("trough"), F.collect_list(later).alias("months")))

@@ -8,7 +8,8 @@ import math
 import duckdb
 
 TABLES = ("health_reports", "region_names", "price_responses", "watchlist",
-          "sector_report_lines", "rate_report_lines", "whatif_rows")
+          "sector_report_lines", "rate_report_lines", "whatif_rows",
+          "census_areas", "traded_responses", "share_splits")
 
 
 def duck(tables: str) -> duckdb.DuckDBPyConnection:

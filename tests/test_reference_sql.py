@@ -7,7 +7,8 @@ import pytest
 
 from tests.compare import differences, duck, sql_rows
 
-MODULES = ("health", "prices", "reports", "alignment", "trends", "outcome")
+MODULES = ("health", "prices", "reports", "alignment", "trends", "outcome", "nowcast",
+           "anomalies", "comparisons")
 
 
 def _pairs():
