@@ -10,7 +10,7 @@ The same ticker and day can come in several responses; the latest fetch wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType, LongType, MapType, StringType, StructField, StructType, TimestampNTZType,
@@ -227,10 +227,9 @@ def ticker_fetch_freshness(spark: SparkSession, tables: str) -> DataFrame:
     whose fetches keep failing grows stale.  A response's last day is read off the keys
     of its series; no bar is exploded and one aggregation serves both dates."""
     parsed = with_payload(responses(spark, tables))
-    asked = strip_suffix(normalize_code("symbol"), EXCHANGE_SUFFIX)
     last_day = F.array_max(F.transform(F.map_keys("series"), parse_iso_date))
     has_bars = F.col("valid") & (last_day >= F.lit(BARS_START).cast("date"))
-    out = (parsed.select(F.when(F.col("valid"), ticker_of()).otherwise(asked).alias("ticker"),
+    out = (parsed.select(answered_ticker().alias("ticker"),
                          F.when(has_bars, last_day).alias("day"), "fetched_at")
            .groupBy("ticker").agg(F.max("day").alias("last_bar"), F.max("fetched_at").alias("latest_fetch")))
     return out.withColumn("days_behind", F.datediff(F.to_date("latest_fetch"), F.col("last_bar")))
@@ -262,6 +261,41 @@ def adjusted_bars(b: DataFrame, splits: DataFrame) -> DataFrame:
                     (F.col("volume") * F.col("factor")).alias("adjusted_volume")))
 
 
+def answered_ticker():
+    """The ticker of a parsed response: its own, or the one asked for if it is unusable."""
+    return F.when(F.col("valid"), ticker_of()).otherwise(strip_suffix(normalize_code("symbol"), EXCHANGE_SUFFIX))
+
+
+QUIET_DAYS = 90
+
+
+def stale_tickers(spark: SparkSession, tables: str) -> DataFrame:
+    """Spells of more than 90 days in which a ticker had no usable response; see
+    ``streaming.jobs`` for the alarms raised while responses arrive."""
+    return quiet_spells(heard_responses(responses(spark, tables)))
+
+
+def heard_responses(resp: DataFrame) -> DataFrame:
+    """(ticker, fetched_at, valid) of every response."""
+    return with_payload(resp).select(answered_ticker().alias("ticker"), "fetched_at", "valid")
+
+
+def quiet_spells(heard: DataFrame) -> DataFrame:
+    """Per ticker the spells of more than ``QUIET_DAYS`` without a usable response.
+
+    A spell begins with the ticker's first response and with each usable one, and ends with
+    the next usable one (``resumed_at``) or, so far, with the latest response of any ticker.
+    A ticker has few responses, which are reduced to one row per time first."""
+    latest = heard.agg(F.max("fetched_at")).scalar()
+    order = Window.partitionBy("ticker").orderBy("fetched_at")
+    starts = (heard.groupBy("ticker", "fetched_at").agg(F.max("valid").alias("valid"))
+              .withColumn("place", F.row_number().over(order)).where("valid or place = 1"))
+    spells = starts.select("ticker", F.col("fetched_at").alias("quiet_since"),
+                           (F.col("fetched_at") + F.make_dt_interval(F.lit(QUIET_DAYS))).alias("alarm_at"),
+                           F.lead("fetched_at").over(order).alias("resumed_at"))
+    return spells.where(F.coalesce("resumed_at", latest) > F.col("alarm_at"))
+
+
 CLOSE_QUANTILES = (0.1, 0.5, 0.9)
 QUANTILE_ACCURACY = 10000
 DISTINCT_RSD = 0.01

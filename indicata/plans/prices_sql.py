@@ -105,3 +105,12 @@ f AS (SELECT b.ticker, b.obs_date, b.close, b.volume,
              coalesce((SELECT product(ratio) FROM l WHERE l.ticker = b.ticker AND l.ex_date > b.obs_date), 1.0) AS factor
       FROM bars b)
 SELECT ticker, obs_date, close, factor, close / factor AS adjusted_close, volume * factor AS adjusted_volume FROM f"""
+
+STALE_TICKERS = f"""WITH {_CHECKED},
+h AS (SELECT CASE WHEN reason IS NULL THEN regexp_replace(json_extract_string(body, '$."Meta Data"."2. Symbol"'), '\\.TRT$', '')
+                  ELSE regexp_replace(upper(trim(symbol)), '\\.TRT$', '') END AS ticker, fetched_at, reason IS NULL AS valid FROM r),
+s AS (SELECT DISTINCT ticker, fetched_at AS quiet_since FROM h
+      WHERE valid OR fetched_at = (SELECT min(fetched_at) FROM h f WHERE f.ticker = h.ticker)),
+e AS (SELECT *, quiet_since + INTERVAL 90 DAYS AS alarm_at,
+             (SELECT min(fetched_at) FROM h n WHERE n.ticker = s.ticker AND valid AND fetched_at > quiet_since) AS resumed_at FROM s)
+SELECT * FROM e WHERE coalesce(resumed_at, (SELECT max(fetched_at) FROM h)) > alarm_at"""

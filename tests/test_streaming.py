@@ -182,3 +182,22 @@ def test_watermarked_totals_do_not_depend_on_the_order_of_versions(spark, tmp_pa
         S.run_watermarked_weekly_stream(spark, src, str(tmp_path / name / "w"), str(tmp_path / name / "ck"),
                                         available_now=True).awaitTermination()
         assert [r.cases_per_week for r in spark.read.parquet(str(tmp_path / name / "w")).collect()] == [7]
+
+
+def test_stale_alarms_are_raised_once_across_restarts(spark, odd, tmp_path):
+    """In an order of arrival that isn't that of the fetches, with a stop in between."""
+    pieces = split_table(spark, odd, "price_responses", ["response_id"], str(tmp_path / "src"), 4)[::-1]
+    landing = tmp_path / "tables" / "price_responses.parquet"
+    landing.mkdir(parents=True)
+    root = str(tmp_path / "out")
+    for k in (2, 4):
+        feed(pieces, landing, k)
+        src = stream_table(spark, str(tmp_path / "tables"), "price_responses", max_files_per_trigger=1)
+        S.run_stale_tickers_stream(spark, src, f"{root}/heard", f"{root}/alarms", f"{root}/ck",
+                                   available_now=True).awaitTermination()
+    spells = prices.quiet_spells(spark.read.parquet(f"{root}/heard").drop("batch"))
+    assert not spells.isEmpty() and same(spells, prices.stale_tickers(spark, odd))
+    alarms = spark.read.parquet(f"{root}/alarms")
+    assert alarms.count() == alarms.select("ticker", "quiet_since").distinct().count()
+    raised = alarms.select("ticker", "quiet_since")
+    assert spells.select("ticker", "quiet_since").exceptAll(raised).isEmpty()
