@@ -4,8 +4,6 @@ days on which health reports came out."""
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
@@ -42,15 +40,18 @@ def rates_per_capita(weekly: DataFrame, areas: DataFrame) -> DataFrame:
     return rates.withColumn("cases_rank", F.when(F.col("cases_per_100k").isNotNull(), F.rank().over(order)).cast("int"))
 
 
-@lru_cache(maxsize=64)
-def _spreading(weeks_of: tuple[int, ...]) -> np.ndarray:
-    """The matrix that turns the sums of months into weekly values; ``weeks_of`` gives each
-    week's month by number, -1 for a month without output."""
-    month = np.array(weeks_of)
-    changes = np.diff(np.eye(len(month)), axis=0)
-    sums = (month == np.arange(month.max() + 1)[:, None]).astype(float)
-    system = np.block([[2 * changes.T @ changes, sums.T], [sums, np.zeros((len(sums), len(sums)))]])
-    return np.linalg.solve(system, np.eye(len(system))[:, len(month):])[:len(month)]
+def smoothest_weeks(month: np.ndarray, output: np.ndarray) -> np.ndarray:
+    """The weekly values with the least squared changes whose sums over months are ``output``.
+    ``month`` gives each week's month by number, -1 for a month without output.
+
+    Where changes are least, the series bends by one amount in all weeks of a month, so it is
+    a level plus a bend for each month; the bends add up to nothing."""
+    weeks, sums = np.arange(len(month)), (month == np.arange(len(output))[:, None]).astype(float)
+    bends = -0.5 * np.abs(weeks[:, None] - weeks) @ sums.T
+    size = sums.sum(axis=1)
+    system = np.block([[sums @ bends, size[:, None]], [size, np.zeros(1)]])
+    *bend, level = np.linalg.solve(system, [*output, 0.0])
+    return bends @ np.array(bend) + level
 
 
 def spread_over_weeks(monthly: DataFrame) -> DataFrame:
@@ -62,11 +63,15 @@ def spread_over_weeks(monthly: DataFrame) -> DataFrame:
     the calendar."""
 
     def spread(rows: pd.DataFrame) -> pd.DataFrame:
-        months = pd.PeriodIndex(pd.to_datetime(rows.month_start), freq="M")
-        output = pd.Series(rows.output.to_numpy(float), months).sort_index()
-        fridays = pd.date_range(output.index[0].start_time, output.index[-1].end_time, freq="W-FRI")
-        matrix = _spreading(tuple(output.index.get_indexer(fridays.to_period("M")).tolist()))
-        return pd.DataFrame({"label": rows.label.iloc[0], "week_start": fridays.date, "weekly_output": matrix @ output.to_numpy()})
+        months = np.array(rows.month_start, "datetime64[M]")
+        order = np.argsort(months)
+        months, output = months[order], rows.output.to_numpy(float)[order]
+        first = np.busday_offset(months[0].astype("datetime64[D]"), 0, roll="forward", weekmask="Fri")
+        fridays = np.arange(first, (months[-1] + 1).astype("datetime64[D]"), 7)
+        place = np.searchsorted(months, fridays.astype("datetime64[M]"))
+        place[months[place] != fridays.astype("datetime64[M]")] = -1
+        return pd.DataFrame({"label": rows.label.iloc[0], "week_start": fridays.astype(object),
+                             "weekly_output": smoothest_weeks(place, output)})
 
     return monthly.groupBy("label").applyInPandas(spread, "label string, week_start date, weekly_output double")
 
