@@ -162,7 +162,8 @@ def mask_personal_data(docs: DataFrame, least_score: float = LEAST_SCORE) -> Dat
 
     @F.arrow_udf("string")
     def mask(texts: pa.Array) -> pa.Array:
-        return pa.array([without_personal_data(text, least_score) for text in texts.to_pylist()], pa.string())
+        slices = in_slices([pa.RecordBatch.from_arrays([texts], ["text"])], text=0)
+        return pa.array([without_personal_data(text, least_score) for part in slices for text in part.column(0).to_pylist()], pa.string())
 
     masked = mask(F.col("text").cast("string"))
     columns = {"text": masked}

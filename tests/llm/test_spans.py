@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from indicata.llm.personal_data import (find_personal_data, luhn, mask_personal_data, mod_97, personal_spans,
                                         without_personal_data)
-from indicata.llm.secret_scan import chance_of_writing, encoding_of, find_secrets, proposed_secrets, randomness
+from indicata.llm.secret_scan import _step_up, chance_of_writing, encoding_of, find_secrets, proposed_secrets, randomness
 from indicata.llm.spans import Taken, base_only, count_of, listed
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -27,6 +27,55 @@ def test_fast_patterns_find_what_the_plain_ones_do(text):
         m.span() for m in ADDRESS.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
 
 
+NUMBER = re.compile(r"[0-9]([\x20-]?[0-9])+")
+PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+ASSIGN = re.compile(r"""([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+
+
+def checked(number):
+    """The Luhn sum, digit by digit."""
+    digits = [int(c) for c in reversed(number) if c.isdigit()]
+    return 14 <= len(digits) <= 19 and sum(sum(divmod(d * (1 + i % 2), 10)) for i, d in enumerate(digits)) % 10 == 0
+
+
+@given(st.lists(st.sampled_from(["4111111111111111", "41111111", "5500 0000", "0004", "+", "1", "7 (743) 55", "-", " ", "--", ".", "é", "0" * 14]), max_size=9))
+@settings(max_examples=1500)
+def test_numbers_found_are_those_of_the_plain_patterns(parts):
+    text = "".join(parts)
+    found = personal_spans(text)
+    assert [s[1:3] for s in found if s[0] == "card"] == [m.span() for m in NUMBER.finditer(text) if checked(m[0])]
+    assert [s[1:3] for s in found if s[0] == "phone"] == [
+        m.span() for m in PHONE.finditer(text) if 10 <= sum(c.isdigit() for c in m[0]) <= 15]
+
+
+@given(st.lists(st.sampled_from(["password", "PassWord", "to\u212aen", "token", "api_key", "apikey", "=", ": ", '"', "'", " ", "AKIA", "ABCDEFGH12345678",
+                                 "0123456789ab", "cdef", "G", "x.", "é", "\n"]), max_size=9))
+@settings(max_examples=1500)
+def test_plain_secrets_found_are_those_of_the_plain_patterns(parts):
+    text = "".join(parts)
+    found = proposed_secrets(text)
+    places = lambda kind: [s[1:3] for s in found if s[0] == kind]
+    assert places("assign") == [m.span() for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+    assert places("access") == [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+    assert places("hex") == [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+
+
+def test_step_up_rule_equals_the_plain_one_to_a_step(spark):
+    draw, width = random.Random(9), 2 ** (1 / 16)
+    for ordinary, strange in ((200, 0), (300, 40), (5, 60)):
+        chances = sorted([draw.random() for _ in range(ordinary)] + [draw.random() ** 3 * 1e-3 for _ in range(strange)])
+        rows = spark.createDataFrame([(c, 10, 40) for c in chances], 'score double, start int, end int')
+        cut = _step_up(rows, len(chances), 30.0, 0.05)
+        plain = lambda share: max((k for k, c in enumerate(chances, 1) if c * len(chances) <= share * k), default=0)
+        assert plain(0.05 / width) <= sum(c <= cut for c in chances) <= plain(0.05)
+
+
+def test_very_long_texts(documents):
+    text = "a9 " * 500_000 + "token=abcdef123 " + "f" * 200_000 + " me@example.org"
+    assert [s.kind for s in find_secrets(documents([(1, text)])).first().spans] == ["assign", "hex"]
+    assert [s.kind for s in find_personal_data(documents([(1, text)])).first().spans] == ["email"]
+
+
 @given(st.lists(st.tuples(st.integers(0, 20), st.integers(1, 9)), max_size=6), st.integers(0, 20), st.integers(1, 9))
 def test_taken_places_meet_what_overlaps(places, start, length):
     places = [(a, a + n) for a, n in places]
