@@ -23,7 +23,6 @@ from indicata.operators import (
     count_by_key, explode_map_series, extract_metadata, filter_date_range, filter_weekday, keep_latest,
     weekly_avg_by_key,
 )
-from indicata.operators.reshape import with_columns_once
 from indicata.sources import parse_payloads, read_table
 
 # Keys of a price-service response.
@@ -41,12 +40,13 @@ EXCHANGE_SUFFIX = ".TRT"
 # Bars are kept from this day on.
 BARS_START = "2019-01-01"
 
+DAY_SCHEMA = StructType([StructField(key, StringType()) for key, _, _ in PRICE_FIELDS])
 PAYLOAD_SCHEMA = StructType([
     StructField(META_KEY, MapType(StringType(), StringType())),
-    StructField(SERIES_KEY, MapType(StringType(), StringType())),
+    StructField(SERIES_KEY, MapType(StringType(), DAY_SCHEMA)),
 ])
-# A day's values, parsed on their own so that an unreadable day costs no other.
-DAY_SCHEMA = StructType([StructField(key, StringType()) for key, _, _ in PRICE_FIELDS])
+# For a series with an unreadable day: the text of each, to be parsed on its own.
+DAY_TEXTS_SCHEMA = StructType([StructField(SERIES_KEY, MapType(StringType(), StringType()))])
 
 # A response as a service hands it out: the request and the raw text it gave.
 RESPONSE_SCHEMA = StructType([
@@ -63,12 +63,16 @@ def responses(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def with_payload(resp: DataFrame) -> DataFrame:
-    """Parse each body once and flag usable responses (``valid``)."""
+    """Parse each body once and flag usable responses (``valid``).  Only where a day can't be
+    read is the series parsed again, day by day, so that it costs no other."""
     p = parse_payloads(resp, "body", PAYLOAD_SCHEMA)
     meta, series = F.col(f"payload.`{META_KEY}`"), F.col(f"payload.`{SERIES_KEY}`")
-    has_series = series.isNotNull() | F.array_contains(F.json_object_keys("body"), SERIES_KEY)
+    named = F.array_contains(F.json_object_keys("body"), SERIES_KEY)
+    has_series = series.isNotNull() | named
     valid = F.coalesce(F.map_contains_key(meta, SYMBOL_KEY) & has_series, F.lit(False))
-    series = F.coalesce(series, F.create_map().cast("map<string,string>"))
+    texts = F.from_json("body", DAY_TEXTS_SCHEMA)[SERIES_KEY]
+    by_day = F.when(named, F.transform_values(texts, lambda day, text: F.from_json(text, DAY_SCHEMA)))
+    series = F.coalesce(series, by_day, F.create_map().cast(PAYLOAD_SCHEMA[SERIES_KEY].dataType))
     return p.withColumns({"meta": meta, "series": series, "valid": valid}).drop("payload")
 
 
@@ -108,8 +112,7 @@ def bar_versions(parsed: DataFrame, start: str = BARS_START) -> DataFrame:
                               keep=["ticker", "response_id", "fetched_at"],
                               key_name="day", value_name="fields")
     days = filter_date_range(days.withColumn("obs_date", parse_iso_date("day")), "obs_date", start)
-    days = with_columns_once(days, {"bar": F.from_json("fields", DAY_SCHEMA)})
-    return days.select("ticker", "response_id", "fetched_at", "obs_date", *typed_fields("bar", PRICE_FIELDS))
+    return days.select("ticker", "response_id", "fetched_at", "obs_date", *typed_fields("fields", PRICE_FIELDS))
 
 
 def bars(spark: SparkSession, tables: str) -> DataFrame:
