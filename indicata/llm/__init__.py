@@ -2,6 +2,7 @@
 
 Every module is one step of a corpus job and works on plain DataFrames: language
 identification, URL lists, packing, decontamination, personal data, fingerprints,
-token matrices, quotation linking, secrets and near-duplicates.  ``queries`` applies
+token matrices, quotation linking, secrets, near-duplicates, collocations, repeated lines
+and conversation repair.  ``queries`` applies
 them to a folder of tables.
 """
