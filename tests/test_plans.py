@@ -38,7 +38,9 @@ def test_bodies_are_parsed_once(spark, tiny):
     from indicata.plans import prices
 
     plan = prices.land_daily_bars(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 2  # each body, then each of its days
+    assert plan.count("from_json(StructField(Meta Data") == 1
+    # Any other parsing is for series that this one couldn't read.
+    assert plan.count("from_json") - 1 == 2 * plan.count("THEN transform_values(from_json(")
 
 
 def test_one_unreadable_day_costs_no_other(spark):
