@@ -283,15 +283,26 @@ def heard_responses(resp: DataFrame) -> DataFrame:
     return with_payload(resp).select(answered_ticker().alias("ticker"), "fetched_at", "valid")
 
 
+def outer_responses(heard: DataFrame) -> DataFrame:
+    """The first and last of a ticker's usable and unusable responses in every 30 days.
+
+    These are all that matter to quiet spells, since those between them follow each other
+    too closely.  However often a ticker is fetched, its rows are bounded by the calendar,
+    and rows kept earlier can be joined by new ones and reduced again."""
+    span = F.floor(F.unix_seconds(F.col("fetched_at").cast("timestamp")) / (QUIET_DAYS // 3 * 86400))
+    return (heard.groupBy("ticker", "valid", span.alias("span"))
+            .agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
+            .select("ticker", F.explode(F.array_distinct(F.array("first", "last"))).alias("fetched_at"), "valid"))
+
+
 def quiet_spells(heard: DataFrame) -> DataFrame:
     """Per ticker the spells of more than ``QUIET_DAYS`` without a usable response.
 
     A spell begins with the ticker's first response and with each usable one, and ends with
-    the next usable one (``resumed_at``) or, so far, with the latest response of any ticker.
-    A ticker has few responses, which are reduced to one row per time first."""
+    the next usable one (``resumed_at``) or, so far, with the latest response of any ticker."""
     latest = heard.agg(F.max("fetched_at")).scalar()
     order = Window.partitionBy("ticker").orderBy("fetched_at")
-    starts = (heard.groupBy("ticker", "fetched_at").agg(F.max("valid").alias("valid"))
+    starts = (outer_responses(heard).groupBy("ticker", "fetched_at").agg(F.max("valid").alias("valid"))
               .withColumn("place", F.row_number().over(order)).where("valid or place = 1"))
     spells = starts.select("ticker", F.col("fetched_at").alias("quiet_since"),
                            (F.col("fetched_at") + F.make_dt_interval(F.lit(QUIET_DAYS))).alias("alarm_at"),

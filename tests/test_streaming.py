@@ -1,8 +1,10 @@
 """Streams fed in several batches, with a stop and restart in between, end with
 the same tables as the batch jobs on the whole input."""
 
+import datetime as dt
 import glob
 import os
+import random
 import shutil
 
 from pyspark.sql import Window
@@ -195,9 +197,35 @@ def test_stale_alarms_are_raised_once_across_restarts(spark, odd, tmp_path):
         src = stream_table(spark, str(tmp_path / "tables"), "price_responses", max_files_per_trigger=1)
         S.run_stale_tickers_stream(spark, src, f"{root}/heard", f"{root}/alarms", f"{root}/ck",
                                    available_now=True).awaitTermination()
-    spells = prices.quiet_spells(spark.read.parquet(f"{root}/heard").drop("batch"))
+    spells = S.quiet_tickers(spark, f"{root}/heard")
     assert not spells.isEmpty() and same(spells, prices.stale_tickers(spark, odd))
     alarms = spark.read.parquet(f"{root}/alarms")
     assert alarms.count() == alarms.select("ticker", "quiet_since").distinct().count()
     raised = alarms.select("ticker", "quiet_since")
     assert spells.select("ticker", "quiet_since").exceptAll(raised).isEmpty()
+
+
+def test_few_responses_tell_all_quiet_spells(spark):
+    """Made-up fetch times, dense for weeks and then far apart, against a plain search."""
+    rng, day = random.Random(3), dt.timedelta(days=1)
+    heard = []
+    for ticker in ("A", "B", "C", None):
+        at = dt.datetime(2020, 1, 1)
+        for _ in range(400):
+            at += rng.choice([0, 0.1, 1, 3, rng.choice([1, 1, 1, 29, 89, 90, 91, 200])]) * day
+            heard.append((ticker, at, rng.random() < 0.7))
+    expected, latest = set(), max(at for _, at, _ in heard)
+    for ticker in {t for t, _, _ in heard}:
+        own = [(at, valid) for t, at, valid in heard if t == ticker]
+        usable = {at for at, valid in own if valid}
+        for start in usable | {min(own)[0]}:
+            end = min((at for at in usable if at > start), default=None)
+            if (end or latest) - start > 90 * day:
+                expected.add((ticker, start, start + 90 * day, end))
+    rng.shuffle(heard)
+    schema = "ticker string, fetched_at timestamp_ntz, valid boolean"
+    first, rest = (spark.createDataFrame(part, schema) for part in (heard[:700], heard[700:]))
+    kept = prices.outer_responses(prices.outer_responses(first).unionByName(rest))
+    assert kept.count() < len(heard)
+    found = prices.quiet_spells(kept).collect()
+    assert expected and sorted(map(str, expected)) == sorted(str(tuple(r)) for r in found)
