@@ -1,14 +1,16 @@
 """Readers for the raw inputs: landed tables, nested JSON documents, map-shaped
 payloads, report-style CSV text, key lists and remote fetches."""
 
-from indicata.sources.fetch import fetch_by_key
+from indicata.sources.fetch import fetch_by_key, requester
 from indicata.sources.files import literal_table, read_csv, read_json, read_key_list
 from indicata.sources.payloads import parse_payloads
+from indicata.sources.polling import document_source
 from indicata.sources.report_lines import read_report_lines, report_records
 from indicata.sources.results import read_results
 from indicata.sources.tables import read_table
 
 __all__ = [
-    "fetch_by_key", "literal_table", "parse_payloads", "read_csv", "read_json",
+    "document_source", "fetch_by_key", "literal_table", "parse_payloads", "read_csv", "read_json",
     "read_key_list", "read_report_lines", "read_results", "read_table", "report_records",
+    "requester",
 ]
