@@ -94,12 +94,10 @@ def parse_message(text: str, key: Callable[[list[str]], object] = passage_hash)
 
 def _parsed(messages: DataFrame) -> DataFrame:
     kind = messages.schema["message_id"].dataType.simpleString()
-    part = pa.struct([("passage", pa.int64()), ("words", pa.int32())])
-    quote = pa.struct([("level", pa.int32()), ("passage", pa.int64()), ("parts", pa.list_(part))])
+    quote = pa.struct([("level", pa.int32()), ("passage", pa.int64()), ("said", pa.string())])
 
     def described(level: int, lines: list[str]) -> dict:
-        return {"level": level, "passage": passage_hash(lines),
-                "parts": [{"passage": h, "words": n} for h, n in passage_parts(lines).items()]}
+        return {"level": level, "passage": passage_hash(lines), "said": " ".join(lines)}
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, text=3):
@@ -111,8 +109,24 @@ def _parsed(messages: DataFrame) -> DataFrame:
                                              ["message_id", "sent", "role", "text", "passages", "quotes"])
 
     return messages.mapInArrow(parse, f"message_id {kind}, sent long, role string, text string, "
-                                      "passages array<long>, quotes array<struct<level:int,passage:long,"
-                                      "parts:array<struct<passage:long,words:int>>>>")
+                                      "passages array<long>, quotes array<struct<level:int,passage:long,said:string>>")
+
+
+def _quoted_parts(quotes: DataFrame) -> DataFrame:
+    """``quotes`` (sent, message_id, level, said) -> a row for each part of what is quoted,
+    with its words."""
+    kind = quotes.schema["message_id"].dataType.simpleString()
+
+    def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, text=3):
+            found = [passage_parts([said]) for said in batch.column(3).to_pylist()]
+            row = pa.array(np.repeat(np.arange(len(found)), [len(hashes) for hashes in found]), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(i).take(row) for i in range(3)), pa.array([h for hashes in found for h in hashes], pa.int64()),
+                 pa.array([n for hashes in found for n in hashes.values()], pa.int32())],
+                ["sent", "message_id", "level", "passage", "words"])
+
+    return quotes.mapInArrow(parts, f"sent long, message_id {kind}, level int, passage long, words int")
 
 
 def _said_parts(parsed: DataFrame, quoted: DataFrame) -> DataFrame:
@@ -147,14 +161,13 @@ def _replies(parsed: DataFrame) -> DataFrame:
     whole = durable(_originals(said, quotes.select("sent", "message_id", "q.level", "q.passage", F.lit(0).alias("words")), span)
                     .groupBy("message_id").agg(F.min(F.struct("level", (-F.col("original.sent")).alias("age"),
                                                               F.col("original.message_id").alias("to"))).alias("best")))
-    trimmed = (quotes.join(whole, "message_id", "left").where("best is null or q.level < best.level")
-               .select("sent", "message_id", "q.level", F.explode("q.parts").alias("part"))
-               .select("sent", "message_id", "level", "part.*"))
+    trimmed = durable(_quoted_parts(quotes.join(whole, "message_id", "left").where("best is null or q.level < best.level")
+                                    .select("sent", "message_id", "q.level", "q.said")))
     found = whole.select("message_id", F.col("best.to").alias("reply_to"))
     if trimmed.isEmpty():
         return found
     #: The original that shares most with the quotes of a level; the latest of equals.
-    shared = (_originals(_said_parts(parsed, trimmed), trimmed, span).groupBy("message_id", "level", "original")
+    shared = (_originals(durable(_said_parts(parsed, trimmed)), trimmed, span).groupBy("message_id", "level", "original")
               .agg(F.sum("words").alias("words")).groupBy("message_id")
               .agg(F.min(F.struct("level", (-F.col("words")).alias("less"), (-F.col("original.sent")).alias("age"),
                                   F.col("original.message_id").alias("to"))).alias("best"))
