@@ -3,12 +3,13 @@ feature assembly and scaling, gradient-boosted trees, grid search with
 cross-validation, metrics, persistence and scoring."""
 
 from indicata.models.regression import (
-    assemble_features, cross_validate, fit_gbt, fit_pipeline, fit_scaler, fit_tuned_pipeline, hash_fraction, persist_sized,
-    regression_metrics, save_load_model, scale_features, score, split_train_validation,
+    assemble_features, cross_validate, fit_gbt, fit_pipeline, fit_scaler, fit_tuned_pipeline, group_rows,
+    hash_fraction, persist_sized, regression_metrics, save_load_model, scale_features, score,
+    split_train_validation,
 )
 
 __all__ = [
     "assemble_features", "cross_validate", "fit_gbt", "fit_pipeline", "fit_scaler",
-    "fit_tuned_pipeline", "hash_fraction", "persist_sized", "regression_metrics",
+    "fit_tuned_pipeline", "group_rows", "hash_fraction", "persist_sized", "regression_metrics",
     "save_load_model", "scale_features", "score", "split_train_validation",
 ]

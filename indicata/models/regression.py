@@ -3,15 +3,22 @@
 The split and the cross-validation folds come from a hash of each row's key and a
 seed, so a row's assignment never depends on partitioning, row order or how many
 executors ran the job.
+
+Trees see each feature only through a few cut points.  Rows that lie between the same
+cut points in every feature are the same to them, so each fit runs over such groups,
+weighted by their rows: it grows the trees of all the rows at the cost of the groups,
+whose number soon stops growing with the data.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import Bucketizer, StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
@@ -24,6 +31,10 @@ HASH_BUCKETS = 1_000_000
 # jobs per tree, so fewer, fuller partitions cut scheduling overhead while large
 # tables still get many partitions.
 ROWS_PER_PARTITION = 200_000
+# Values by which a feature is told apart: as many bins as Spark's trees use.
+FEATURE_LEVELS = 32
+# Rows that are searched for those values; Spark's trees look at 10,000.
+LEVEL_ROWS = 100_000
 
 
 def persist_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
@@ -85,9 +96,55 @@ def _gbt(features: str, label: str, seed: int, **params) -> GBTRegressor:
                         stepSize=0.1, seed=seed, **params)
 
 
+def feature_levels(df: DataFrame, features: str) -> list[list[float]]:
+    """Up to ``FEATURE_LEVELS`` ascending values of each entry of the vector column
+    ``features``: all that occur, or even quantiles with both ends.
+
+    They are found in some ``LEVEL_ROWS`` rows, picked by a hash of the row, so they do
+    not depend on partitioning."""
+    plain = [name for name, kind in df.dtypes if kind != "vector"]
+    part = df.count() // LEVEL_ROWS + 1
+    picked = df.where(F.pmod(F.xxhash64(*plain), F.lit(part)) == 0)
+    size = len(df.select(features).first()[0])
+    values = vector_to_array(features)
+    shares = F.array(*(F.lit(i / (FEATURE_LEVELS - 1)) for i in range(FEATURE_LEVELS)))
+    found = picked.select(*(values[i].alias(f"f{i}") for i in range(size))).agg(*(
+        F.when(F.size(F.collect_set(f"f{i}")) <= FEATURE_LEVELS, F.collect_set(f"f{i}"))
+         .otherwise(F.percentile(f"f{i}", shares)) for i in range(size))).first()
+    return [sorted({v for v in levels or () if not math.isnan(v)}) or [0.0] for levels in found]
+
+
+def group_rows(df: DataFrame, features: str, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """Training rows as weighted groups, landed: ``by``, ``features``, the mean ``label``,
+    ``weight`` (rows) and ``spread`` (variance of the label within the group).
+
+    A row counts with the level nearest to it in every feature.  Trees cut half-way
+    between neighbouring levels, so they send each row where they send its group; squared
+    loss needs no more of a group than its mean and weight."""
+    levels = [values if len(values) > 1 else values * 2 for values in feature_levels(df, features)]
+    names, bins = ([f"__{kind}{i}" for i in range(len(levels))] for kind in ("value", "bin"))
+    # A value on a cut point belongs below it, as in trees.
+    cuts = [[-math.inf, *(math.nextafter((a + b) / 2, math.inf) for a, b in zip(v, v[1:])), math.inf] for v in levels]
+    values = vector_to_array(features)
+    rows = df.select(*by, label, *(values[i].alias(name) for i, name in enumerate(names)))
+    binned = Bucketizer(inputCols=names, outputCols=bins, splitsArray=cuts, handleInvalid="keep").transform(rows)
+    groups = binned.groupBy(*by, *bins).agg(F.avg(label).alias(label), F.count(F.lit(1)).cast("double").alias("weight"),
+                                            F.var_pop(label).alias("spread"))
+    # NaN has a bin of its own after the last level.
+    level = [F.array(*map(F.lit, [*v, math.nan]))[F.col(b).cast("int")] for v, b in zip(levels, bins)]
+    return persist_sized(groups.select(*by, array_to_vector(F.array(*level)).alias(features), label, "weight", "spread"))
+
+
+def _for_groups(est: GBTRegressor, groups: DataFrame) -> GBTRegressor:
+    # Cut points are looked for in maxBins^2 rows; all groups have to be among them.  A
+    # feature still has no more bins than it has levels.
+    return est.copy().setWeightCol("weight").setMaxBins(max(FEATURE_LEVELS, math.isqrt(groups.count()) + 1))
+
+
 def fit_gbt(df: DataFrame, features: str, label: str, seed: int = 42, **params):
     """One gradient-boosted regression fit."""
-    return _gbt(features, label, seed, **params).fit(df)
+    groups = group_rows(df, features, label)
+    return _for_groups(_gbt(features, label, seed, **params), groups).fit(groups)
 
 
 def _grid(est: GBTRegressor, grid: Mapping[str, Sequence]) -> list:
@@ -97,24 +154,24 @@ def _grid(est: GBTRegressor, grid: Mapping[str, Sequence]) -> list:
     return b.build()
 
 
-def cross_validate(train: DataFrame, estimator: GBTRegressor, grid: Mapping[str, Sequence],
+def cross_validate(groups: DataFrame, estimator: GBTRegressor, grid: Mapping[str, Sequence],
                    fold_col: str, folds: int, parallelism: int | None = None) -> list[tuple[dict, float]]:
     """Mean validation RMSE of every grid setting over ``folds`` folds given by the
-    integer column ``fold_col``.  Every (fold, setting) fit is submitted at once:
-    tree learning is a chain of small jobs, and running the fits side by side
-    keeps the cluster busy.  Returns ``(setting, mean_rmse)`` in grid order."""
+    integer column ``fold_col`` of ``groups`` (see ``group_rows``), over all rows behind
+    them.  Every (fold, setting) fit is submitted at once: tree learning is a chain of
+    small jobs, and running the fits side by side keeps the cluster busy.  Returns ``(setting, mean_rmse)`` in grid order."""
     from concurrent.futures import ThreadPoolExecutor
 
     maps = _grid(estimator, grid)
-    evaluator = RegressionEvaluator(labelCol=estimator.getLabelCol(),
-                                    predictionCol=estimator.getPredictionCol(), metricName="rmse")
-    parts = [(train.where(F.col(fold_col) != k).persist(), train.where(F.col(fold_col) == k).persist())
+    error = F.col(estimator.getPredictionCol()) - F.col(estimator.getLabelCol())
+    rmse = F.sqrt(F.sum(F.col("weight") * (error * error + F.col("spread"))) / F.sum("weight"))
+    parts = [(groups.where(F.col(fold_col) != k).persist(), groups.where(F.col(fold_col) == k).persist())
              for k in range(folds)]
 
     def run(task):
         k, i = task
         model = estimator.fit(parts[k][0], maps[i])
-        return i, evaluator.evaluate(model.transform(parts[k][1]))
+        return i, model.transform(parts[k][1]).agg(rmse).first()[0]
 
     tasks = [(k, i) for k in range(folds) for i in range(len(maps))]
     try:
@@ -140,11 +197,12 @@ def fit_tuned_pipeline(train: DataFrame, features: Sequence[str], label: str,
     assembled = assembler.transform(train)
     scaler = fit_scaler(assembled)
     scaled = scaler.transform(assembled)
-    est = _gbt("scaled", label, seed)
-    results = cross_validate(scaled, est, grid, fold_col, folds)
+    groups = group_rows(scaled, "scaled", label, [fold_col])
+    est = _for_groups(_gbt("scaled", label, seed), groups)
+    results = cross_validate(groups, est, grid, fold_col, folds)
     order = {name: list(values) for name, values in grid.items()}
     best = min(results, key=lambda r: (r[1], *[order[n].index(r[0][n]) for n in order]))
-    model = est.copy(est.extractParamMap()).setParams(**best[0]).fit(scaled)
+    model = est.copy(est.extractParamMap()).setParams(**best[0]).fit(groups)
     return PipelineModel(stages=[assembler, scaler, model]), results
 
 

@@ -1,8 +1,11 @@
 import math
 
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from indicata.models import assemble_features, fit_pipeline, regression_metrics, save_load_model, score
+from indicata.models import (
+    assemble_features, fit_gbt, fit_pipeline, group_rows, regression_metrics, save_load_model, score,
+)
 from indicata.plans import outcome
 
 
@@ -59,3 +62,26 @@ def test_train_and_tune_and_score(spark, tiny):
     joined = scores.join(whatif, "request_id")
     per_features = joined.groupBy(*outcome.FEATURES).agg(F.count_distinct("prediction").alias("k"))
     assert per_features.where("k > 1").count() == 0
+
+
+def test_trees_of_groups_are_those_of_all_rows(spark):
+    mixed = F.pmod(F.xxhash64("id"), F.lit(1000))
+    rows = assemble_features(spark.range(20_000).select(
+        (mixed % 7).cast("double").alias("a"), (mixed % 30).cast("double").alias("b"),
+        (mixed % 7 * 10 + F.sqrt(mixed % 30) + F.col("id") % 3).alias("y")), ["a", "b"]).persist()
+    groups = group_rows(rows, "features", "y")
+    assert groups.count() == rows.select("a", "b").distinct().count() == 210
+    assert groups.agg(F.sum("weight")).first()[0] == 20_000
+    settings = dict(maxDepth=3, maxIter=5, seed=1)
+    plain = GBTRegressor(featuresCol="features", labelCol="y", **settings).fit(rows).transform(rows)
+    error = F.col("prediction") - F.col("y")
+    expected, found = (scored.agg(F.avg(error * error)).first()[0]
+                       for scored in (plain, fit_gbt(rows, "features", "y", **settings).transform(rows)))
+    assert math.isclose(expected, found, rel_tol=1e-6)
+
+
+def test_groups_stop_growing_with_the_rows(spark):
+    levels = [F.exp(F.col("id") % 5000 / 1000).alias("a"), (F.col("id") % 5000).cast("double").alias("b")]
+    counts = [group_rows(assemble_features(spark.range(n).select(*levels, F.rand(1).alias("y")), ["a", "b"]), "features", "y").count()
+              for n in (5000, 200_000)]
+    assert counts[1] <= counts[0] + 2 and counts[0] < 100
