@@ -90,9 +90,9 @@ def current_records(docs: DataFrame, fields: Sequence[str] = RECORD_FIELDS,
     per-unit latest row): the same shuffle then serves both steps.  A unit holds
     at most one element per day and document, so its rows are bounded by the
     calendar span times the number of revisions."""
-    elements = report_elements(docs, fields)
-    if cluster_by_unit:
-        elements = elements.repartition("unit_id")
+    # Shuffled before anything sorts them: Spark would otherwise also sort them where they
+    # are read, and a task that explodes a whole file would hold all its records.
+    elements = report_elements(docs, fields).repartition("unit_id", *(() if cluster_by_unit else ("obs_date",)))
     latest = keep_latest(elements, ["unit_id", "obs_date"],
                          [F.col("last_updated").desc_nulls_last(), F.col("report_id").desc()])
     return latest.withColumn("code", normalize_code("province")).drop("province")

@@ -3,6 +3,9 @@
 import importlib
 
 import pytest
+from pyspark.sql import functions as F
+
+from indicata.plans import health
 
 MODULES = ("health", "prices", "reports", "alignment", "trends")
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
@@ -59,3 +62,12 @@ def test_one_unreadable_day_costs_no_other(spark):
     assert bars == {4: ("AB", 1.5, 7), 5: ("AB", None, None)}
     bad = {r.response_id: r.reason for r in prices.quarantined_responses(responses).collect()}
     assert bad == {1: "missing_keys", 2: "not_json"}
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_records_are_shuffled_before_they_are_sorted(spark, tiny):
+    plan = _plan(health.current_daily_panel(spark, tiny))
+    assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange"):]
