@@ -419,12 +419,16 @@ def report_revisions(spark: SparkSession, tables: str) -> DataFrame:
     when the first and last were published, and whether the case count changed
     (NULL counts as a value of its own).
 
-    Versions are first reduced to one row per (unit, day, document), so copies of a
-    document count once, then compared per (unit, day).  One shuffle by (unit, day)
-    serves both steps."""
+    Most unit days have one document and are left out first, so that only the others are
+    held for grouping.  Versions are then reduced to one row per (unit, day, document), so
+    copies of a document count once, and compared per (unit, day).  One shuffle by (unit,
+    day) serves all steps."""
     elems = report_elements(reports(spark, tables), ["change_cases"]).repartition(
         "unit_id", "obs_date")
-    per_doc = elems.groupBy("unit_id", "obs_date", "report_id").agg(
+    day, document = Window.partitionBy("unit_id", "obs_date"), F.struct("report_id")
+    several = (elems.withColumns({"__first": F.min(document).over(day), "__last": F.max(document).over(day)})
+                    .where(~F.col("__first").eqNullSafe(F.col("__last"))))
+    per_doc = several.groupBy("unit_id", "obs_date", "report_id").agg(
         F.max("last_updated").alias("last_updated"),
         F.min("change_cases").alias("lo"), F.max("change_cases").alias("hi"),
         F.max(F.col("change_cases").isNull().cast("int")).alias("has_null"),

@@ -71,3 +71,16 @@ def _plan(df):
 def test_records_are_shuffled_before_they_are_sorted(spark, tiny):
     plan = _plan(health.current_daily_panel(spark, tiny))
     assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange"):]
+
+
+def test_revisions_group_only_days_with_several_documents(spark, tmp_path):
+    # Made-up documents: one day in two documents, one in copies of a single document.
+    docs = [(1, 1, "2021-01-01", 5), (2, 1, "2021-01-01", 6), (3, 1, "2021-01-02", 7), (3, 1, "2021-01-02", 7)]
+    element = F.struct(F.to_date("day").alias("date"), *(F.col("cases").alias(f) for f in health.RECORD_FIELDS))
+    spark.createDataFrame(docs, "report_id long, unit_id long, day string, cases long").select(
+        "report_id", "unit_id", F.lit("A").alias("province"), F.lit(None).cast("timestamp_ntz").alias("last_updated"),
+        F.array(element).alias("data")).write.parquet(str(tmp_path / "health_reports.parquet"))
+    found = health.report_revisions(spark, str(tmp_path))
+    plan = _plan(found)
+    assert "Window" in plan[plan.rindex("HashAggregate"):]
+    assert [(str(r.obs_date), r.n_versions, r.changed) for r in found.collect()] == [("2021-01-01", 2, True)]
