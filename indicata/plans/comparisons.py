@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indicata.functions import normalize_code
+from indicata.models import persist_sized
 from indicata.operators import join_on_week
 from indicata.plans import health, prices, reports, trends
 from indicata.sources import read_table
@@ -88,6 +89,9 @@ def weekly_output_vs_cases(spark: SparkSession, tables: str) -> DataFrame:
 COURSE_YEAR = 2020
 GROUPS = 4
 SEEDS = 20
+# Centres at rest.  Sums of doubles depend on their order in the last digits, so centres that
+# no course leaves still move by those.
+REST = 1e-9
 
 
 def reaction_groups(spark: SparkSession, tables: str) -> DataFrame:
@@ -108,19 +112,18 @@ def grouped_courses(courses: DataFrame, groups: int = GROUPS) -> DataFrame:
     level = F.aggregate("course", F.lit(0.0), lambda total, x: total + x) / F.size("course")
     rows = courses.withColumns({"features": array_to_vector("course"), "level_2020": level})
     # Different courses with their weights: k of them always are k different first centres.
-    distinct = rows.groupBy("course").agg(F.first("features").alias("features"), F.count("*").alias("weight")).cache()
-    try:
-        few = [r.course for r in distinct.select("course").limit(groups + 1).collect()]
-        if len(few) <= groups:
-            few.sort(key=lambda course: (sum(course), course))
-            number = F.array_position(F.array(*(F.array(*map(F.lit, c)) for c in few)), F.col("course")) if few else F.lit(1)
-            return rows.select("kind", "name", "level_2020", number.cast("int").alias("group_no"))
-        for seed in range(SEEDS):  # a start from which a group runs empty is given up
-            model = KMeans(k=groups, initMode="random", weightCol="weight", seed=seed, tol=0.0, maxIter=1000).fit(distinct)
-            if all(model.summary.clusterSizes):
-                break
-    finally:
-        distinct.unpersist()
+    # Each step of k-means is a small job over them, so they are few, full partitions.
+    distinct = persist_sized(rows.groupBy("course").agg(F.first("features").alias("features"), F.count("*").alias("weight")))
+    few = [r.course for r in distinct.select("course").limit(groups + 1).collect()]
+    if len(few) <= groups:
+        few.sort(key=lambda course: (sum(course), course))
+        number = F.array_position(F.array(*(F.array(*map(F.lit, c)) for c in few)), F.col("course")) if few else F.lit(1)
+        return rows.select("kind", "name", "level_2020", number.cast("int").alias("group_no"))
+    ordered = distinct.sortWithinPartitions("course")  # so a seed always picks the same first centres
+    for seed in range(SEEDS):  # a start from which a group runs empty is given up
+        model = KMeans(k=groups, initMode="random", weightCol="weight", seed=seed, tol=REST, maxIter=1000).fit(ordered)
+        if all(model.summary.clusterSizes):
+            break
     means = [center.mean() for center in model.clusterCenters()]
     order = sorted(range(groups), key=means.__getitem__)
     group = F.array_position(F.array(*map(F.lit, order)), F.col("prediction")).cast("int")

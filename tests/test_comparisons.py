@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from indicata.plans import comparisons
 from indicata.plans.anomalies import level_phases, phase_starts
@@ -73,3 +74,12 @@ def test_no_course_is_nearer_to_another_group(spark, tiny):
     assert {r.group_no for r in comparisons.grouped_courses(few).collect()} == {1, 2}
     assert comparisons.grouped_courses(few.limit(0)).isEmpty()
     assert set(comparisons.reaction_groups(spark, tiny).toPandas().group_no) == {1, 2, 3, 4}
+
+
+def test_groups_are_found_in_few_partitions(spark, monkeypatch):
+    parts, fit = [], comparisons.KMeans.fit
+    monkeypatch.setattr(comparisons.KMeans, "fit", lambda self, rows: parts.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    courses = spark.range(300).select(F.lit("ticker").alias("kind"), F.col("id").cast("string").alias("name"),
+                                      F.array(F.col("id") % 17 / 4, F.col("id") / 90).alias("course"))
+    assert comparisons.grouped_courses(courses).count() == 300
+    assert set(parts) == {1}
