@@ -61,7 +61,8 @@ def merge_into(rows: DataFrame, path: str, keys: Sequence[str], order: Sequence[
         days = {str(r[0]) for r in touched.collect()}
         known = _read(spark, path, {v: f for v, f in folders.items() if v in days}, schema, partition)
         rows = known.unionByName(rows.select(known.columns))
-    replace_partitions(keep_latest(rows, keys, order), path, partition, touched)
+    # Shuffled first, so that no task sorts all it has read.
+    replace_partitions(keep_latest(rows.repartition(*keys), keys, order), path, partition, touched)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition: str, touched: DataFrame) -> None:
