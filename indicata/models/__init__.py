@@ -4,12 +4,12 @@ cross-validation, metrics, persistence and scoring."""
 
 from indicata.models.regression import (
     assemble_features, cross_validate, fit_gbt, fit_pipeline, fit_scaler, fit_tuned_pipeline, group_rows,
-    hash_fraction, persist_sized, regression_metrics, save_load_model, scale_features, score,
+    hash_fraction, land_rows, persist_sized, regression_metrics, save_load_model, scale_features, score,
     split_train_validation,
 )
 
 __all__ = [
     "assemble_features", "cross_validate", "fit_gbt", "fit_pipeline", "fit_scaler",
-    "fit_tuned_pipeline", "group_rows", "hash_fraction", "persist_sized", "regression_metrics",
+    "fit_tuned_pipeline", "group_rows", "hash_fraction", "land_rows", "persist_sized", "regression_metrics",
     "save_load_model", "scale_features", "score", "split_train_validation",
 ]

@@ -13,7 +13,9 @@ whose number soon stops growing with the data.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -24,7 +26,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indicata.session import ensure_checkpoint_dir
+from indicata.session import ensure_checkpoint_dir, work_dir
 
 HASH_BUCKETS = 1_000_000
 # Rows per partition of persisted training data: tree learning runs several small
@@ -37,6 +39,15 @@ FEATURE_LEVELS = 32
 LEVEL_ROWS = 100_000
 
 
+def land_rows(df: DataFrame) -> DataFrame:
+    """Compute training rows once into a table of their own in the shared work folder.
+    Each later pass reads only the columns it needs, and a lost executor costs no
+    recomputation."""
+    path = f"{work_dir(df.sparkSession)}/training-rows/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def persist_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Materialize training data once, with a partition count sized to its row
     count, as a checkpoint in the shared work folder.
@@ -154,35 +165,50 @@ def _grid(est: GBTRegressor, grid: Mapping[str, Sequence]) -> list:
     return b.build()
 
 
+def merge_groups(groups: DataFrame, features: str, label: str) -> DataFrame:
+    """Groups with equal ``features`` (see ``group_rows``) as one, for a fit."""
+    rows = F.sum("weight")
+    merged = groups.groupBy(features).agg((F.sum(F.col("weight") * F.col(label)) / rows).alias(label), rows.alias("weight"))
+    return persist_sized(merged)
+
+
 def cross_validate(groups: DataFrame, estimator: GBTRegressor, grid: Mapping[str, Sequence],
-                   fold_col: str, folds: int, parallelism: int | None = None) -> list[tuple[dict, float]]:
+                   fold_col: str, folds: int, parallelism: int | None = None) -> tuple[list[tuple[dict, float]], list]:
     """Mean validation RMSE of every grid setting over ``folds`` folds given by the
     integer column ``fold_col`` of ``groups`` (see ``group_rows``), over all rows behind
-    them.  Every (fold, setting) fit is submitted at once: tree learning is a chain of
-    small jobs, and running the fits side by side keeps the cluster busy.  Returns ``(setting, mean_rmse)`` in grid order."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    maps = _grid(estimator, grid)
-    error = F.col(estimator.getPredictionCol()) - F.col(estimator.getLabelCol())
-    rmse = F.sqrt(F.sum(F.col("weight") * (error * error + F.col("spread"))) / F.sum("weight"))
-    parts = [(groups.where(F.col(fold_col) != k).persist(), groups.where(F.col(fold_col) == k).persist())
-             for k in range(folds)]
-
-    def run(task):
-        k, i = task
-        model = estimator.fit(parts[k][0], maps[i])
-        return i, model.transform(parts[k][1]).agg(rmse).first()[0]
-
-    tasks = [(k, i) for k in range(folds) for i in range(len(maps))]
-    try:
-        with ThreadPoolExecutor(parallelism or len(tasks)) as pool:
-            scores = list(pool.map(run, tasks))
-    finally:
-        for fit_part, check_part in parts:
-            fit_part.unpersist()
-            check_part.unpersist()
-    settings = [{p.name: v for p, v in m.items()} for m in maps]
-    return [(settings[i], sum(r for j, r in scores if j == i) / folds) for i in range(len(maps))]
+    them: ``(setting, mean_rmse)`` in grid order.  With it come fits on all groups, as
+    ``(setting, model)``.
+
+    Boosting adds one tree after another, so a fit holds all shorter ones: of settings that
+    differ in ``maxIter`` alone only the longest is fitted.  Tree learning is a chain of
+    small jobs, so all fits, those on all groups too, run side by side."""
+    features, label = estimator.getFeaturesCol(), estimator.getLabelCol()
+    settings = [{p.name: v for p, v in m.items()} for m in _grid(estimator, grid)]
+    trees = [s.get("maxIter", estimator.getMaxIter()) for s in settings]
+    others = [{name: v for name, v in s.items() if name != "maxIter"} for s in settings]
+    longest = [{**o, "maxIter": max(n for n, same in zip(trees, others) if same == o)}
+               for i, o in enumerate(others) if o not in others[:i]]
+    spread = F.sum(F.col("weight") * F.col("spread")) / F.sum("weight")
+
+    def run(part, setting):
+        return estimator.copy({estimator.getParam(name): v for name, v in setting.items()}).fit(part)
+
+    def errors(k, part, setting):
+        left_out = groups.where(F.col(fold_col) == k)
+        within = left_out.agg(spread).first()[0]
+        return [math.sqrt(e + within) for e in run(part, setting).evaluateEachIteration(left_out, "squared")]
+
+    with ThreadPoolExecutor(parallelism or (folds + 1) * len(longest)) as pool:
+        parts = list(pool.map(lambda k: merge_groups(groups.where(F.col(fold_col) != k), features, label), range(folds)))
+        everything = merge_groups(groups, features, label)
+        models = [pool.submit(run, everything, setting) for setting in longest]
+        found = [[pool.submit(errors, k, part, setting) for k, part in enumerate(parts)] for setting in longest]
+        curves = [[f.result() for f in of_folds] for of_folds in found]
+        fitted = [(setting, m.result()) for setting, m in zip(longest, models)]
+    kinds = [{name: v for name, v in s.items() if name != "maxIter"} for s in longest]
+    results = [(s, sum(curve[n - 1] for curve in curves[kinds.index(o)]) / folds)
+               for s, n, o in zip(settings, trees, others)]
+    return results, fitted
 
 
 def fit_tuned_pipeline(train: DataFrame, features: Sequence[str], label: str,
@@ -199,10 +225,12 @@ def fit_tuned_pipeline(train: DataFrame, features: Sequence[str], label: str,
     scaled = scaler.transform(assembled)
     groups = group_rows(scaled, "scaled", label, [fold_col])
     est = _for_groups(_gbt("scaled", label, seed), groups)
-    results = cross_validate(groups, est, grid, fold_col, folds)
+    results, fitted = cross_validate(groups, est, grid, fold_col, folds)
     order = {name: list(values) for name, values in grid.items()}
     best = min(results, key=lambda r: (r[1], *[order[n].index(r[0][n]) for n in order]))
-    model = est.copy(est.extractParamMap()).setParams(**best[0]).fit(groups)
+    model = next((m for setting, m in fitted if setting == best[0]), None)
+    if model is None:  # a shorter one
+        model = est.copy().setParams(**best[0]).fit(merge_groups(groups, "scaled", label))
     return PipelineModel(stages=[assembler, scaler, model]), results
 
 

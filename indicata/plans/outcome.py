@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicata.models import (
-    assemble_features, fit_gbt, fit_scaler, fit_tuned_pipeline, hash_fraction, persist_sized,
+    assemble_features, fit_gbt, fit_scaler, fit_tuned_pipeline, hash_fraction, land_rows,
     regression_metrics, save_load_model, score, split_train_validation,
 )
 from indicata.sinks.versioned import path_exists
@@ -84,7 +84,7 @@ def scale_features_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def fit_outcome_gbt(spark: SparkSession, tables: str) -> DataFrame:
     """One fit with fixed settings on the train rows, scoring every training row."""
-    rows = persist_sized(split_rows(spark, tables))
+    rows = land_rows(split_rows(spark, tables))
     scored = _fit_once(rows.where(F.col("split") == "train"), rows)
     return scored.select(*KEYS, "split", LABEL, "prediction")
 
@@ -107,7 +107,7 @@ def backtest_outcome_model(spark: SparkSession, tables: str) -> DataFrame:
     (0 for a unit without any).
 
     The loop runs over calendar quarters; one row of metrics comes back from each."""
-    rows = persist_sized(training_rows(spark, tables))
+    rows = land_rows(training_rows(spark, tables))
     quarters = rows.select(F.trunc("obs_date", "quarter").alias("q")).distinct().orderBy("q").collect()
     first = rows.agg(F.min("obs_date")).first()[0]
     with ThreadPoolExecutor(BACKTESTS_AT_ONCE) as pool:
@@ -131,7 +131,7 @@ def _backtest(rows: DataFrame, cutoff: dt.date) -> tuple:
 def train_model(spark: SparkSession, tables: str, path: str | None = None) -> tuple[PipelineModel, DataFrame]:
     """Clean, split, tune by cross-validation, refit on train, save (replacing an
     earlier model) and reload.  Returns the reloaded model and the split rows."""
-    rows = persist_sized(with_folds(split_rows(spark, tables)))
+    rows = land_rows(with_folds(split_rows(spark, tables)))
     return _fit_and_save(rows, path or model_path(spark, tables), FEATURES, LABEL, GRID), rows
 
 
@@ -184,7 +184,7 @@ def outcome_model(table: DataFrame, path: str, features=FEATURES, label: str = L
     save and reload a model on any training table keyed by ``unit_id, obs_date``.
     Returns the reloaded model and the per-split metrics."""
     rows = drop_incomplete(table, list(dict.fromkeys([*required, *features, label])))
-    rows = persist_sized(with_folds(split_train_validation(rows, TRAIN_FRACTION, SEED, KEYS)))
+    rows = land_rows(with_folds(split_train_validation(rows, TRAIN_FRACTION, SEED, KEYS)))
     model = _fit_and_save(rows, path, features, label, grid or GRID)
     return model, regression_metrics(score(model, rows), label)
 

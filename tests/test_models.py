@@ -4,7 +4,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from indicata.models import (
-    assemble_features, fit_gbt, fit_pipeline, group_rows, regression_metrics, save_load_model, score,
+    assemble_features, cross_validate, fit_gbt, fit_pipeline, group_rows, regression_metrics, save_load_model, score,
 )
 from indicata.plans import outcome
 
@@ -85,3 +85,20 @@ def test_groups_stop_growing_with_the_rows(spark):
     counts = [group_rows(assemble_features(spark.range(n).select(*levels, F.rand(1).alias("y")), ["a", "b"]), "features", "y").count()
               for n in (5000, 200_000)]
     assert counts[1] <= counts[0] + 2 and counts[0] < 100
+
+
+def test_settings_share_the_trees_of_the_longest(spark):
+    rows = assemble_features(spark.range(3000).select(
+        (F.col("id") % 7).cast("double").alias("a"), (F.col("id") % 11).cast("double").alias("b"), (F.col("id") % 3).cast("int").alias("fold"),
+        (F.col("id") % 7 * 10 + F.pmod(F.xxhash64("id"), F.lit(5))).cast("double").alias("y")), ["a", "b"]).persist()
+    groups = group_rows(rows, "features", "y", ["fold"])
+    gbt = GBTRegressor(featuresCol="features", labelCol="y", weightCol="weight", seed=1)
+    found, fitted = cross_validate(groups, gbt, {"maxDepth": (1, 2), "maxIter": (2, 4)}, "fold", 3)
+    assert [setting for setting, _ in fitted] == [{"maxDepth": 1, "maxIter": 4}, {"maxDepth": 2, "maxIter": 4}]
+    assert [setting for setting, _ in found] == [{"maxDepth": d, "maxIter": n} for d in (1, 2) for n in (2, 4)]
+    error = F.col("prediction") - F.col("y")
+    for setting, rmse in found[1:3]:
+        plain = GBTRegressor(featuresCol="features", labelCol="y", seed=1, **setting)
+        each = [math.sqrt(plain.fit(rows.where(f"fold <> {k}")).transform(rows.where(f"fold = {k}")).agg(F.avg(error * error)).first()[0])
+                for k in range(3)]
+        assert math.isclose(rmse, sum(each) / 3, rel_tol=1e-6)
