@@ -21,9 +21,9 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import Bucketizer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicata.session import ensure_checkpoint_dir, work_dir
@@ -107,17 +107,21 @@ def _gbt(features: str, label: str, seed: int, **params) -> GBTRegressor:
                         stepSize=0.1, seed=seed, **params)
 
 
-def feature_levels(df: DataFrame, features: str) -> list[list[float]]:
-    """Up to ``FEATURE_LEVELS`` ascending values of each entry of the vector column
-    ``features``: all that occur, or even quantiles with both ends.
+def _entries(df: DataFrame, features: str) -> list[Column]:
+    values = vector_to_array(features)
+    return [values[i] for i in range(len(df.select(features).first()[0]))]
+
+
+def feature_levels(df: DataFrame, values: Sequence[Column]) -> list[list[float]]:
+    """Up to ``FEATURE_LEVELS`` ascending values of each of ``values``: all that occur, or
+    even quantiles with both ends.
 
     They are found in some ``LEVEL_ROWS`` rows, picked by a hash of the row, so they do
     not depend on partitioning."""
     plain = [name for name, kind in df.dtypes if kind != "vector"]
     part = df.count() // LEVEL_ROWS + 1
     picked = df.where(F.pmod(F.xxhash64(*plain), F.lit(part)) == 0)
-    size = len(df.select(features).first()[0])
-    values = vector_to_array(features)
+    size = len(values)
     shares = F.array(*(F.lit(i / (FEATURE_LEVELS - 1)) for i in range(FEATURE_LEVELS)))
     found = picked.select(*(values[i].alias(f"f{i}") for i in range(size))).agg(*(
         F.when(F.size(F.collect_set(f"f{i}")) <= FEATURE_LEVELS, F.collect_set(f"f{i}"))
@@ -125,18 +129,22 @@ def feature_levels(df: DataFrame, features: str) -> list[list[float]]:
     return [sorted({v for v in levels or () if not math.isnan(v)}) or [0.0] for levels in found]
 
 
-def group_rows(df: DataFrame, features: str, label: str, by: Sequence[str] = ()) -> DataFrame:
+def group_rows(df: DataFrame, features: str, label: str, by: Sequence[str] = (),
+               values: Sequence[Column] | None = None) -> DataFrame:
     """Training rows as weighted groups, landed: ``by``, ``features``, the mean ``label``,
     ``weight`` (rows) and ``spread`` (variance of the label within the group).
 
     A row counts with the level nearest to it in every feature.  Trees cut half-way
     between neighbouring levels, so they send each row where they send its group; squared
-    loss needs no more of a group than its mean and weight."""
-    levels = [values if len(values) > 1 else values * 2 for values in feature_levels(df, features)]
+    loss needs no more of a group than its mean and weight.
+
+    ``values`` are the entries of ``features``, for rows without that vector: columns are
+    read much faster than vectors."""
+    values = values or _entries(df, features)
+    levels = [found if len(found) > 1 else found * 2 for found in feature_levels(df, values)]
     names, bins = ([f"__{kind}{i}" for i in range(len(levels))] for kind in ("value", "bin"))
     # A value on a cut point belongs below it, as in trees.
     cuts = [[-math.inf, *(math.nextafter((a + b) / 2, math.inf) for a, b in zip(v, v[1:])), math.inf] for v in levels]
-    values = vector_to_array(features)
     rows = df.select(*by, label, *(values[i].alias(name) for i, name in enumerate(names)))
     binned = Bucketizer(inputCols=names, outputCols=bins, splitsArray=cuts, handleInvalid="keep").transform(rows)
     groups = binned.groupBy(*by, *bins).agg(F.avg(label).alias(label), F.count(F.lit(1)).cast("double").alias("weight"),
@@ -165,6 +173,22 @@ def _grid(est: GBTRegressor, grid: Mapping[str, Sequence]) -> list:
     return b.build()
 
 
+def first_trees(model: GBTRegressionModel, n: int) -> GBTRegressionModel:
+    """The model as it was after its first ``n`` trees."""
+    sc, java = SparkSession.active().sparkContext, model._java_obj
+    regression = sc._jvm.org.apache.spark.ml.regression
+
+    def first(kind, values):
+        part = sc._gateway.new_array(kind, n)
+        for i in range(n):
+            part[i] = values[i]
+        return part
+
+    short = GBTRegressionModel(regression.GBTRegressionModel(
+        model.uid, first(regression.DecisionTreeRegressionModel, java.trees()), first(sc._jvm.double, java.treeWeights())))
+    return short.setFeaturesCol(model.getFeaturesCol()).setPredictionCol(model.getPredictionCol())
+
+
 def merge_groups(groups: DataFrame, features: str, label: str) -> DataFrame:
     """Groups with equal ``features`` (see ``group_rows``) as one, for a fit."""
     rows = F.sum("weight")
@@ -180,23 +204,25 @@ def cross_validate(groups: DataFrame, estimator: GBTRegressor, grid: Mapping[str
     ``(setting, model)``.
 
     Boosting adds one tree after another, so a fit holds all shorter ones: of settings that
-    differ in ``maxIter`` alone only the longest is fitted.  Tree learning is a chain of
-    small jobs, so all fits, those on all groups too, run side by side."""
+    differ in ``maxIter`` alone only the longest is fitted, and each length is scored in one
+    pass.  Tree learning is a chain of small jobs, so all fits, those on all groups too, run
+    side by side."""
     features, label = estimator.getFeaturesCol(), estimator.getLabelCol()
     settings = [{p.name: v for p, v in m.items()} for m in _grid(estimator, grid)]
     trees = [s.get("maxIter", estimator.getMaxIter()) for s in settings]
     others = [{name: v for name, v in s.items() if name != "maxIter"} for s in settings]
     longest = [{**o, "maxIter": max(n for n, same in zip(trees, others) if same == o)}
                for i, o in enumerate(others) if o not in others[:i]]
-    spread = F.sum(F.col("weight") * F.col("spread")) / F.sum("weight")
+    error = F.col(estimator.getPredictionCol()) - F.col(label)
+    mse = F.sum(F.col("weight") * (error * error + F.col("spread"))) / F.sum("weight")
 
     def run(part, setting):
         return estimator.copy({estimator.getParam(name): v for name, v in setting.items()}).fit(part)
 
     def errors(k, part, setting):
-        left_out = groups.where(F.col(fold_col) == k)
-        within = left_out.agg(spread).first()[0]
-        return [math.sqrt(e + within) for e in run(part, setting).evaluateEachIteration(left_out, "squared")]
+        model, left_out = run(part, setting), groups.where(F.col(fold_col) == k)
+        return {n: math.sqrt(first_trees(model, n).transform(left_out).agg(mse).first()[0]) for n in sorted(set(trees))
+                if n <= setting["maxIter"]}
 
     with ThreadPoolExecutor(parallelism or (folds + 1) * len(longest)) as pool:
         parts = list(pool.map(lambda k: merge_groups(groups.where(F.col(fold_col) != k), features, label), range(folds)))
@@ -206,7 +232,7 @@ def cross_validate(groups: DataFrame, estimator: GBTRegressor, grid: Mapping[str
         curves = [[f.result() for f in of_folds] for of_folds in found]
         fitted = [(setting, m.result()) for setting, m in zip(longest, models)]
     kinds = [{name: v for name, v in s.items() if name != "maxIter"} for s in longest]
-    results = [(s, sum(curve[n - 1] for curve in curves[kinds.index(o)]) / folds)
+    results = [(s, sum(curve[n] for curve in curves[kinds.index(o)]) / folds)
                for s, n, o in zip(settings, trees, others)]
     return results, fitted
 
@@ -222,8 +248,9 @@ def fit_tuned_pipeline(train: DataFrame, features: Sequence[str], label: str,
                                 handleInvalid="keep")
     assembled = assembler.transform(train)
     scaler = fit_scaler(assembled)
-    scaled = scaler.transform(assembled)
-    groups = group_rows(scaled, "scaled", label, [fold_col])
+    # What the scaler does to each row's vector, as columns.
+    scaled = [F.col(c) * F.lit(1.0 / float(sd) if sd else 0.0) for c, sd in zip(features, scaler.std)]
+    groups = group_rows(train, "scaled", label, [fold_col], scaled)
     est = _for_groups(_gbt("scaled", label, seed), groups)
     results, fitted = cross_validate(groups, est, grid, fold_col, folds)
     order = {name: list(values) for name, values in grid.items()}

@@ -4,7 +4,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from indicata.models import (
-    assemble_features, cross_validate, fit_gbt, fit_pipeline, group_rows, regression_metrics, save_load_model, score,
+    assemble_features, cross_validate, fit_gbt, fit_pipeline, first_trees, group_rows, regression_metrics, save_load_model,
+    score,
 )
 from indicata.plans import outcome
 
@@ -102,3 +103,14 @@ def test_settings_share_the_trees_of_the_longest(spark):
         each = [math.sqrt(plain.fit(rows.where(f"fold <> {k}")).transform(rows.where(f"fold = {k}")).agg(F.avg(error * error)).first()[0])
                 for k in range(3)]
         assert math.isclose(rmse, sum(each) / 3, rel_tol=1e-6)
+
+
+def test_first_trees_predict_like_a_shorter_fit(spark):
+    rows = assemble_features(spark.range(500).select(
+        (F.col("id") % 7).cast("double").alias("a"), (F.col("id") % 11).cast("double").alias("b"),
+        (F.col("id") % 7 * 10 + F.col("id") % 5).cast("double").alias("y")), ["a", "b"]).persist()
+    long, short = (GBTRegressor(featuresCol="features", labelCol="y", maxDepth=2, maxIter=n, seed=1).fit(rows) for n in (5, 2))
+    found, expected = (model.transform(rows).select("a", "b", "prediction")
+                       for model in (first_trees(long, 2), short))
+    assert found.exceptAll(expected).count() == 0
+    assert first_trees(long, 5).transform(rows).exceptAll(long.transform(rows)).count() == 0
