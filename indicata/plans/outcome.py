@@ -182,9 +182,10 @@ def outcome_model(table: DataFrame, path: str, features=FEATURES, label: str = L
                   grid=None, required=REQUIRED) -> tuple[PipelineModel, DataFrame]:
     """Clean (rows with every ``required`` column present), split, tune, evaluate,
     save and reload a model on any training table keyed by ``unit_id, obs_date``.
-    Returns the reloaded model and the per-split metrics."""
+    Returns the reloaded model and the per-split metrics.  ``table`` is read several
+    times, so it should be a landed one."""
     rows = drop_incomplete(table, list(dict.fromkeys([*required, *features, label])))
-    rows = land_rows(with_folds(split_train_validation(rows, TRAIN_FRACTION, SEED, KEYS)))
+    rows = with_folds(split_train_validation(rows, TRAIN_FRACTION, SEED, KEYS))
     model = _fit_and_save(rows, path, features, label, grid or GRID)
     return model, regression_metrics(score(model, rows), label)
 
