@@ -61,7 +61,9 @@ def merge_into(rows: DataFrame, path: str, keys: Sequence[str], order: Sequence[
         days = {str(r[0]) for r in touched.collect()}
         known = _read(spark, path, {v: f for v, f in folders.items() if v in days}, schema, partition)
         rows = known.unionByName(rows.select(known.columns))
-    # Shuffled first, so that no task sorts all it has read.
+    # Shuffled first, so that no task sorts all it has read.  A key lies in one partition;
+    # with that in front, rows sorted for their versions are in order for writing too.
+    keys = [partition, *keys]
     replace_partitions(keep_latest(rows.repartition(*keys), keys, order), path, partition, touched)
 
 
@@ -72,8 +74,10 @@ def replace_partitions(rows: DataFrame, path: str, partition: str, touched: Data
     rows = rows.select(*[c for c in rows.columns if c != partition], partition)
     target = f"{path}/data/write={folder}"
     rows.write.partitionBy(partition).parquet(target)
-    gone = {str(r[0]) for r in touched.distinct().collect()}
-    folders = {value: old for value, old in _index(spark, path)[0].items() if value not in gone}
+    folders = _index(spark, path)[0]
+    if folders:
+        gone = {str(r[0]) for r in touched.distinct().collect()}
+        folders = {value: old for value, old in folders.items() if value not in gone}
     folders |= {value: folder for value in _written(spark, target, partition)}
     entries = [(value, old, rows.schema.json()) for value, old in sorted(folders.items())]
     commit_version(spark.createDataFrame(entries or [(None, None, rows.schema.json())], _INDEX).coalesce(1), f"{path}/index")

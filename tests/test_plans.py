@@ -84,3 +84,14 @@ def test_revisions_group_only_days_with_several_documents(spark, tmp_path):
     plan = _plan(found)
     assert "Window" in plan[plan.rindex("HashAggregate"):]
     assert [(str(r.obs_date), r.n_versions, r.changed) for r in found.collect()] == [("2021-01-01", 2, True)]
+
+
+def test_latest_share_leaves_the_records_where_they_are(spark, tiny):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = health.province_latest_share(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
