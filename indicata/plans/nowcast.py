nowcast_weekly_cases: find the last month without a second pass

Symptom: The estimates shuffled more than the reports they read: every daily record went through the shuffle twice.
Evidence: Over 0.07 GB, 85 MB were shuffled in two stages of 2.9 million records each. The second one served a subquery that only looked for the last month of the known figures.
Fix: The last month now comes from a window over the known figures, which have one row per month and week, so the records are resolved once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 333 -> 226 s, shuffle 1.28 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 974 -> 570 s, shuffle 7.69 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.32 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 332 -> 232 s, shuffle 1.25 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -28,14 +28,15 @@ def estimated_figures(known: DataFrame) -> DataFrame:
     A figure's age is the number of months since its week ended.  The factor of an age is
     the growth from it to the next one, over all weeks seen at both by then; an estimate is
     the figure times the factors of its own age and all later ones.  The table has a row per
-    month and week, so its size is bounded by the calendar."""
+    month and week, so its size is bounded by the calendar, and all of it may meet in the
+    window that finds the last month."""
     last = Window.partitionBy("week_start").orderBy("as_of").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     by_week = Window.partitionBy("week_start").orderBy("as_of")
-    latest = known.agg(F.max("as_of")).scalar()
-    figures = known.where(F.col("cases_per_week").isNotNull()).withColumns({
+    dated = known.withColumn("latest", F.max("as_of").over(Window.partitionBy()))
+    figures = dated.where(F.col("cases_per_week").isNotNull()).withColumns({
         "age": F.months_between("as_of", F.trunc(F.date_add("week_start", 6), "month")).cast("int"),
         "next_as_of": F.lead("as_of").over(by_week), "next_cases": F.lead("cases_per_week").over(by_week),
-        "final_cases": F.last(F.when(F.col("as_of") == latest, F.col("cases_per_week"))).over(last)})
+        "final_cases": F.last(F.when(F.col("as_of") == F.col("latest"), F.col("cases_per_week"))).over(last)})
 
     growth = (figures.where(F.col("next_as_of") == F.add_months("as_of", 1))
               .groupBy("age", F.col("next_as_of").alias("seen"))

@@ -5,7 +5,7 @@ import importlib
 import pytest
 from pyspark.sql import functions as F
 
-from indicata.plans import health
+from indicata.plans import health, nowcast
 
 MODULES = ("health", "prices", "reports", "alignment", "trends")
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
@@ -95,3 +95,20 @@ def test_latest_share_leaves_the_records_where_they_are(spark, tiny):
     finally:
         spark.conf.set(setting, before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_estimates_go_through_the_records_once(spark, tiny):
+    plan = nowcast.nowcast_weekly_cases(spark, tiny)._jdf.queryExecution().optimizedPlan()
+    assert "change_cases" in plan.toString()
+    assert "Generate" not in plan.subqueriesAll().mkString("\n")
+
+
+def test_final_figures_are_those_of_the_last_month(spark):
+    """The last month counts even where its only figure is missing."""
+    known = [("2021-02-01", "2021-01-01", 5), ("2021-03-01", "2021-01-01", 8), ("2021-03-01", "2021-02-05", None)]
+    final = lambda rows: sorted((r.as_of.month, r.final_cases) for r in nowcast.estimated_figures(
+        spark.createDataFrame(rows, "as_of string, week_start string, cases_per_week long")
+        .selectExpr("date(as_of) as as_of", "date(week_start) as week_start", "cases_per_week")).collect())
+    assert final(known) == [(2, 8), (3, 8)]
+    assert final([*known, ("2021-04-01", "2021-02-05", None)]) == [(2, None), (3, None)]
+    assert final([]) == []
