@@ -3,12 +3,13 @@
 Texts become slices of word numbers.  Each slice counts its phrases in counting quotient
 filters, one for every shard of the scrambled phrases, and the filters of a shard are
 merged.  Only words that are frequent enough get a number, and longer phrases are counted
-only where all their pairs of words may be frequent, which loses no frequent phrase.
+only where both phrases of one word less in them may be frequent, which loses no frequent one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -92,53 +93,55 @@ def _translated(slices: DataFrame, words: DataFrame, vocabulary: DataFrame) -> D
                    .applyInArrow(translate, "size long, numbers binary"))
 
 
-def _pair_marks(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """A number for each scrambled pair, by which the table of frequent pairs knows it."""
-    mixed = (left * np.uint64(0x9E3779B97F4A7C15)) ^ (right * np.uint64(0xC2B2AE3D27D4EB4F))
-    return ((mixed * np.uint64(0x165667B19E3779F9)) >> np.uint64(24)).astype(np.int64)
+def _marks(words: list[np.ndarray]) -> np.ndarray:
+    """A number for each phrase, given its first words, its second ones and so on, by which the
+    table of frequent phrases knows it."""
+    mixed = np.zeros(len(words[0]), np.uint64)
+    for numbers in words:
+        mixed = (mixed ^ numbers) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    return (mixed >> np.uint64(1)).astype(np.int64)
 
 
-_FILTER = ("words int, shard int, quotient_bits int, runs binary, left_rest binary, right_rest binary, times binary")
+_FILTER = "shard int, quotient_bits int, runs binary, left_rest binary, right_rest binary, times binary"
 
 
-def _count_phrases(slices: DataFrame, sizes: tuple[int, ...], bits: int, shard_bits: int, least_count: int,
-                   pairs: np.ndarray | None = None) -> DataFrame:
-    """(phrase, times, mark) of the phrases of ``sizes`` words that occur often enough."""
-    shared = slices.sparkSession.sparkContext.broadcast(pairs)
+def _count_phrases(slices: DataFrame, n: int, bits: int, shard_bits: int, least_count: int,
+                   shorter: np.ndarray | None = None) -> DataFrame:
+    """(phrase, times, mark) of the phrases of ``n`` words that occur often enough.  ``shorter``
+    is the table of those of one word less; without it, all phrases of numbered words count."""
+    shared = slices.sparkSession.sparkContext.broadcast(shorter)
+    half = n * bits // 2
 
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for size, data in ((s, d) for b in batches for s, d in zip(b.column(0).to_pylist(), b.column(1))):
             numbers = np.frombuffer(pa.decompress(data.as_buffer(), size * 4, "zstd"), "<u4").astype(np.uint64)
-            fits = (numbers[:-1] != 0) & (numbers[1:] != 0)  # by the first word of each pair
+            whole = np.ones(max(len(numbers) - n + 1, 0), bool)
+            for i in range(n):
+                whole &= numbers[i:i + len(whole)] != 0
             if shared.value is not None:
-                at = np.flatnonzero(fits)
-                pair = np.stack([numbers[at], numbers[at + 1]], axis=1)
-                fits[at] = may_hold(shared.value, _pair_marks(*qf.scramble(pair, bits)))
-            for n in sizes:
-                whole = np.ones(max(len(fits) - n + 2, 0), bool)
-                for i in range(n - 1):
-                    whole &= fits[i:i + len(whole)]
-                at, half = np.flatnonzero(whole), n * bits // 2
-                counts = qf.count(*qf.scramble(np.stack([numbers[at + i] for i in range(n)], axis=1), bits), None, half)
-                edges = np.searchsorted(counts.left >> np.uint64(half - shard_bits), np.arange((1 << shard_bits) + 1, dtype=np.uint64))
-                rows = [(n, shard, *qf.pack(qf.Counts(*(part[a:b] for part in counts)), half, shard_bits))
-                        for shard, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b]
-                if rows:
-                    kinds = [pa.int32()] * 3 + [pa.binary()] * 4
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                                     [name.split()[0] for name in _FILTER.split(", ")])
+                parts = may_hold(shared.value, _marks([numbers[i:len(numbers) - n + 2 + i] for i in range(n - 1)]))
+                whole &= parts[:-1] & parts[1:]
+            at = np.flatnonzero(whole)
+            counts = qf.count(*qf.scramble(np.stack([numbers[at + i] for i in range(n)], axis=1), bits), None, half)
+            edges = np.searchsorted(counts.left >> np.uint64(half - shard_bits), np.arange((1 << shard_bits) + 1, dtype=np.uint64))
+            rows = [(shard, *qf.pack(qf.Counts(*(part[a:b] for part in counts)), half, shard_bits))
+                    for shard, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b]
+            if rows:
+                kinds = [pa.int32()] * 2 + [pa.binary()] * 4
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                                                 [name.split()[0] for name in _FILTER.split(", ")])
 
     def merge(key: tuple, filters: pa.Table) -> pa.Table:
-        n, shard = (k.as_py() for k in key)
-        half, columns = n * bits // 2, [filters[i].to_pylist() for i in range(2, 7)]
+        shard, columns = key[0].as_py(), [filters[i].to_pylist() for i in range(1, 6)]
         merged = qf.merge([qf.unpack(packed, half, shard, shard_bits) for packed in zip(*columns)], half)
         left, right, times = (part[merged.times >= least_count] for part in merged)
-        words = qf.unscramble(left, right, n, bits).astype(np.int64)
-        phrases = pa.ListArray.from_arrays(pa.array(np.arange(len(words) + 1) * n, pa.int32()), pa.array(words.ravel()))
-        return pa.table({"phrase": phrases, "times": pa.array(times), "mark": pa.array(_pair_marks(left, right))})
+        words = qf.unscramble(left, right, n, bits)
+        phrases = pa.ListArray.from_arrays(pa.array(np.arange(len(words) + 1) * n, pa.int32()), pa.array(words.ravel().astype(np.int64)))
+        return pa.table({"phrase": phrases, "times": pa.array(times), "mark": pa.array(_marks([*words.T]))})
 
     filters = slices.select("size", "numbers").mapInArrow(fill, _FILTER)
-    return durable(filters.groupBy("words", "shard").applyInArrow(merge, "phrase array<long>, times long, mark long"))
+    return durable(filters.groupBy("shard").applyInArrow(merge, "phrase array<long>, times long, mark long"))
 
 
 def _scored(phrases: DataFrame, counts: DataFrame, part_percent: int) -> DataFrame:
@@ -185,9 +188,10 @@ def collocations(docs: DataFrame, *, least_count: int = LEAST_COUNT, part_percen
     shard_bits = min(bits, max(4, (size // SHARD_PHRASES).bit_length()))
 
     numbers = _translated(slices, words, vocabulary)
-    pairs = _count_phrases(numbers, (2,), bits, shard_bits, least_count)
-    longer = _count_phrases(numbers, tuple(range(3, MOST_WORDS + 1)), bits, shard_bits, least_count, bit_table(pairs.select("mark")))
-    phrases = pairs.unionByName(longer).select("phrase", "times")
+    found = [_count_phrases(numbers, 2, bits, shard_bits, least_count)]
+    for n in range(3, MOST_WORDS + 1):
+        found.append(_count_phrases(numbers, n, bits, shard_bits, least_count, bit_table(found[-1].select("mark"))))
+    phrases = reduce(DataFrame.unionByName, found).select("phrase", "times")
     counts = phrases.unionByName(vocabulary.select(F.array(F.col("number").cast("long")).alias("phrase"), "times"))
 
     scored = durable(_scored(phrases, sent_if_few(counts), part_percent))

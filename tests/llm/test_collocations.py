@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from indicata.llm import quotient_filter as qf
-from indicata.llm.collocations import collocations
+from indicata.llm.bit_table import bit_table
+from indicata.llm.collocations import _count_phrases, _packed, collocations
 
 
 @pytest.mark.parametrize("size", [2, 3, 4])
@@ -70,3 +71,13 @@ def test_equals_plain_counting(spark):
 def test_nothing_frequent(spark):
     assert collocations(spark.createDataFrame([(1, "a b c", "en")], "doc_id long, text string, lang string")).isEmpty()
     assert collocations(spark.createDataFrame([], "doc_id long, text string, lang string")).isEmpty()
+
+
+def test_longer_phrases_need_both_shorter_ones(spark):
+    """All pairs in 9 2 3 4 are frequent, but 9 2 3 isn't."""
+    numbers = np.array([1, 2, 3, 4, 0, 1, 2, 3, 4, 0, 9, 2, 3, 4, 0, 9, 2, 0], np.uint32)
+    slices = spark.createDataFrame([(len(numbers), _packed(numbers)), (1, _packed(numbers[4:5]))], "size long, numbers binary")
+    three = _count_phrases(slices, 3, bits=16, shard_bits=4, least_count=2)
+    assert sorted((r.phrase, r.times) for r in three.collect()) == [([1, 2, 3], 2), ([2, 3, 4], 3)]
+    four = _count_phrases(slices, 4, 16, 4, 1, bit_table(three.select("mark")))
+    assert [(r.phrase, r.times) for r in four.collect()] == [([1, 2, 3, 4], 2)]
