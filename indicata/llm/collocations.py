@@ -180,7 +180,8 @@ def collocations(docs: DataFrame, *, least_count: int = LEAST_COUNT, part_percen
                                  F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")))
     words = (slices.select("slice", "lang", F.posexplode(F.arrays_zip(F.split("words", "\t").alias("word"), "times")).alias("place", "w"))
              .select("slice", "lang", (F.col("place") + 1).alias("place"), "w.word", "w.times").where("times is not null"))
-    totals = words.groupBy("lang").agg(F.sum("times").alias("n"))
+    in_slice = F.aggregate("times", F.lit(0).cast("long"), lambda total, x: total + x)
+    totals = slices.groupBy("lang").agg(F.sum(in_slice).alias("n"))
     frequent = words.groupBy("lang", "word").agg(F.sum("times").alias("times")).where(F.col("times") >= least_count)
     vocabulary = sent_if_few(_numbered(frequent))
     last, size = vocabulary.agg(F.max("number")).first()[0] or 1, slices.agg(F.sum("size")).first()[0] or 1
@@ -194,10 +195,14 @@ def collocations(docs: DataFrame, *, least_count: int = LEAST_COUNT, part_percen
     phrases = reduce(DataFrame.unionByName, found).select("phrase", "times")
     counts = phrases.unionByName(vocabulary.select(F.array(F.col("number").cast("long")).alias("phrase"), "times"))
 
-    scored = durable(_scored(phrases, sent_if_few(counts), part_percent))
-    spelled = (scored.select("phrase", F.posexplode("phrase").alias("place", "number")).join(vocabulary.drop("times"), "number")
-               .groupBy("phrase").agg(F.first("lang").alias("lang"), F.sort_array(F.collect_list(F.struct("place", "word"))).alias("words")))
-    named = scored.join(spelled, "phrase").withColumn("phrase", F.array_join("words.word", " "))
+    # Only the best are spelled, with all that tie with the last of them.
+    by_score = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
+    scored = (_scored(phrases, sent_if_few(counts), part_percent).withColumn("number", F.col("phrase")[0])
+              .join(vocabulary.select("number", "lang"), "number").drop("number"))
+    leading = durable(scored.withColumn("rank", F.rank().over(by_score)).where(F.col("rank") <= best).drop("rank"))
+    spelled = (leading.select("phrase", F.posexplode("phrase").alias("place", "number")).join(vocabulary.select("number", "word"), "number")
+               .groupBy("phrase").agg(F.sort_array(F.collect_list(F.struct("place", "word"))).alias("words")))
+    named = leading.join(spelled, "phrase").withColumn("phrase", F.array_join("words.word", " "))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best).join(totals, "lang")
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))

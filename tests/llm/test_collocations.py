@@ -81,3 +81,11 @@ def test_longer_phrases_need_both_shorter_ones(spark):
     assert sorted((r.phrase, r.times) for r in three.collect()) == [([1, 2, 3], 2), ([2, 3, 4], 3)]
     four = _count_phrases(slices, 4, 16, 4, 1, bit_table(three.select("mark")))
     assert [(r.phrase, r.times) for r in four.collect()] == [([1, 2, 3, 4], 2)]
+
+
+def test_ties_at_the_end_go_by_their_bytes(spark):
+    docs = spark.createDataFrame([(i, "x y. p q. a b", "en") for i in range(3)] + [(4, "", "de")], "doc_id long, text string, lang string")
+    found = collocations(docs, least_count=3, best=2)
+    assert sorted((r.rank, r.phrase, r.n) for r in found.collect()) == [(1, "a b", 18), (2, "p q", 18)]
+    # Only the phrases found are taken apart to be spelled, not the words of all texts again.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Generate") == 1
