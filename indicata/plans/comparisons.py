weekly_output_vs_cases: shuffle a unit's month of records together

Symptom: The query shuffles more than it needs to: 57 MB written and read for 0.07 GB of reports.
Evidence: 47 of the 57 MB are daily records on their way to the choice of each day's latest version. They were dealt out by unit and day, so neighbours in a shuffle file came from different documents and hardly compressed.
Fix: For this query, records are dealt out by unit and month, which keeps a document's records side by side. The number of partitions is fixed by the session's setting, so no task gets more records to sort because they take less space. Other queries keep their plans.
Effect: at 1 GB of input CPU 766 -> 567 s, shuffle 0.84 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 46 -> 30 s, peak JVM execution memory of a task 202 -> 84 MB; at 6 GB of input CPU 2679 -> 1927 s, shuffle 5.17 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 176 -> 130 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 740 -> 533 s, shuffle 0.83 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 36 -> 27 s, peak JVM execution memory of a task 202 -> 84 MB.

@@ -82,7 +82,7 @@ def weekly_output_vs_cases(spark: SparkSession, tables: str) -> DataFrame:
     cases; the total line is included, lines with one label are pooled."""
     cells = reports.sector_report_cells(spark, tables)
     monthly = cells.groupBy("label", "month_start").agg(F.avg("value").alias("output")).where("output is not null")
-    national = health.national_weekly_cases(spark, tables).select("week_start", "cases_per_week")
+    national = health.national_weekly_cases(spark, tables, cluster_by_month=True).select("week_start", "cases_per_week")
     return join_on_week(spread_over_weeks(monthly), national).select("label", "week_start", "weekly_output", "cases_per_week")
 
 

@@ -80,7 +80,7 @@ def report_elements(docs: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> D
 
 
 def current_records(docs: DataFrame, fields: Sequence[str] = RECORD_FIELDS,
-                    cluster_by_unit: bool = False) -> DataFrame:
+                    cluster_by_unit: bool = False, cluster_by_month: bool = False) -> DataFrame:
     """One row per (unit_id, obs_date): the current version of that day, with
     ``code`` (the winning document's province, trimmed and upper-cased, NULL when
     blank), ``report_id``, ``last_updated`` and the requested record fields.
@@ -89,12 +89,22 @@ def current_records(docs: DataFrame, fields: Sequence[str] = RECORD_FIELDS,
     for callers that go on with per-unit work (a window over a unit's days, a
     per-unit latest row): the same shuffle then serves both steps.  A unit holds
     at most one element per day and document, so its rows are bounded by the
-    calendar span times the number of revisions."""
+    calendar span times the number of revisions.
+
+    ``cluster_by_month`` shuffles them by unit and month.  A document's records then stay
+    next to each other and take less than half the space in the shuffle."""
     # Shuffled before anything sorts them: Spark would otherwise also sort them where they
     # are read, and a task that explodes a whole file would hold all its records.
-    elements = report_elements(docs, fields).repartition("unit_id", *(() if cluster_by_unit else ("obs_date",)))
-    latest = keep_latest(elements, ["unit_id", "obs_date"],
-                         [F.col("last_updated").desc_nulls_last(), F.col("report_id").desc()])
+    elements, keys = report_elements(docs, fields), ["unit_id", "obs_date"]
+    if cluster_by_month:
+        # The number is given because Spark would merge such small partitions by their size
+        # until a task had more records to sort.
+        partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        elements = elements.withColumn("month", F.trunc("obs_date", "month")).repartition(partitions, "unit_id", "month")
+        keys = ["unit_id", "month", "obs_date"]
+    else:
+        elements = elements.repartition("unit_id", *(() if cluster_by_unit else ("obs_date",)))
+    latest = keep_latest(elements, keys, [F.col("last_updated").desc_nulls_last(), F.col("report_id").desc()]).drop("month")
     return latest.withColumn("code", normalize_code("province")).drop("province")
 
 
@@ -136,8 +146,8 @@ def training_columns(records: DataFrame, levels: dict[str, str] | None = None) -
     return project_fields(records, {"unit_id": "unit_id", "obs_date": "obs_date", **named})
 
 
-def _records(spark, tables, fields, cluster_by_unit=False):
-    return current_records(reports(spark, tables), fields, cluster_by_unit)
+def _records(spark, tables, fields, cluster_by_unit=False, cluster_by_month=False):
+    return current_records(reports(spark, tables), fields, cluster_by_unit, cluster_by_month)
 
 
 # ------------------------------------------------------------------ query jobs
@@ -203,9 +213,10 @@ def national_weekly_all_measures(spark: SparkSession, tables: str) -> DataFrame:
     return national_weekly(_records(spark, tables, CHANGE_FIELDS), MEASURES)
 
 
-def national_weekly_cases(spark: SparkSession, tables: str) -> DataFrame:
-    """National weekly new cases with zero weeks before the first observed week."""
-    return padded_national_weekly(_records(spark, tables, ["change_cases"]), "cases")
+def national_weekly_cases(spark: SparkSession, tables: str, cluster_by_month: bool = False) -> DataFrame:
+    """National weekly new cases with zero weeks before the first observed week.  See
+    ``current_records`` for ``cluster_by_month``."""
+    return padded_national_weekly(_records(spark, tables, ["change_cases"], cluster_by_month=cluster_by_month), "cases")
 
 
 def national_weekly_vaccinations(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,7 +5,7 @@ import importlib
 import pytest
 from pyspark.sql import functions as F
 
-from indicata.plans import health, nowcast
+from indicata.plans import comparisons, health, nowcast
 
 MODULES = ("health", "prices", "reports", "alignment", "trends")
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
@@ -112,3 +112,21 @@ def test_final_figures_are_those_of_the_last_month(spark):
     assert final(known) == [(2, 8), (3, 8)]
     assert final([*known, ("2021-04-01", "2021-02-05", None)]) == [(2, None), (3, None)]
     assert final([]) == []
+
+
+def test_output_beside_cases_shuffles_months_together(spark, tiny):
+    plan = _plan(comparisons.weekly_output_vs_cases(spark, tiny))
+    exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning(unit_id" in line]
+    assert len(exchanges) == 1 and "month#" in exchanges[0]
+
+
+def test_months_together_give_the_same_records(spark):
+    """Made-up documents: revisions, copies, days of two months, and missing units, times and cases."""
+    docs = [(1, 1, "2021-01-31 10:00:00", 5), (2, 1, "2021-02-01 10:00:00", None), (2, 1, "2021-02-01 10:00:00", None),
+            (3, None, None, 7), (4, None, "2021-02-01 10:00:00", 8), (5, 2, None, 9), (6, 2, None, 10)]
+    docs = spark.createDataFrame(docs, "report_id long, unit_id long, at string, cases long").selectExpr(
+        "report_id", "unit_id", "'A' AS province", "CAST(at AS timestamp_ntz) AS last_updated",
+        "transform(array('2021-01-31', '2021-02-01', NULL), d -> named_struct('date', date(d), 'change_cases', cases)) AS data")
+    plain, together = (health.current_records(docs, ["change_cases"], cluster_by_month=x) for x in (False, True))
+    assert plain.columns == together.columns and together.count() == 6
+    assert sorted(map(str, plain.collect())) == sorted(map(str, together.collect()))
